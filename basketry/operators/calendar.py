@@ -49,7 +49,7 @@ MASKED_COLUMNS = [
     "PERIOD",
 ]
 
-AD_CALENDAR_COLUMNS = MASKED_COLUMNS + ["ad_week_start_date", "YEAR_WK_PREV"]
+AD_CALENDAR_COLUMNS = ["YEAR_WK", "CALENDAR_DT"] + MASKED_COLUMNS[2:] + ["ad_week_start_date", "YEAR_WK_PREV"]
 
 # Calendar attributes a sales line receives (everything but the day itself).
 LINE_CALENDAR_COLUMNS = [c for c in AD_CALENDAR_COLUMNS if c != "CALENDAR_DT"]

@@ -30,10 +30,17 @@ from basketry.operators.hierarchy import (
 from basketry.operators.transactions import (
     MARGIN_COLUMNS,
     card_map,
-    clean_transactions,
     cost_dedup,
     store_latest,
     store_map,
+    txn_known_customers,
+    txn_window,
+    txn_with_banner,
+    txn_with_calendar,
+    txn_with_customer,
+    txn_with_margin,
+    txn_with_product,
+    txn_with_store,
 )
 from basketry.params import REGIONS, RunParams
 from basketry.sources.storage import read_back, replace_table, snapshot, write_checked
@@ -102,23 +109,45 @@ def build_product_hierarchy(
     return write_checked(resolved, output_path, allow_empty=False)
 
 
+CHAIN_STEPS = (
+    "window",
+    "known_customers",
+    "with_customer",
+    "with_calendar",
+    "with_product",
+    "with_store",
+    "with_banner",
+    "with_margin",
+)
+
+
+def clean_chain_steps(
+    tables: RetailTables, params: RunParams, ad_calendar: DataFrame, hierarchy: DataFrame
+) -> dict[str, DataFrame]:
+    """Lazy plans of every step of the cleaning chain for one region and date, in order.
+
+    The last step is the clean lines; the earlier ones serve the drop
+    funnel and the lookup reports. Dimensions are broadcast only after
+    their size is checked; the card map and costs are left to the planner.
+    """
+    steps: dict[str, DataFrame] = {}
+    out = txn_window(tables.txn_lines, region=params.region, start=params.history_start, end=params.as_of)
+    steps["window"] = out
+    out = steps["known_customers"] = txn_known_customers(out, params.sentinels)
+    out = steps["with_customer"] = txn_with_customer(out, card_map(tables.card_links))
+    out = steps["with_calendar"] = txn_with_calendar(out, bounded_broadcast(ad_calendar))
+    out = steps["with_product"] = txn_with_product(out, bounded_broadcast(hierarchy))
+    out = steps["with_store"] = txn_with_store(out, bounded_broadcast(store_map(tables.outlets)))
+    out = steps["with_banner"] = txn_with_banner(out, bounded_broadcast(store_latest(tables.outlets)))
+    steps["with_margin"] = txn_with_margin(out, cost_dedup(tables.cost_weeks)).select(*MARGIN_COLUMNS)
+    return steps
+
+
 def clean_lines(
     tables: RetailTables, params: RunParams, ad_calendar: DataFrame, hierarchy: DataFrame
 ) -> DataFrame:
     """The lazy plan of the clean sales lines of one region and date."""
-    return clean_transactions(
-        tables.txn_lines,
-        card_map(tables.card_links),
-        bounded_broadcast(ad_calendar),
-        bounded_broadcast(hierarchy),
-        bounded_broadcast(store_map(tables.outlets)),
-        bounded_broadcast(store_latest(tables.outlets)),
-        cost_dedup(tables.cost_weeks),
-        region=params.region,
-        start=params.history_start,
-        end=params.as_of,
-        sentinels=params.sentinels,
-    ).select(*MARGIN_COLUMNS)
+    return clean_chain_steps(tables, params, ad_calendar, hierarchy)["with_margin"]
 
 
 def process_transactions(
@@ -253,3 +282,95 @@ def process_all_regions(
         schema = clean.withColumn("REGION_DESC", F.lit(params.region)).schema
     spark = tables.txn_lines.sparkSession
     return read_back(spark, output_path, schema)
+
+
+def customer_status_all_regions(
+    tables: RetailTables,
+    as_of,
+    output_path: str,
+    regions=REGIONS,
+    work_root: str | None = None,
+    **param_overrides,
+) -> DataFrame:
+    """Customer status of several regions in one table partitioned by ``REGION``.
+
+    Each region is classified from its own clean lines only, so a customer
+    shopping in two regions has a row per region.
+    """
+    work_root = work_root or output_path.rstrip("/") + ".__work"
+    parts = []
+    for region in regions:
+        params = RunParams(region=region, as_of=as_of, **param_overrides)
+        outputs = OutputPaths(work_root, params.region, params.as_of)
+        cal = build_ad_calendar(tables, params, outputs.snapshots)
+        hier = build_product_hierarchy(tables, params, outputs.job("product_hierarchy"), outputs.snapshots)
+        status = customer_status(
+            clean_lines(tables, params, cal, hier),
+            params.as_of,
+            in_scope_weeks=params.in_scope_weeks,
+            new_weeks=params.new_weeks,
+            active_weeks=params.active_weeks,
+        )
+        parts.append(status.select(F.lit(params.region).alias("REGION"), *STATUS_COLUMNS))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return replace_table(out, output_path, partition_by=["REGION"], allow_empty=False)
+
+
+def validate_transactions(lines: DataFrame, output_path: str) -> DataFrame:
+    """Check raw lines against the feed rules and split them into good and quarantined lines.
+
+    One pass writes one table partitioned by ``QUARANTINED``: the good lines
+    are ``<output_path>/QUARANTINED=false``, the quarantined lines (with
+    their reason) ``<output_path>/QUARANTINED=true``; together they hold
+    every raw line once per occurrence. Returns every line with ``REASON``.
+    """
+    from basketry.operators.quality import validate_transactions as with_reason
+
+    checked = with_reason(lines)
+    tagged = checked.withColumn("QUARANTINED", F.col("REASON").isNotNull())
+    written = replace_table(tagged, output_path, partition_by=["QUARANTINED"], allow_empty=True)
+    return written.select(*checked.columns)
+
+
+def upsert_transactions_by_day(
+    tables: RetailTables,
+    params: RunParams,
+    table_path: str,
+    loaded_after,
+    loaded_until,
+    ad_calendar: DataFrame,
+    hierarchy: DataFrame,
+) -> DataFrame:
+    """Refresh only the sale days touched by lines that landed in ``(loaded_after, loaded_until]``.
+
+    Each touched day inside the run's window is recomputed from all lines
+    landed by ``loaded_until`` and its partition replaced (dynamic partition
+    overwrite); other days are untouched. Running the same interval twice
+    changes nothing. Returns the table re-read.
+    """
+    lines = tables.txn_lines
+    region_lines = lines.where(F.col("REGION_DESC") == F.lit(params.region))
+    touched = (
+        region_lines.where(
+            (F.col("LOAD_TS") > F.lit(loaded_after)) & (F.col("LOAD_TS") <= F.lit(loaded_until))
+        )
+        .where(F.col("CALENDAR_DT").between(F.lit(params.history_start), F.lit(params.as_of)))
+        .select("CALENDAR_DT")
+        .distinct()
+    )
+    # At most one row per day of the window, so the day list is broadcast.
+    landed = lines.where(F.col("LOAD_TS") <= F.lit(loaded_until)).join(
+        F.broadcast(touched), "CALENDAR_DT", "left_semi"
+    )
+    refreshed_tables = RetailTables(**{**tables.__dict__, "txn_lines": landed})
+    fresh = clean_lines(refreshed_tables, params, ad_calendar, hierarchy)
+    (
+        fresh.hint("rebalance", "CALENDAR_DT")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("CALENDAR_DT")
+        .parquet(table_path)
+    )
+    return read_back(lines.sparkSession, table_path, fresh.schema)

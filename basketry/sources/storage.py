@@ -137,8 +137,7 @@ def replace_table(
     partition_by = list(partition_by)
     staging = staging or path.rstrip("/") + ".__staging"
     _writer(df, partition_by, "overwrite").parquet(staging)
-    staged = read_back(spark, staging, df.schema)
-    if not allow_empty and staged.isEmpty():
+    if not allow_empty and read_back(spark, staging, df.schema).isEmpty():
         _delete_own(spark, staging)
         raise EmptyOutput(f"refusing to replace {path} with an empty table")
     if path_exists(spark, path):
