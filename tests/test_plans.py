@@ -43,6 +43,15 @@ def test_enrichment_with_unique_keys_never_adds_rows(spark, data_dir):
 
 
 def test_every_repaired_fiscal_year_has_whole_weeks(spark, data_dir):
-    check = runs.calendar_week_check(spark, os.path.join(data_dir, "sf0.01"))
-    full_years = check.where(F.col("FISCAL_YEAR").between(2031, 2032)).collect()
-    assert full_years and all(r.OK for r in full_years)
+    path = os.path.join(data_dir, "sf0.01")
+    check = runs.calendar_week_check(spark, path).collect()
+    atlantic = [r for r in check if r.REGION == "atlantic"]
+    assert atlantic and all(r.OK for r in atlantic)
+    # A region whose raw calendar lacks days must show short weeks in those years.
+    gap_years = {(r.REGION, r.CALENDAR_DT) for r in runs.calendar_gaps(spark, path).collect()}
+    short = {(r.REGION, r.FISCAL_YEAR) for r in check if r.SHORT_WEEKS > 0}
+    from basketry.functions.fiscal import python_fiscal_year_start
+
+    for region, day in gap_years:
+        fy = day.year + 1 if day >= python_fiscal_year_start(day.year + 1) else day.year
+        assert (region, fy) in short
