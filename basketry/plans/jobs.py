@@ -43,6 +43,7 @@ from basketry.operators.transactions import (
     txn_with_store,
 )
 from basketry.params import REGIONS, RunParams
+from basketry.sources.schemas import TXN_COLUMNS
 from basketry.sources.storage import read_back, replace_table, snapshot, write_checked
 from basketry.sources.tables import RetailTables
 
@@ -122,16 +123,29 @@ CHAIN_STEPS = (
 
 
 def clean_chain_steps(
-    tables: RetailTables, params: RunParams, ad_calendar: DataFrame, hierarchy: DataFrame
+    tables: RetailTables,
+    params: RunParams,
+    ad_calendar: DataFrame,
+    hierarchy: DataFrame,
+    carry: tuple[str, ...] = (),
 ) -> dict[str, DataFrame]:
     """Lazy plans of every step of the cleaning chain for one region and date, in order.
 
     The last step is the clean lines; the earlier ones serve the drop
-    funnel and the lookup reports. Dimensions are broadcast only after
-    their size is checked; the card map and costs are left to the planner.
+    funnel and the lookup reports. ``carry`` names raw columns (such as
+    ``LOAD_TS``) to keep beside the clean columns. ``tables.txn_lines`` may
+    be a stream: every join is stream-static. Dimensions are broadcast only
+    after their size is checked; the card map and costs are left to the
+    planner.
     """
     steps: dict[str, DataFrame] = {}
-    out = txn_window(tables.txn_lines, region=params.region, start=params.history_start, end=params.as_of)
+    out = txn_window(
+        tables.txn_lines,
+        region=params.region,
+        start=params.history_start,
+        end=params.as_of,
+        columns=list(TXN_COLUMNS) + list(carry),
+    )
     steps["window"] = out
     out = steps["known_customers"] = txn_known_customers(out, params.sentinels)
     out = steps["with_customer"] = txn_with_customer(out, card_map(tables.card_links))
@@ -139,7 +153,7 @@ def clean_chain_steps(
     out = steps["with_product"] = txn_with_product(out, bounded_broadcast(hierarchy))
     out = steps["with_store"] = txn_with_store(out, bounded_broadcast(store_map(tables.outlets)))
     out = steps["with_banner"] = txn_with_banner(out, bounded_broadcast(store_latest(tables.outlets)))
-    steps["with_margin"] = txn_with_margin(out, cost_dedup(tables.cost_weeks)).select(*MARGIN_COLUMNS)
+    steps["with_margin"] = txn_with_margin(out, cost_dedup(tables.cost_weeks)).select(*MARGIN_COLUMNS, *carry)
     return steps
 
 
