@@ -447,3 +447,10 @@ def txn_drop_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = RegionContext(spark, tables_dir)
     return diagnostics.unmatched_keys_report(ctx.tables, ctx.params, ctx.ad_calendar, ctx.hierarchy)
+
+
+def customer_value_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from basketry.operators.value_model import customer_value_model as model
+
+    ctx = RegionContext(spark, tables_dir)
+    return model(ctx.clean, ctx.params.as_of)
