@@ -153,10 +153,27 @@ def clean_chain_steps(
     out = steps["with_product"] = txn_with_product(out, bounded_broadcast(hierarchy))
     out = steps["with_store"] = txn_with_store(out, bounded_broadcast(store_map(tables.outlets)))
     out = steps["with_banner"] = txn_with_banner(out, bounded_broadcast(store_latest(tables.outlets)))
-    steps["with_margin"] = txn_with_margin(out, cost_dedup(tables.cost_weeks)).select(*MARGIN_COLUMNS, *carry)
+    steps["with_margin"] = txn_with_margin(out, window_costs(tables.cost_weeks, ad_calendar, params)).select(
+        *MARGIN_COLUMNS, *carry
+    )
     return steps
 
 
+def window_costs(cost_weeks: DataFrame, ad_calendar: DataFrame, params: RunParams) -> DataFrame:
+    """Deduplicated costs of the weeks inside the run's window only.
+
+    Cost rows grow with the data but only weeks of the window can match a
+    line, so the cost table is semi-joined to the window's week keys (one
+    row per week, broadcast) before it is deduplicated and shuffled.
+    """
+    weeks = (
+        ad_calendar.where(F.col("CALENDAR_DT").between(F.lit(params.history_start), F.lit(params.as_of)))
+        .select("YEAR_WK")
+        .distinct()
+    )
+    return cost_dedup(cost_weeks.join(F.broadcast(weeks), "YEAR_WK", "left_semi"))
+
+
 def clean_lines(
     tables: RetailTables, params: RunParams, ad_calendar: DataFrame, hierarchy: DataFrame
 ) -> DataFrame:
