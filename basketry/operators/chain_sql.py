@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the calendar, hierarchy and cleaning chain.
+"""DuckDB SQL for the calendar, hierarchy and cleaning chain.
 
 Plain SQL over the raw tables registered as views under their own names,
 with the default parameters written in: region atlantic, as_of 2031-07-31,

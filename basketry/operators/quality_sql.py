@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks and chain diagnostics."""
+"""DuckDB SQL for the data-quality checks and chain diagnostics."""
 
 from __future__ import annotations
 

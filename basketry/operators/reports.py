@@ -1,8 +1,8 @@
 """Business reports over the clean sales lines (and the store dimension).
 
 Every report is a grouped aggregate with partial (map-side) combining.
-Where a report needs a lookup by date range, the range is turned into an
-equi-join on a week bucket so no report compares every row to every week.
+Where a report needs a lookup by date range it becomes an equi-join or a
+running sum over days, so no report compares every row to every week.
 """
 
 from __future__ import annotations
@@ -122,18 +122,17 @@ def promo_share_by_week(clean: DataFrame) -> DataFrame:
     return out.select("YEAR_WK", "LINES", "PROMO_LINES", "SALES", "PROMO_SALES", share.alias("PROMO_SHARE"))
 
 
-def _week_bucket(day_col):
-    """Seven-day bucket of a date; day 0 of the Unix epoch was a Thursday, like an ad week start."""
-    return F.floor(F.unix_date(day_col) / 7).cast("bigint")
-
-
 def weekly_active_customers(clean: DataFrame, ad_calendar: DataFrame, weeks: int = 12) -> DataFrame:
     """Active customers at the end of every ad week present in the lines.
 
     A customer is active at week end ``e`` with a positive line dated
-    ``e - weeks`` to ``e``. Each distinct positive (customer, day) can only
-    reach week ends in the next ``weeks`` weeks, so it is expanded to those
-    few week buckets and equi-joined to the week ends: a bounded range join.
+    ``e - weeks`` to ``e``; a purchase on day ``d`` therefore covers the days
+    ``d`` to ``d + 7 * weeks``. Each customer's purchase days are merged into
+    disjoint covered intervals (gaps and islands over a per-customer
+    window), each interval adds +1 on its first day and -1 after its last,
+    and a running sum over days (one row per day, not per sale) gives the
+    number of customers covering each week end. No customer-by-week
+    expansion and no range join.
     """
     span = 7 * weeks
     present = clean.select("YEAR_WK").distinct()
@@ -142,29 +141,34 @@ def weekly_active_customers(clean: DataFrame, ad_calendar: DataFrame, weeks: int
         .agg(F.max("CALENDAR_DT").alias("WEEK_END_DT"))
         .join(present, "YEAR_WK", "inner")
     )
-    ends = week_end.withColumn("_bucket", _week_bucket(F.col("WEEK_END_DT")))
-    active_days = (
-        clean.where(F.col("SELLING_RETAIL_AMT") > 0)
+    days = (
+        clean.where((F.col("SELLING_RETAIL_AMT") > 0) & F.col("CUSTOMER_CARD_ID").isNotNull())
         .select("CUSTOMER_CARD_ID", "CALENDAR_DT")
         .distinct()
     )
-    reach = active_days.select(
-        "CUSTOMER_CARD_ID",
-        "CALENDAR_DT",
-        F.explode(
-            F.sequence(
-                _week_bucket(F.col("CALENDAR_DT")),
-                _week_bucket(F.date_add("CALENDAR_DT", span)),
-            )
-        ).alias("_bucket"),
+    by_customer = Window.partitionBy("CUSTOMER_CARD_ID").orderBy("CALENDAR_DT")
+    gap = F.datediff("CALENDAR_DT", F.lag("CALENDAR_DT").over(by_customer))
+    islands = (
+        days.withColumn("_new", F.when(gap.isNull() | (gap > span + 1), 1).otherwise(0))
+        .withColumn("_island", F.sum("_new").over(by_customer.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("CUSTOMER_CARD_ID", "_island")
+        .agg(F.min("CALENDAR_DT").alias("_from"), F.max("CALENDAR_DT").alias("_last"))
+    )
+    events = (
+        islands.select(F.col("_from").alias("_day"), F.lit(1).alias("_delta"))
+        .unionByName(islands.select(F.date_add("_last", span + 1).alias("_day"), F.lit(-1).alias("_delta")))
+        .groupBy("_day")
+        .agg(F.sum("_delta").alias("_delta"))
     )
-    hits = reach.join(ends, "_bucket", "inner").where(
-        (F.col("WEEK_END_DT") >= F.col("CALENDAR_DT"))
-        & (F.col("WEEK_END_DT") <= F.date_add("CALENDAR_DT", span))
+    marks = week_end.select(F.col("WEEK_END_DT").alias("_day"), F.lit(0).cast("bigint").alias("_delta"))
+    running = (
+        events.unionByName(marks)
+        .groupBy("_day")
+        .agg(F.sum("_delta").alias("_delta"))
+        .withColumn("_covered", F.sum("_delta").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)))
     )
-    counts = hits.groupBy("YEAR_WK").agg(F.count_distinct("CUSTOMER_CARD_ID").alias("ACTIVE_CUSTOMERS"))
-    return week_end.join(counts, "YEAR_WK", "left").select(
-        "YEAR_WK", "WEEK_END_DT", F.coalesce("ACTIVE_CUSTOMERS", F.lit(0)).cast("bigint").alias("ACTIVE_CUSTOMERS")
+    return week_end.join(running, week_end["WEEK_END_DT"] == running["_day"], "left").select(
+        "YEAR_WK", "WEEK_END_DT", F.coalesce("_covered", F.lit(0)).cast("bigint").alias("ACTIVE_CUSTOMERS")
     )
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, customer queries and chain steps.
+"""DuckDB SQL for the reports, customer queries and chain steps.
 
 Written over the common table expressions of :mod:`basketry.operators.chain_sql`
 with the default parameters (region atlantic, as_of 2031-07-31). The tests

@@ -1,4 +1,4 @@
-"""Index of the reference SQL statements by the name of the job or report they state.
+"""Index of the DuckDB SQL statements by the name of the job or report they state.
 
 Each statement is DuckDB SQL over the raw tables registered as views under
 their own names, with the default parameters written in. Jobs whose result
@@ -12,7 +12,7 @@ from basketry.operators import chain_sql as C
 from basketry.operators import quality_sql as Q
 from basketry.operators import reports_sql as R
 
-REFERENCE_SQL: dict[str, str] = {
+DUCKDB_SQL: dict[str, str] = {
     "calendar_normalize": R.CALENDAR_NORMALIZE_SQL,
     "calendar_override": R.CALENDAR_OVERRIDE_SQL,
     "calendar_mask": R.CALENDAR_MASK_SQL,

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from basketry.plans import runs
-from basketry.sql_reference import REFERENCE_SQL
+from basketry.sql_statements import DUCKDB_SQL
 from compare import diff, duck_connection
 
 CORE = ["build_ad_calendar", "build_product_hierarchy", "process_transactions", "build_customer_status"]
@@ -25,15 +25,15 @@ def odd(data_dir):
     return path, duck_connection(path)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
 def test_matches_sql_small(spark, small, name):
     path, con = small
-    d = diff(getattr(runs, name)(spark, path), con, REFERENCE_SQL[name])
+    d = diff(getattr(runs, name)(spark, path), con, DUCKDB_SQL[name])
     assert d == "", d
 
 
 @pytest.mark.parametrize("name", CORE)
 def test_matches_sql_odd_rows(spark, odd, name):
     path, con = odd
-    d = diff(getattr(runs, name)(spark, path), con, REFERENCE_SQL[name])
+    d = diff(getattr(runs, name)(spark, path), con, DUCKDB_SQL[name])
     assert d == "", d
