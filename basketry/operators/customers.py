@@ -69,18 +69,20 @@ def customer_status(
     in_scope_weeks: int = IN_SCOPE_WEEKS,
     new_weeks: int = NEW_WEEKS,
     active_weeks: int = ACTIVE_WEEKS,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per in-scope customer with ``IN_SCOPE``, ``IS_NEW`` and ``IS_ACTIVE``.
 
     Equivalent to the in-scope set, the new flag and the active flag
-    computed apart, but in a single aggregate over one scan.
+    computed apart, but in a single aggregate over one scan. ``by`` adds
+    grouping keys (such as the region) kept in front of the customer.
     """
     as_of = as_date(as_of)
     in_scope = _positive_between(weeks_before_date(as_of, in_scope_weeks), as_of)
     active = _positive_between(weeks_before_date(as_of, active_weeks), as_of)
     per_customer = (
         clean.where(F.col("CUSTOMER_CARD_ID").isNotNull())
-        .groupBy("CUSTOMER_CARD_ID")
+        .groupBy(*by, "CUSTOMER_CARD_ID")
         .agg(
             F.max(in_scope.cast("int")).alias("_in_scope"),
             F.min("CALENDAR_DT").alias("_first"),
@@ -89,6 +91,7 @@ def customer_status(
     )
     new_cutoff = weeks_before_date(as_of, new_weeks)
     return per_customer.where(F.col("_in_scope") == 1).select(
+        *by,
         "CUSTOMER_CARD_ID",
         F.lit(1).alias("IN_SCOPE"),
         (F.col("_first") >= F.lit(new_cutoff)).cast("int").alias("IS_NEW"),

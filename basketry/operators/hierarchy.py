@@ -93,15 +93,32 @@ def item_basket_counts(lines: DataFrame, region: str, start, end) -> DataFrame:
     return recent.groupBy("ITEM_SK").agg(F.count_distinct("TRANSACTION_RK").alias("N_BASKETS"))
 
 
-def product_baskets(products: DataFrame, lines: DataFrame, region: str, start, end) -> DataFrame:
-    """Add ``N_BASKETS``, the item's distinct recent baskets in the region (0 if none)."""
-    counts = item_basket_counts(lines, region, start, end)
+def product_baskets(
+    products: DataFrame, lines: DataFrame, region: str, start, end, counts: DataFrame | None = None
+) -> DataFrame:
+    """Add ``N_BASKETS``, the item's distinct recent baskets in the region (0 if none).
+
+    ``counts`` may supply the region's (``ITEM_SK``, ``N_BASKETS``) when they
+    were computed for several regions in one pass.
+    """
+    if counts is None:
+        counts = item_basket_counts(lines, region, start, end)
     return (
         products.join(counts, "ITEM_SK", "left")
         .select(*products.columns, F.coalesce("N_BASKETS", F.lit(0)).cast("bigint").alias("N_BASKETS"))
     )
 
 
+def regional_basket_counts(lines: DataFrame, regions: list[str], start, end) -> DataFrame:
+    """Distinct baskets per region and item over ``start`` to ``end``, for several regions in one scan."""
+    recent = lines.where(
+        F.col("REGION_DESC").isin(list(regions))
+        & (F.col("CALENDAR_DT") >= F.lit(start))
+        & (F.col("CALENDAR_DT") <= F.lit(end))
+    )
+    return recent.groupBy("REGION_DESC", "ITEM_SK").agg(F.count_distinct("TRANSACTION_RK").alias("N_BASKETS"))
+
+
 def level_pairs(levels=HIERARCHY_LEVELS):
     return list(zip(levels[:-1], levels[1:]))
 

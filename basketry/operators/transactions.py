@@ -40,7 +40,7 @@ MARGIN_COLUMNS = BANNER_COLUMNS + ["PRICE_UNITS", "NET_PRICE", "E2E_MARGIN"]
 
 def txn_window(
     lines: DataFrame,
-    region: str | None = None,
+    region: str | list[str] | None = None,
     start=None,
     end=None,
     columns: list[str] | None = None,
@@ -52,7 +52,9 @@ def txn_window(
     region and date predicates reach the Parquet scan.
     """
     cond = F.lit(True)
-    if region is not None:
+    if isinstance(region, (list, tuple)):
+        cond = cond & F.col("REGION_DESC").isin(list(region))
+    elif region is not None:
         cond = cond & (F.col("REGION_DESC") == F.lit(region))
     if start is not None:
         cond = cond & (F.col("CALENDAR_DT") >= F.lit(start))
@@ -89,18 +91,27 @@ def txn_with_customer(lines: DataFrame, cards: DataFrame) -> DataFrame:
     return lines.join(ids, "CUSTOMER_CARD_SK", "inner").select(*cols, "CUSTOMER_CARD_ID")
 
 
-def txn_with_calendar(lines: DataFrame, ad_calendar: DataFrame) -> DataFrame:
-    """Pair each line with every repaired calendar row of its day; drop days the calendar lacks."""
+def txn_with_calendar(lines: DataFrame, ad_calendar: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Pair each line with every repaired calendar row of its day; drop days the calendar lacks.
+
+    ``by`` adds join keys, such as ``REGION_DESC`` when one calendar frame
+    holds the calendars of several regions.
+    """
     cols = lines.columns
-    cal = ad_calendar.select("CALENDAR_DT", *LINE_CALENDAR_COLUMNS)
-    return lines.join(cal, "CALENDAR_DT", "inner").select(*cols, *LINE_CALENDAR_COLUMNS)
+    keys = [*by, "CALENDAR_DT"]
+    cal = ad_calendar.select(*keys, *LINE_CALENDAR_COLUMNS)
+    return lines.join(cal, keys, "inner").select(*cols, *LINE_CALENDAR_COLUMNS)
 
 
-def txn_with_product(lines: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Add the item's resolved hierarchy (one row per ``ITEM_SK``); unknown items keep NULLs."""
+def txn_with_product(lines: DataFrame, hierarchy: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Add the item's resolved hierarchy (one row per ``ITEM_SK``); unknown items keep NULLs.
+
+    ``by`` adds join keys, such as ``REGION_DESC`` for several regions' hierarchies.
+    """
     cols = lines.columns
-    prod = hierarchy.select("ITEM_SK", *PRODUCT_COLUMNS)
-    return lines.join(prod, "ITEM_SK", "left").select(*cols, *PRODUCT_COLUMNS)
+    keys = [*by, "ITEM_SK"]
+    prod = hierarchy.select(*keys, *PRODUCT_COLUMNS)
+    return lines.join(prod, keys, "left").select(*cols, *PRODUCT_COLUMNS)
 
 
 def txn_clean(

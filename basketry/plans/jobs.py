@@ -26,6 +26,7 @@ from basketry.operators.hierarchy import (
     product_baskets,
     product_in_region,
     product_with_family,
+    regional_basket_counts,
 )
 from basketry.operators.transactions import (
     MARGIN_COLUMNS,
@@ -44,7 +45,7 @@ from basketry.operators.transactions import (
 )
 from basketry.params import REGIONS, RunParams
 from basketry.sources.schemas import TXN_COLUMNS
-from basketry.sources.storage import read_back, replace_table, snapshot, write_checked
+from basketry.sources.storage import read_back, replace_partitions, replace_table, snapshot, write_checked
 from basketry.sources.tables import RetailTables
 
 # Largest dimension (in rows) the jobs will broadcast; beyond it Spark's
@@ -83,18 +84,33 @@ def build_ad_calendar(tables: RetailTables, params: RunParams, snapshot_dir: str
     return snapshot(cal, f"ad_calendar_{params.region}", snapshot_dir)
 
 
-def hierarchy_inputs(tables: RetailTables, params: RunParams) -> tuple[DataFrame, DataFrame]:
-    """Product rows of the region, and the same rows with price family and recent basket count."""
+def hierarchy_inputs(
+    tables: RetailTables, params: RunParams, counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Product rows of the region, and the same rows with price family and recent basket count.
+
+    ``counts`` may carry the region's basket counts when several regions
+    were counted in one pass.
+    """
     in_region = product_in_region(tables.products, tables.outlets, params.region)
     with_family = product_with_family(in_region, tables.price_families)
     baskets = product_baskets(
-        with_family, tables.txn_lines, params.region, params.weeks_back(params.basket_weeks), params.as_of
+        with_family,
+        tables.txn_lines,
+        params.region,
+        params.weeks_back(params.basket_weeks),
+        params.as_of,
+        counts=counts,
     )
     return in_region, baskets
 
 
 def build_product_hierarchy(
-    tables: RetailTables, params: RunParams, output_path: str, snapshot_dir: str
+    tables: RetailTables,
+    params: RunParams,
+    output_path: str,
+    snapshot_dir: str,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Resolve one parent path per item of the region, check it, and write it.
 
@@ -103,7 +119,7 @@ def build_product_hierarchy(
     job fails before writing if the check does not pass, and refuses an
     empty result.
     """
-    in_region, baskets = hierarchy_inputs(tables, params)
+    in_region, baskets = hierarchy_inputs(tables, params, counts)
     baskets = snapshot(baskets, f"product_baskets_{params.region}", snapshot_dir)
     resolved = hierarchy_resolve(baskets)
     assert_hierarchy(hierarchy_check(resolved, in_region))
@@ -280,6 +296,77 @@ def daily_preprocessing_run(
     return spark.createDataFrame(rows, "JOB string, ROWS_WRITTEN bigint, OUTPUT_PATH string")
 
 
+@dataclass(frozen=True)
+class RegionalDimensions:
+    """Calendars and hierarchies of several regions, each row keyed by ``REGION_DESC``."""
+
+    ad_calendar: DataFrame
+    hierarchy: DataFrame
+
+
+def _stack(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def build_regional_dimensions(
+    tables: RetailTables, as_of, regions, work_root: str, **param_overrides
+) -> RegionalDimensions:
+    """Each region's repaired calendar and checked hierarchy, materialised and stacked.
+
+    The recent basket counts of all regions come from one scan of the sales
+    lines; the per-region work after that is dimension-sized.
+    """
+    regions = [r.lower() for r in regions]
+    base = RunParams(region=regions[0], as_of=as_of, **param_overrides)
+    counts = regional_basket_counts(tables.txn_lines, regions, base.weeks_back(base.basket_weeks), base.as_of)
+    counts = snapshot(counts, "regional_basket_counts", os.path.join(work_root, "_snapshots"))
+    calendars, hierarchies = [], []
+    for region in regions:
+        params = RunParams(region=region, as_of=as_of, **param_overrides)
+        outputs = OutputPaths(work_root, params.region, params.as_of)
+        cal = build_ad_calendar(tables, params, outputs.snapshots)
+        region_counts = counts.where(F.col("REGION_DESC") == region).select("ITEM_SK", "N_BASKETS")
+        hier = build_product_hierarchy(
+            tables, params, outputs.job("product_hierarchy"), outputs.snapshots, counts=region_counts
+        )
+        calendars.append(cal.withColumn("REGION_DESC", F.lit(region)))
+        hierarchies.append(hier.withColumn("REGION_DESC", F.lit(region)))
+    return RegionalDimensions(_stack(calendars), _stack(hierarchies))
+
+
+def regional_clean_lines(
+    tables: RetailTables, as_of, regions, dims: RegionalDimensions, **param_overrides
+) -> DataFrame:
+    """Clean lines of several regions in one plan, ``REGION_DESC`` last.
+
+    The sales lines are scanned once for all regions; the calendar and
+    hierarchy joins add the region to their keys, so each line meets its own
+    region's dimensions. Row for row equal to the union of the
+    single-region plans.
+    """
+    regions = [r.lower() for r in regions]
+    params = RunParams(region=regions[0], as_of=as_of, **param_overrides)
+    by = ("REGION_DESC",)
+    out = txn_window(
+        tables.txn_lines,
+        region=regions,
+        start=params.history_start,
+        end=params.as_of,
+        columns=list(TXN_COLUMNS) + ["REGION_DESC"],
+    )
+    out = txn_known_customers(out, params.sentinels)
+    out = txn_with_customer(out, card_map(tables.card_links))
+    out = txn_with_calendar(out, bounded_broadcast(dims.ad_calendar), by=by)
+    out = txn_with_product(out, bounded_broadcast(dims.hierarchy), by=by)
+    out = txn_with_store(out, bounded_broadcast(store_map(tables.outlets)))
+    out = txn_with_banner(out, bounded_broadcast(store_latest(tables.outlets)))
+    out = txn_with_margin(out, window_costs(tables.cost_weeks, dims.ad_calendar, params))
+    return out.select(*MARGIN_COLUMNS, "REGION_DESC")
+
+
 def process_all_regions(
     tables: RetailTables,
     as_of,
@@ -290,29 +377,16 @@ def process_all_regions(
 ) -> DataFrame:
     """Clean lines of several regions in one table partitioned by region and sale day.
 
-    Each region is built with its own calendar and hierarchy and replaces
-    only its own ``REGION_DESC=<region>`` folder (staged beside the table,
-    so partition discovery never sees a half-written region). Returns the
-    whole table re-read, regions as a column.
+    One plan and one write for all regions; afterwards only the written
+    regions' ``REGION_DESC=<region>`` folders are swapped in, so rewriting
+    one region leaves the others as they were. Returns the whole table
+    re-read, region as a column.
     """
     work_root = work_root or output_path.rstrip("/") + ".__work"
-    schema = None
-    for region in regions:
-        params = RunParams(region=region, as_of=as_of, **param_overrides)
-        outputs = OutputPaths(work_root, params.region, params.as_of)
-        cal = build_ad_calendar(tables, params, outputs.snapshots)
-        hier = build_product_hierarchy(tables, params, outputs.job("product_hierarchy"), outputs.snapshots)
-        clean = clean_lines(tables, params, cal, hier)
-        replace_table(
-            clean,
-            os.path.join(output_path, f"REGION_DESC={params.region}"),
-            partition_by=["CALENDAR_DT"],
-            allow_empty=True,
-            staging=os.path.join(output_path.rstrip("/") + ".__staging", f"REGION_DESC={params.region}"),
-        )
-        schema = clean.withColumn("REGION_DESC", F.lit(params.region)).schema
-    spark = tables.txn_lines.sparkSession
-    return read_back(spark, output_path, schema)
+    regions = [r.lower() for r in regions]
+    dims = build_regional_dimensions(tables, as_of, regions, work_root, **param_overrides)
+    clean = regional_clean_lines(tables, as_of, regions, dims, **param_overrides)
+    return replace_partitions(clean, output_path, ["REGION_DESC", "CALENDAR_DT"], regions)
 
 
 def customer_status_all_regions(
@@ -325,28 +399,23 @@ def customer_status_all_regions(
 ) -> DataFrame:
     """Customer status of several regions in one table partitioned by ``REGION``.
 
-    Each region is classified from its own clean lines only, so a customer
-    shopping in two regions has a row per region.
+    Each region is classified from its own clean lines only (the region is a
+    grouping key), so a customer shopping in two regions has a row per region.
     """
     work_root = work_root or output_path.rstrip("/") + ".__work"
-    parts = []
-    for region in regions:
-        params = RunParams(region=region, as_of=as_of, **param_overrides)
-        outputs = OutputPaths(work_root, params.region, params.as_of)
-        cal = build_ad_calendar(tables, params, outputs.snapshots)
-        hier = build_product_hierarchy(tables, params, outputs.job("product_hierarchy"), outputs.snapshots)
-        status = customer_status(
-            clean_lines(tables, params, cal, hier),
-            params.as_of,
-            in_scope_weeks=params.in_scope_weeks,
-            new_weeks=params.new_weeks,
-            active_weeks=params.active_weeks,
-        )
-        parts.append(status.select(F.lit(params.region).alias("REGION"), *STATUS_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return replace_table(out, output_path, partition_by=["REGION"], allow_empty=False)
+    regions = [r.lower() for r in regions]
+    params = RunParams(region=regions[0], as_of=as_of, **param_overrides)
+    dims = build_regional_dimensions(tables, as_of, regions, work_root, **param_overrides)
+    clean = regional_clean_lines(tables, as_of, regions, dims, **param_overrides)
+    status = customer_status(
+        clean,
+        params.as_of,
+        in_scope_weeks=params.in_scope_weeks,
+        new_weeks=params.new_weeks,
+        active_weeks=params.active_weeks,
+        by=("REGION_DESC",),
+    ).select(F.col("REGION_DESC").alias("REGION"), *STATUS_COLUMNS)
+    return replace_table(status, output_path, partition_by=["REGION"], allow_empty=False)
 
 
 def validate_transactions(lines: DataFrame, output_path: str) -> DataFrame:

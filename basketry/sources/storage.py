@@ -151,6 +151,39 @@ def replace_table(
     return read_back(spark, path, df.schema)
 
 
+def replace_partitions(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str],
+    values: list[str],
+    staging: str | None = None,
+) -> DataFrame:
+    """Replace only the top-level partitions ``<first column>=<value>`` of the table at ``path``.
+
+    ``df`` is written once, partitioned by ``partition_by``, to a staging
+    folder beside the table; then each listed value's folder is swapped in
+    (a value without rows now leaves no folder). Other top-level partitions
+    are untouched. Returns the whole table re-read.
+    """
+    spark = df.sparkSession
+    col = partition_by[0]
+    staging = staging or path.rstrip("/") + ".__staging"
+    _writer(df, list(partition_by), "overwrite").parquet(staging)
+    for value in values:
+        src = os.path.join(staging, f"{col}={value}")
+        dst = os.path.join(path, f"{col}={value}")
+        retired = None
+        if path_exists(spark, dst):
+            retired = f"{staging.rstrip('/')}.__retired-{unique_suffix()}"
+            _rename(spark, dst, retired)
+        if path_exists(spark, src):
+            _rename(spark, src, dst)
+        if retired:
+            _delete_own(spark, retired)
+    _delete_own(spark, staging)
+    return read_back(spark, path, df.schema)
+
+
 def write_checked(
     df: DataFrame,
     path: str,
