@@ -21,7 +21,8 @@ def test_all_regions_equal_each_region_and_rewrite_keeps_others(spark, data_dir,
         mine = table.where(F.col("REGION_DESC") == region)
         assert normalize_rows(spark_rows(mine, single.columns)) == normalize_rows(spark_rows(single, single.columns))
     before = normalize_rows(spark_rows(table.where(F.col("REGION_DESC") != "west"), table.columns))
+    west_before = table.where(F.col("REGION_DESC") == "west").count()
     rewritten = jobs.process_all_regions(tables, as_of, out, regions=["west"], work_root=os.path.join(scratch, "work2"))
     after = normalize_rows(spark_rows(rewritten.where(F.col("REGION_DESC") != "west"), table.columns))
     assert before == after
-    assert rewritten.where(F.col("REGION_DESC") == "west").count() == table.where(F.col("REGION_DESC") == "west").count()
+    assert rewritten.where(F.col("REGION_DESC") == "west").count() == west_before
