@@ -210,7 +210,7 @@ TXN_WITH_BANNER_AS_OF_SQL = over_clean(
        l.NATIONAL_BANNER_DESC AS BANNER_LATEST,
        (SELECT o.NATIONAL_BANNER_DESC FROM outlets o
         WHERE o.STORE_PHYSICAL_LOCATION_NO = l.STORE_PHYSICAL_LOCATION_NO AND o.VALID_FROM_DTTM IS NOT NULL
-          AND o.VALID_FROM_DTTM < CAST(l.CALENDAR_DT + INTERVAL 1 DAY AS TIMESTAMPTZ)
+          AND timezone('UTC', o.VALID_FROM_DTTM) < CAST(l.CALENDAR_DT + INTERVAL 1 DAY AS TIMESTAMP)
         ORDER BY o.VALID_FROM_DTTM DESC, o.NATIONAL_BANNER_DESC ASC LIMIT 1) AS BANNER_AT_SALE
 FROM clean_lines l"""
 )
@@ -228,7 +228,7 @@ LEFT JOIN latest_banner b ON b.STORE_PHYSICAL_LOCATION_NO = v.STORE_PHYSICAL_LOC
 
 LATE_LINES_REPORT_SQL = """
 SELECT REGION_DESC, CALENDAR_DT, count(*) AS LINES,
-       count(*) FILTER (WHERE LOAD_TS >= CAST(CALENDAR_DT + INTERVAL 3 DAY AS TIMESTAMPTZ)) AS LATE_LINES,
-       CAST(max(CAST(LOAD_TS AS DATE) - CALENDAR_DT) AS INTEGER) AS MAX_DELAY_DAYS
+       count(*) FILTER (WHERE timezone('UTC', LOAD_TS) >= CAST(CALENDAR_DT + INTERVAL 3 DAY AS TIMESTAMP)) AS LATE_LINES,
+       CAST(max(CAST(timezone('UTC', LOAD_TS) AS DATE) - CALENDAR_DT) AS INTEGER) AS MAX_DELAY_DAYS
 FROM txn_lines GROUP BY REGION_DESC, CALENDAR_DT
 """

@@ -31,13 +31,20 @@ class PathExists(FileExistsError):
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for intermediate tables, taken from ``spark.checkpoint.dir``.
 
-    On a cluster this must name storage every executor can reach; the
-    library never falls back to a machine-local folder.
+    On a cluster this must name storage every executor can reach, and an
+    unset folder is an error. Only a local-mode session (one machine) with
+    no folder set gets a fresh temporary one, registered as its checkpoint
+    folder so later calls reuse it.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
-    return d
+    if d:
+        return d
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketry-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
 
 
 def unique_suffix() -> str:
