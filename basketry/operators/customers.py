@@ -146,3 +146,18 @@ def control_group_assignment(status: DataFrame, share: float = 0.1, seed: int =
     draw = unit_hash(seed, "CUSTOMER_CARD_ID")
     control = F.when(F.col("IS_NEW") == 1, F.lit(0)).otherwise((draw < F.lit(share)).cast("int"))
     return status.select("CUSTOMER_CARD_ID", "IS_NEW", control.alias("CONTROL"))
+
+
+def customer_weekly_history(clean: DataFrame) -> DataFrame:
+    """Purchase history per customer and ad week: lines, baskets, shopping days, sales and margin.
+
+    The weekly panel a lifetime-value model is trained on; one grouped
+    aggregate (distinct counts planned in two partial stages).
+    """
+    return clean.groupBy("CUSTOMER_CARD_ID", "YEAR_WK").agg(
+        F.count("*").alias("LINES"),
+        F.count_distinct("TRANSACTION_RK").alias("BASKETS"),
+        F.count_distinct("CALENDAR_DT").alias("SHOPPING_DAYS"),
+        F.sum("SELLING_RETAIL_AMT").alias("SALES"),
+        F.sum("E2E_MARGIN").alias("MARGIN"),
+    )

@@ -232,3 +232,9 @@ SELECT REGION_DESC, CALENDAR_DT, count(*) AS LINES,
        CAST(max(CAST(timezone('UTC', LOAD_TS) AS DATE) - CALENDAR_DT) AS INTEGER) AS MAX_DELAY_DAYS
 FROM txn_lines GROUP BY REGION_DESC, CALENDAR_DT
 """
+
+CUSTOMER_WEEKLY_HISTORY_SQL = over_clean(
+    """SELECT CUSTOMER_CARD_ID, YEAR_WK, count(*) AS LINES, count(DISTINCT TRANSACTION_RK) AS BASKETS,
+       count(DISTINCT CALENDAR_DT) AS SHOPPING_DAYS, sum(SELLING_RETAIL_AMT) AS SALES, sum(E2E_MARGIN) AS MARGIN
+FROM clean_lines GROUP BY CUSTOMER_CARD_ID, YEAR_WK"""
+)

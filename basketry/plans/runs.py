@@ -386,6 +386,7 @@ promo_share_by_week = _report(reports.promo_share_by_week)
 new_customer_cohorts = _report(reports.new_customer_cohorts)
 cost_coverage_by_week = _report(reports.cost_coverage_by_week)
 approx_weekly_distinct_customers = _report(approximate.approx_weekly_distinct_customers)
+customer_weekly_history = _report(customers.customer_weekly_history)
 
 
 def weekly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ DUCKDB_SQL: dict[str, str] = {
     "build_customer_status": C.CUSTOMER_STATUS_SQL,
     "write_checked": C.CUSTOMER_STATUS_SQL,
     "weekly_banner_sales": R.WEEKLY_BANNER_SALES_SQL,
+    "customer_weekly_history": R.CUSTOMER_WEEKLY_HISTORY_SQL,
     "week_over_week_sales": R.WEEK_OVER_WEEK_SALES_SQL,
     "sales_by_fiscal_period": R.SALES_BY_FISCAL_PERIOD_SQL,
     "margin_by_hierarchy_level": R.MARGIN_BY_HIERARCHY_LEVEL_SQL,
