@@ -147,25 +147,41 @@ def week_close(ad_calendar: DataFrame) -> DataFrame:
 def process_weekly_batch(
     batch: DataFrame, batch_id: int, closes: DataFrame, on_time_dir: str, late_dir: str, result_dir: str
 ) -> None:
-    """One micro-batch: split on-time and late lines, then recompute the weeks it touched."""
+    """One micro-batch: split on-time and late lines, then recompute the weeks it touched.
+
+    On-time lines are stored by week and batch, so recomputing a touched
+    week reads only that week's folders, and a rerun of the same batch
+    overwrites exactly the folders it wrote before (idempotent).
+    """
     spark = batch.sparkSession
+    cols = list(batch.columns)
     tagged = batch.join(F.broadcast(closes), "YEAR_WK", "left").withColumn(
         "_on_time", F.coalesce(F.col("LOAD_TS") < F.col("_closes_at"), F.lit(False))
     )
     tagged = tagged.persist()
     try:
-        cols = [c for c in batch.columns]
         tagged.where(~F.col("_on_time")).select(*cols).write.mode("overwrite").parquet(
             os.path.join(late_dir, f"batch={batch_id}")
         )
-        on_time = tagged.where(F.col("_on_time")).select(*cols)
-        on_time.write.mode("overwrite").parquet(os.path.join(on_time_dir, f"batch={batch_id}"))
+        on_time = tagged.where(F.col("_on_time")).select(*cols).withColumn("batch", F.lit(batch_id))
+        (
+            on_time.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("YEAR_WK", "batch")
+            .parquet(on_time_dir)
+        )
+        # One row per touched ad week, so the list is small whatever the batch size.
         weeks = [r.YEAR_WK for r in on_time.select("YEAR_WK").distinct().collect()]
     finally:
         tagged.unpersist()
     if not weeks:
         return
-    stored = spark.read.schema(batch.schema).parquet(on_time_dir).where(F.col("YEAR_WK").isin(weeks))
+    stored_schema = batch.select(*cols).schema
+    stored = (
+        spark.read.schema(stored_schema)
+        .option("basePath", on_time_dir)
+        .parquet(*[os.path.join(on_time_dir, f"YEAR_WK={w}") for w in weeks])
+    )
     (
         weekly_banner_sales(stored)
         .write.mode("overwrite")
@@ -206,8 +222,9 @@ def read_weekly_banner_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(out_dir, "weekly")).select(*schema.fieldNames())
 
 
-def on_time_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "on_time")).drop("batch")
+def on_time_lines(spark: SparkSession, out_dir: str, schema) -> DataFrame:
+    """Stored on-time lines (week keys stay text)."""
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, "on_time")).select(*schema.fieldNames())
 
 
 def late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
