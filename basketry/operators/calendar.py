@@ -189,14 +189,18 @@ def calendar_prev_week(week_start: DataFrame, partition_cols: list[str] | None =
 
 
 def repair_calendar(calendar_days: DataFrame, week_overrides: DataFrame, region: str, fix_dt) -> DataFrame:
-    """All repair stages for one region: the ad calendar without its snapshot."""
+    """All repair stages for one region: the ad calendar without its snapshot.
+
+    One row per distinct repaired day row with a week key.
+    """
     merged = calendar_merge(
         calendar_mask(calendar_override(calendar_normalize(calendar_days, region), week_overrides), fix_dt),
         fix_dt,
     )
     starts = calendar_week_start(merged)
     prev = calendar_prev_week(starts)
-    return starts.join(prev, "YEAR_WK", "left").select(*AD_CALENDAR_COLUMNS)
+    # Filling blanks can make two raw rows of a day identical; keep one.
+    return starts.join(prev, "YEAR_WK", "left").select(*AD_CALENDAR_COLUMNS).distinct()
 
 
 def fiscal_year_bounds(calendar_days: DataFrame) -> DataFrame:

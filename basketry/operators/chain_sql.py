@@ -94,7 +94,7 @@ AD_CALENDAR = FISCAL_YEARS + [
   FROM (SELECT YEAR_WK, max(CALENDAR_DT) AS last_dt FROM cal_week_start GROUP BY YEAR_WK)
 )""",
     """ad_calendar AS (
-  SELECT s.YEAR_WK, s.CALENDAR_DT, s.year, s.week, s.CAL_YEAR_NO, s.CAL_MONTH_NO, s.CAL_QTR_NO,
+  SELECT DISTINCT s.YEAR_WK, s.CALENDAR_DT, s.year, s.week, s.CAL_YEAR_NO, s.CAL_MONTH_NO, s.CAL_QTR_NO,
          s.DAY_OF_WEEK_NM, s.QUARTER, s.PERIOD, s.ad_week_start_date, p.YEAR_WK_PREV
   FROM cal_week_start s LEFT JOIN cal_prev p ON s.YEAR_WK = p.YEAR_WK
 )""",
