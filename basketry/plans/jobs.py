@@ -115,15 +115,20 @@ def build_product_hierarchy(
     """Resolve one parent path per item of the region, check it, and write it.
 
     The items with family and basket counts are snapshotted, so the
-    resolution, its check and the write all start from stored rows. The
-    job fails before writing if the check does not pass, and refuses an
-    empty result.
+    resolution starts from stored rows; it is written once to a staging
+    folder, and the staged rows are checked (one row per kept item) before
+    they replace the output. A failed check or an empty result leaves the
+    existing output untouched.
     """
     in_region, baskets = hierarchy_inputs(tables, params, counts)
     baskets = snapshot(baskets, f"product_baskets_{params.region}", snapshot_dir)
     resolved = hierarchy_resolve(baskets)
-    assert_hierarchy(hierarchy_check(resolved, in_region))
-    return write_checked(resolved, output_path, allow_empty=False)
+    return write_checked(
+        resolved,
+        output_path,
+        allow_empty=False,
+        check=lambda staged: assert_hierarchy(hierarchy_check(staged, in_region)),
+    )
 
 
 CHAIN_STEPS = (

@@ -131,22 +131,31 @@ def replace_table(
     partition_by: list[str] | tuple = (),
     allow_empty: bool = True,
     staging: str | None = None,
+    check=None,
 ) -> DataFrame:
     """Replace the table at ``path`` with ``df`` through a staging folder.
 
     The new version is written in full to ``staging`` (default
     ``<path>.__staging``, overwriting what a stopped earlier attempt left
-    there), checked for emptiness, then renamed into place. Readers see the
-    previous complete table until the swap and never see partial files.
-    Returns the published table, re-read.
+    there), checked for emptiness and by ``check`` (a function of the
+    staged table that raises to refuse it), then renamed into place.
+    Readers see the previous complete table until the swap and never see
+    partial files. Returns the published table, re-read.
     """
     spark = df.sparkSession
     partition_by = list(partition_by)
     staging = staging or path.rstrip("/") + ".__staging"
     _writer(df, partition_by, "overwrite").parquet(staging)
-    if not allow_empty and read_back(spark, staging, df.schema).isEmpty():
-        _delete_own(spark, staging)
-        raise EmptyOutput(f"refusing to replace {path} with an empty table")
+    if not allow_empty or check is not None:
+        staged = read_back(spark, staging, df.schema)
+        try:
+            if not allow_empty and staged.isEmpty():
+                raise EmptyOutput(f"refusing to replace {path} with an empty table")
+            if check is not None:
+                check(staged)
+        except Exception:
+            _delete_own(spark, staging)
+            raise
     if path_exists(spark, path):
         # Park the old version beside the staging folder, outside the table.
         retired = f"{staging.rstrip('/')}.__retired-{unique_suffix()}"
@@ -196,10 +205,12 @@ def write_checked(
     path: str,
     allow_empty: bool = False,
     partition_by: list[str] | tuple = (),
+    check=None,
 ) -> DataFrame:
     """Write a named output, refusing empty data before anything existing is touched.
 
     With ``allow_empty`` False an empty input raises :class:`EmptyOutput`
-    and any table already at ``path`` stays readable and unchanged.
+    and any table already at ``path`` stays readable and unchanged; so does
+    a ``check`` that raises on the staged rows.
     """
-    return replace_table(df, path, partition_by=partition_by, allow_empty=allow_empty)
+    return replace_table(df, path, partition_by=partition_by, allow_empty=allow_empty, check=check)
