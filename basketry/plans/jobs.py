@@ -53,13 +53,15 @@ from basketry.sources.tables import RetailTables
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only if it has at most ``max_rows`` rows; otherwise leave the choice to Spark.
 
-    Meant for materialised dimensions, whose count is cheap to read.
+    ``max_rows`` defaults to :data:`MAX_BROADCAST_ROWS`. Meant for
+    materialised dimensions, whose count is cheap to read.
     """
+    limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if n <= limit else df
 
 
 @dataclass(frozen=True)

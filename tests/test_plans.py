@@ -55,3 +55,22 @@ def test_every_repaired_fiscal_year_has_whole_weeks(spark, data_dir):
     for region, day in gap_years:
         fy = day.year + 1 if day >= python_fiscal_year_start(day.year + 1) else day.year
         assert (region, fy) in short
+
+
+def test_same_results_when_nothing_is_broadcast(spark, data_dir, monkeypatch):
+    from basketry.plans import jobs
+
+    ctx = runs.RegionContext(spark, os.path.join(data_dir, "sf0.001"))
+    expected = sorted(ctx.clean.collect())
+    monkeypatch.setattr(jobs, "MAX_BROADCAST_ROWS", -1)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = jobs.clean_lines(ctx.tables, ctx.params, ctx.ad_calendar, ctx.hierarchy)
+        text = plan_text(shuffled)
+        # Only the semi join against the window's week keys (a bounded list) stays broadcast.
+        broadcast = [line for line in text.splitlines() if "BroadcastHashJoin" in line and "LeftSemi" not in line]
+        assert "SortMergeJoin" in text and not broadcast
+        assert sorted(shuffled.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
