@@ -197,10 +197,17 @@ def repair_calendar(calendar_days: DataFrame, week_overrides: DataFrame, region:
         calendar_mask(calendar_override(calendar_normalize(calendar_days, region), week_overrides), fix_dt),
         fix_dt,
     )
-    starts = calendar_week_start(merged)
-    prev = calendar_prev_week(starts)
+    dated = merged.where(F.col("YEAR_WK").isNotNull())
+    # One aggregate per week gives both its first day and, ordered by last
+    # day, the previous week; one row per week joins back to the days.
+    weeks = dated.groupBy("YEAR_WK").agg(
+        F.min("CALENDAR_DT").alias("ad_week_start_date"), F.max("CALENDAR_DT").alias("_last_dt")
+    )
+    weeks = weeks.withColumn(
+        "YEAR_WK_PREV", F.lag("YEAR_WK").over(Window.orderBy("_last_dt", "YEAR_WK"))
+    ).drop("_last_dt")
     # Filling blanks can make two raw rows of a day identical; keep one.
-    return starts.join(prev, "YEAR_WK", "left").select(*AD_CALENDAR_COLUMNS).distinct()
+    return dated.join(weeks, "YEAR_WK", "inner").select(*AD_CALENDAR_COLUMNS).distinct()
 
 
 def fiscal_year_bounds(calendar_days: DataFrame) -> DataFrame:

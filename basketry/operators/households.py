@@ -53,19 +53,17 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
             F.min("label").alias("_n")
         )
         step = labels.join(neighbour.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("_n", "label")).alias("label")
+            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_n", "label")).alias("label")
         )
         # Jump: a node's label becomes its label's label when that is smaller.
         hop = step.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
         jumped = (
             step.join(hop, step["label"] == hop["_via"], "left")
-            .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label"))
+            .select("node", "_old", F.least("label", F.coalesce("_hop", "label")).alias("label"))
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = jumped
-        if changed.isEmpty():
+        labels = jumped.select("node", "label")
+        # The round's old label travels with each node, so convergence needs no extra join.
+        if jumped.where(F.col("label") != F.col("_old")).isEmpty():
             return labels
     raise NoConvergence(f"components did not converge in {max_rounds} rounds")
 
