@@ -139,12 +139,39 @@ def hierarchy_edges(baskets: DataFrame, child: str, parent: str) -> DataFrame:
     return rows.groupBy("CHILD", "PARENT").agg(F.sum("N_BASKETS").cast("bigint").alias("WEIGHT"))
 
 
-def chosen_parents(edges: DataFrame) -> DataFrame:
-    """Each child's heaviest parent; ties go to the smallest parent value."""
-    order = F.struct(-F.col("WEIGHT"), F.col("PARENT"))
-    return edges.groupBy("CHILD").agg(
-        F.min_by("PARENT", order).alias("PARENT"), F.max("WEIGHT").alias("WEIGHT")
+def all_level_winners(baskets: DataFrame, levels=HIERARCHY_LEVELS) -> DataFrame:
+    """Chosen parent of every child at every level, in one pass over the product rows.
+
+    The adjacent level pairs are stacked into (``LEVEL_NO``, ``CHILD``,
+    ``PARENT``) rows (keys as text), so one distinct, one weighted sum and one
+    ``min_by`` serve all levels. Ties order numeric parents by value and
+    text parents in binary order.
+    """
+    pairs = level_pairs(list(levels))
+    numeric = {f.name for f in baskets.schema.fields if f.dataType.typeName() in ("integer", "long", "short")}
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("LEVEL_NO"),
+                    F.col(c).cast("string").alias("CHILD"),
+                    F.col(p).cast("string").alias("PARENT"),
+                    (F.col(p).cast("bigint") if p in numeric else F.lit(None).cast("bigint")).alias("PARENT_NUM"),
+                )
+                for i, (c, p) in enumerate(pairs)
+            ]
+        )
+    )
+    edges = (
+        baskets.select("ITEM_SK", "N_BASKETS", stacked.alias("e"))
+        .select("ITEM_SK", "N_BASKETS", "e.*")
+        .where(F.col("CHILD").isNotNull() & F.col("PARENT").isNotNull())
+        .distinct()
+        .groupBy("LEVEL_NO", "CHILD", "PARENT", "PARENT_NUM")
+        .agg(F.sum("N_BASKETS").alias("WEIGHT"))
     )
+    order = F.struct(-F.col("WEIGHT"), F.col("PARENT_NUM"), F.col("PARENT"))
+    return edges.groupBy("LEVEL_NO", "CHILD").agg(F.min_by("PARENT", order).alias("PARENT"))
 
 
 def hierarchy_resolve(baskets: DataFrame, levels=HIERARCHY_LEVELS) -> DataFrame:
@@ -154,12 +181,14 @@ def hierarchy_resolve(baskets: DataFrame, levels=HIERARCHY_LEVELS) -> DataFrame:
     ``ITEM_UOM_CD`` is the smallest non-null unit code among the item's rows.
     """
     levels = list(levels)
+    types = {f.name: f.dataType for f in baskets.schema.fields}
+    winners = all_level_winners(baskets, levels)
     out = baskets.groupBy(levels[0]).agg(F.min("ITEM_UOM_CD").alias("ITEM_UOM_CD"))
-    for child, parent in level_pairs(levels):
-        win = chosen_parents(hierarchy_edges(baskets, child, parent)).select(
-            F.col("CHILD").alias(child), F.col("PARENT").alias(parent)
+    for i, (child, parent) in enumerate(level_pairs(levels)):
+        win = winners.where(F.col("LEVEL_NO") == i).select(
+            F.col("CHILD").alias("_child"), F.col("PARENT").cast(types[parent]).alias(parent)
         )
-        out = out.join(win, child, "left")
+        out = out.join(win, F.col(child).cast("string") == F.col("_child"), "left").drop("_child")
     return out.select(*[c for c in HIERARCHY_COLUMNS if c in out.columns])
 
 

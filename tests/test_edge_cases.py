@@ -257,3 +257,13 @@ def test_hierarchy_check_catches_lost_plus_duplicated_item(spark):
     with pytest.raises(hierarchy.HierarchyCheckFailed):
         hierarchy.assert_hierarchy(hierarchy.hierarchy_check(bad, expected))
     assert hierarchy.hierarchy_check(expected, expected).collect()[0].PASSED
+
+
+def test_numeric_parent_ties_order_by_value(spark):
+    # One item listed under articles 10 and 9 with equal weight: 9 wins (as text, '10' would).
+    rows = [
+        (1, 10, "EA", 100, "S1", "C1", "G1", "D1", 2),
+        (1, 9, "EA", 100, "S1", "C1", "G1", "D1", 2),
+    ]
+    out = hierarchy.hierarchy_resolve(_baskets(spark, rows)).collect()
+    assert len(out) == 1 and out[0].ITEM_NO == 9 and out[0].MASTER_ARTICLE == 100
