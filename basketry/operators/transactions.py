@@ -103,15 +103,21 @@ def txn_with_calendar(lines: DataFrame, ad_calendar: DataFrame, by: tuple[str, .
     return lines.join(cal, keys, "inner").select(*cols, *LINE_CALENDAR_COLUMNS)
 
 
-def txn_with_product(lines: DataFrame, hierarchy: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def txn_with_product(
+    lines: DataFrame, hierarchy: DataFrame, by: tuple[str, ...] = (), matched: str | None = None
+) -> DataFrame:
     """Add the item's resolved hierarchy (one row per ``ITEM_SK``); unknown items keep NULLs.
 
-    ``by`` adds join keys, such as ``REGION_DESC`` for several regions' hierarchies.
+    ``by`` adds join keys, such as ``REGION_DESC`` for several regions'
+    hierarchies; ``matched`` names an optional boolean column telling
+    whether the item was found.
     """
     cols = lines.columns
     keys = [*by, "ITEM_SK"]
-    prod = hierarchy.select(*keys, *PRODUCT_COLUMNS)
-    return lines.join(prod, keys, "left").select(*cols, *PRODUCT_COLUMNS)
+    extra = [matched] if matched else []
+    prod = hierarchy.select(*keys, *PRODUCT_COLUMNS, *[F.lit(True).alias(m) for m in extra])
+    out = lines.join(prod, keys, "left").select(*cols, *PRODUCT_COLUMNS, *extra)
+    return out.withColumn(matched, F.coalesce(matched, F.lit(False))) if matched else out
 
 
 def txn_clean(
@@ -208,20 +214,25 @@ def price_units(uom: str = "ITEM_UOM_CD"):
     return F.when(F.col(uom) == F.lit("KG"), F.lit("KG")).otherwise(F.lit("UNIT"))
 
 
-def txn_with_margin(lines: DataFrame, costs: DataFrame) -> DataFrame:
+def txn_with_margin(lines: DataFrame, costs: DataFrame, matched: str | None = None) -> DataFrame:
     """Add price unit, net unit price and line margin from the deduplicated weekly costs.
 
     Margin is unit margin x weight for items sold by weight, else x quantity;
     NULL when the cost row or a factor is missing. ``NET_PRICE`` is not
     scaled. ``costs`` is :func:`cost_dedup`'s output, one row per key, so the
-    row count is unchanged.
+    row count is unchanged. ``matched`` names an optional boolean column
+    telling whether a cost row was found.
     """
     cols = lines.columns
-    cost = costs.select(*COST_KEYS, "NET_PRICE", F.col("E2E_MARGIN").alias("_unit_margin"))
+    extra = [matched] if matched else []
+    cost = costs.select(
+        *COST_KEYS, "NET_PRICE", F.col("E2E_MARGIN").alias("_unit_margin"), *[F.lit(True).alias(m) for m in extra]
+    )
     joined = lines.withColumn("PRICE_UNITS", price_units()).join(cost, COST_KEYS, "left")
     factor = F.when(F.col("PRICE_UNITS") == "KG", F.col("ITEM_WEIGHT")).otherwise(F.col("ITEM_QTY"))
     margin = (F.col("_unit_margin") * factor).cast("decimal(23,4)")
-    return joined.select(*cols, "PRICE_UNITS", "NET_PRICE", margin.alias("E2E_MARGIN"))
+    flags = [F.coalesce(F.col(m), F.lit(False)).alias(m) for m in extra]
+    return joined.select(*cols, "PRICE_UNITS", "NET_PRICE", margin.alias("E2E_MARGIN"), *flags)
 
 
 def clean_transactions(

@@ -1,7 +1,8 @@
 """Where sales are lost: the drop funnel and failed lookups of the cleaning chain.
 
-Both reports are unions of per-step aggregates over the same lazy chain, so
-Spark plans them as one job and reuses the shared scans and exchanges.
+Both reports run the chain once with tagging left joins and count every
+step or lookup in a single aggregate, so the sales lines are scanned once
+(plus one count for the first steps) whatever the number of steps.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from basketry.operators.calendar import LINE_CALENDAR_COLUMNS
 from basketry.operators.transactions import (
     COST_KEYS,
     card_map,
-    cost_dedup,
     store_latest,
     store_map,
     txn_known_customers,
@@ -23,46 +23,27 @@ from basketry.operators.transactions import (
     txn_with_product,
 )
 from basketry.params import RunParams
-from basketry.plans.jobs import bounded_broadcast, clean_chain_steps, window_costs
+from basketry.plans.jobs import bounded_broadcast, window_costs
 from basketry.sources.tables import RetailTables
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def _ranked(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
     """``df`` with the rank of each row among the rows of its key (1 = first)."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
 
 
-def txn_drop_funnel(
+def tagged_chain(
     tables: RetailTables, params: RunParams, ad_calendar: DataFrame, hierarchy: DataFrame
 ) -> DataFrame:
-    """Rows surviving each cleaning step for one region, with product and margin coverage.
-
-    Step 0 is the region's raw lines; steps 1-8 follow the chain. Counts
-    include repeats and rows multiplied by joins. ``LINES_NO_PRODUCT`` and
-    ``LINES_WITH_MARGIN`` are NULL before the step that adds their column.
-
-    One pass: the chain is run with left joins that tag instead of filter,
-    and each join that can multiply a line (card IDs of a key, calendar rows
-    of a day, stores of an outlet key) ranks its rows, so the rows of any
-    step are counted as the expanded rows that are first in every later
-    expansion. Steps 0-2 come from one count over the region's lines.
+    """The cleaning chain after the known-customer step with every lookup tagged, not filtered.
+
+    Lookups are left joins; the rows a lookup can multiply (card IDs of a
+    key, calendar rows of a day, stores of an outlet key) carry their rank
+    (``_card_rank``, ``_cal_rank``, ``_store_rank``; NULL when nothing
+    matched), and ``_in_hierarchy`` / ``_has_cost`` tell whether the item
+    and the cost row were found. Any step's rows are the expanded rows that
+    pass its filters and are first in every later expansion.
     """
-    region_lines = tables.txn_lines.where(F.col("REGION_DESC") == F.lit(params.region))
-    in_window = F.col("CALENDAR_DT").between(F.lit(params.history_start), F.lit(params.as_of))
-    known = F.col("CUSTOMER_SK").isNotNull() & ~F.col("CUSTOMER_SK").isin(list(params.sentinels))
-    head = region_lines.agg(
-        F.count("*").alias("s0"),
-        F.count(F.when(in_window, 1)).alias("s1"),
-        F.count(F.when(in_window & known, 1)).alias("s2"),
-    )
-
     lines = txn_known_customers(
         txn_window(tables.txn_lines, params.region, params.history_start, params.as_of), params.sentinels
     )
@@ -73,14 +54,39 @@ def txn_drop_funnel(
         ad_calendar.select("CALENDAR_DT", *LINE_CALENDAR_COLUMNS), "CALENDAR_DT", LINE_CALENDAR_COLUMNS, "_cal_rank"
     )
     out = out.join(bounded_broadcast(cal), "CALENDAR_DT", "left")
-    out = txn_with_product(out, bounded_broadcast(hierarchy))
+    out = txn_with_product(out, bounded_broadcast(hierarchy), matched="_in_hierarchy")
     stores = _ranked(store_map(tables.outlets), "_outlet_key", ["STORE_PHYSICAL_LOCATION_NO"], "_store_rank")
     out = out.withColumn("_outlet_key", outlet_key_int("RETAIL_OUTLET_LOCATION_SK")).join(
         bounded_broadcast(stores), "_outlet_key", "left"
     )
     latest = store_latest(tables.outlets).where(F.col("STORE_PHYSICAL_LOCATION_NO").isNotNull())
     out = out.join(bounded_broadcast(latest), "STORE_PHYSICAL_LOCATION_NO", "left")
-    out = txn_with_margin(out, window_costs(tables.cost_weeks, ad_calendar, params))
+    return txn_with_margin(out, window_costs(tables.cost_weeks, ad_calendar, params), matched="_has_cost")
+
+
+
+def txn_drop_funnel(
+    tables: RetailTables, params: RunParams, ad_calendar: DataFrame, hierarchy: DataFrame
+) -> DataFrame:
+    """Rows surviving each cleaning step for one region, with product and margin coverage.
+
+    Step 0 is the region's raw lines; steps 1-8 follow the chain. Counts
+    include repeats and rows multiplied by joins. ``LINES_NO_PRODUCT`` and
+    ``LINES_WITH_MARGIN`` are NULL before the step that adds their column.
+
+    One pass over :func:`tagged_chain` counts steps 3-8; steps 0-2 come
+    from one count over the region's lines.
+    """
+    region_lines = tables.txn_lines.where(F.col("REGION_DESC") == F.lit(params.region))
+    in_window = F.col("CALENDAR_DT").between(F.lit(params.history_start), F.lit(params.as_of))
+    known = F.col("CUSTOMER_SK").isNotNull() & ~F.col("CUSTOMER_SK").isin(list(params.sentinels))
+    head = region_lines.agg(
+        F.count("*").alias("s0"),
+        F.count(F.when(in_window, 1)).alias("s1"),
+        F.count(F.when(in_window & known, 1)).alias("s2"),
+    )
+
+    out = tagged_chain(tables, params, ad_calendar, hierarchy)
 
     def first(rank: str):
         return F.col(rank).isNull() | (F.col(rank) == 1)
@@ -140,34 +146,47 @@ def unmatched_keys_report(
 ) -> DataFrame:
     """Lines and distinct keys lost or left blank at each lookup of the chain.
 
-    Each lookup is an anti join of the step's input with the lookup's keys
-    (only ``outlet`` reads the step's output, where a failed lookup leaves a
-    NULL store). NULL keys count as lines, never as keys.
+    Each lookup counts the rows of the step that feeds it which the lookup
+    fails (for ``outlet``, the rows left with a NULL store), all from one
+    pass over :func:`tagged_chain`. NULL keys count as lines, never as keys.
     """
-    steps = clean_chain_steps(tables, params, ad_calendar, hierarchy)
-
-    def report(name: str, lost: DataFrame, keys: list[str]) -> DataFrame:
-        return lost.agg(
-            F.count("*").alias("LINES"), F.count_distinct(*[F.col(k) for k in keys]).alias("KEYS")
-        ).select(F.lit(name).alias("LOOKUP"), "LINES", "KEYS")
-
-    mapped = card_map(tables.card_links).where(F.col("CUSTOMER_CARD_ID").isNotNull()).select("CUSTOMER_CARD_SK")
-    card = steps["known_customers"].join(mapped, "CUSTOMER_CARD_SK", "left_anti")
-    days = ad_calendar.select("CALENDAR_DT")
-    calendar = steps["with_customer"].join(days, "CALENDAR_DT", "left_anti")
-    items = hierarchy.select("ITEM_SK")
-    product = steps["with_calendar"].join(items, "ITEM_SK", "left_anti")
-    outlet = steps["with_store"].where(F.col("STORE_PHYSICAL_LOCATION_NO").isNull()).withColumn(
-        "_outlet_key", outlet_key_int("RETAIL_OUTLET_LOCATION_SK")
-    )
-    costs = cost_dedup(tables.cost_weeks).select(*COST_KEYS)
-    cost = steps["with_banner"].join(costs, COST_KEYS, "left_anti")
-    return _union(
-        [
-            report("card", card, ["CUSTOMER_CARD_SK"]),
-            report("calendar", calendar, ["CALENDAR_DT"]),
-            report("product", product, ["ITEM_SK"]),
-            report("outlet", outlet, ["_outlet_key"]),
-            report("cost", cost, COST_KEYS),
-        ]
+    out = tagged_chain(tables, params, ad_calendar, hierarchy)
+
+    def first(rank: str):
+        return F.col(rank).isNull() | (F.col(rank) == 1)
+
+    has_id = F.col("_card_rank").isNotNull()
+    has_cal = F.col("_cal_rank").isNotNull()
+    lost = {
+        "card": ~has_id & first("_cal_rank") & first("_store_rank"),
+        "calendar": has_id & ~has_cal & first("_store_rank"),
+        "product": has_id & has_cal & ~F.col("_in_hierarchy") & first("_store_rank"),
+        "outlet": has_id & has_cal & F.col("STORE_PHYSICAL_LOCATION_NO").isNull(),
+        "cost": has_id & has_cal & F.col("STORE_PHYSICAL_LOCATION_NO").isNotNull() & ~F.col("_has_cost"),
+    }
+    keys = {
+        "card": [F.col("CUSTOMER_CARD_SK")],
+        "calendar": [F.col("CALENDAR_DT")],
+        "product": [F.col("ITEM_SK")],
+        "outlet": [F.col("_outlet_key")],
+        "cost": [F.col(c) for c in COST_KEYS],
+    }
+    aggs = []
+    for name, cond in lost.items():
+        aggs.append(F.count(F.when(cond, 1)).alias(f"{name}_lines"))
+        key_cols = [F.when(cond, k) for k in keys[name]]
+        aggs.append(F.count_distinct(*key_cols).alias(f"{name}_keys"))
+    totals = out.agg(*aggs)
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(name).alias("LOOKUP"),
+                    F.col(f"{name}_lines").alias("LINES"),
+                    F.col(f"{name}_keys").alias("KEYS"),
+                )
+                for name in lost
+            ]
+        )
     )
+    return totals.select(rows.alias("r")).select("r.*")
