@@ -123,29 +123,14 @@ def level_pairs(levels=HIERARCHY_LEVELS):
     return list(zip(levels[:-1], levels[1:]))
 
 
-def hierarchy_edges(baskets: DataFrame, child: str, parent: str) -> DataFrame:
-    """Weighted edges (``CHILD``, ``PARENT``, ``WEIGHT``) between two adjacent levels.
-
-    An edge weighs the basket counts of the distinct items behind it, so an
-    item listed at many outlets counts once.
-    """
-    rows = (
-        baskets.select(
-            "ITEM_SK", F.col(child).alias("CHILD"), F.col(parent).alias("PARENT"), "N_BASKETS"
-        )
-        .where(F.col("CHILD").isNotNull() & F.col("PARENT").isNotNull())
-        .distinct()
-    )
-    return rows.groupBy("CHILD", "PARENT").agg(F.sum("N_BASKETS").cast("bigint").alias("WEIGHT"))
-
-
-def all_level_winners(baskets: DataFrame, levels=HIERARCHY_LEVELS) -> DataFrame:
-    """Chosen parent of every child at every level, in one pass over the product rows.
-
-    The adjacent level pairs are stacked into (``LEVEL_NO``, ``CHILD``,
-    ``PARENT``) rows (keys as text), so one distinct, one weighted sum and one
-    ``min_by`` serve all levels. Ties order numeric parents by value and
-    text parents in binary order.
+def all_level_edges(baskets: DataFrame, levels=HIERARCHY_LEVELS) -> DataFrame:
+    """Weighted edges of every adjacent level pair, in one pass over the product rows.
+
+    The level pairs are stacked into (``LEVEL_NO``, ``CHILD``, ``PARENT``)
+    rows with keys as text, so one distinct and one weighted sum serve all
+    levels. ``PARENT_NUM`` carries numeric parents by value (NULL for text
+    levels) so ties can order numbers by value and text in binary order.
+    An edge weighs the basket counts of the distinct items behind it.
     """
     pairs = level_pairs(list(levels))
     numeric = {f.name for f in baskets.schema.fields if f.dataType.typeName() in ("integer", "long", "short")}
@@ -162,16 +147,24 @@ def all_level_winners(baskets: DataFrame, levels=HIERARCHY_LEVELS) -> DataFrame:
             ]
         )
     )
-    edges = (
+    return (
         baskets.select("ITEM_SK", "N_BASKETS", stacked.alias("e"))
         .select("ITEM_SK", "N_BASKETS", "e.*")
         .where(F.col("CHILD").isNotNull() & F.col("PARENT").isNotNull())
         .distinct()
         .groupBy("LEVEL_NO", "CHILD", "PARENT", "PARENT_NUM")
-        .agg(F.sum("N_BASKETS").alias("WEIGHT"))
+        .agg(F.sum("N_BASKETS").cast("bigint").alias("WEIGHT"))
     )
+
+
+def all_level_winners(baskets: DataFrame, levels=HIERARCHY_LEVELS) -> DataFrame:
+    """Chosen parent of every child at every level: heaviest edge, ties to the smallest parent."""
     order = F.struct(-F.col("WEIGHT"), F.col("PARENT_NUM"), F.col("PARENT"))
-    return edges.groupBy("LEVEL_NO", "CHILD").agg(F.min_by("PARENT", order).alias("PARENT"))
+    return (
+        all_level_edges(baskets, levels)
+        .groupBy("LEVEL_NO", "CHILD")
+        .agg(F.min_by("PARENT", order).alias("PARENT"))
+    )
 
 
 def hierarchy_resolve(baskets: DataFrame, levels=HIERARCHY_LEVELS) -> DataFrame:
@@ -226,30 +219,28 @@ def assert_hierarchy(check: DataFrame) -> None:
 def hierarchy_conflicts(baskets: DataFrame, levels=HIERARCHY_LEVELS) -> DataFrame:
     """Children with two or more parents, with the winner and the runner-up's weight.
 
-    ``CHILD`` and ``CHOSEN_PARENT`` are text (numbers in plain decimal).
+    ``LEVEL`` is the child's column name; ``CHILD`` and ``CHOSEN_PARENT`` are
+    text (numbers in plain decimal). The parents of a child are ranked in a
+    window over that child's edges only.
     """
-    parts = []
-    for child, parent in level_pairs(list(levels)):
-        edges = hierarchy_edges(baskets, child, parent)
-        rank = F.row_number().over(Window.partitionBy("CHILD").orderBy(F.desc("WEIGHT"), F.asc("PARENT")))
-        ranked = edges.withColumn("_rank", rank)
-        per_child = ranked.groupBy("CHILD").agg(
-            F.count("*").alias("N_PARENTS"),
-            F.max(F.when(F.col("_rank") == 1, F.col("PARENT"))).alias("_chosen"),
-            F.max(F.when(F.col("_rank") == 1, F.col("WEIGHT"))).alias("CHOSEN_BASKETS"),
-            F.max(F.when(F.col("_rank") == 2, F.col("WEIGHT"))).alias("RUNNER_UP_BASKETS"),
-        )
-        parts.append(
-            per_child.where(F.col("N_PARENTS") >= 2).select(
-                F.lit(child).alias("LEVEL"),
-                F.col("CHILD").cast("string").alias("CHILD"),
-                "N_PARENTS",
-                F.col("_chosen").cast("string").alias("CHOSEN_PARENT"),
-                "CHOSEN_BASKETS",
-                "RUNNER_UP_BASKETS",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    levels = list(levels)
+    children = F.array(*[F.lit(c) for c, _ in level_pairs(levels)])
+    edges = all_level_edges(baskets, levels)
+    rank = F.row_number().over(
+        Window.partitionBy("LEVEL_NO", "CHILD").orderBy(F.desc("WEIGHT"), F.asc("PARENT_NUM"), F.asc("PARENT"))
+    )
+    ranked = edges.withColumn("_rank", rank)
+    per_child = ranked.groupBy("LEVEL_NO", "CHILD").agg(
+        F.count("*").alias("N_PARENTS"),
+        F.max(F.when(F.col("_rank") == 1, F.col("PARENT"))).alias("CHOSEN_PARENT"),
+        F.max(F.when(F.col("_rank") == 1, F.col("WEIGHT"))).alias("CHOSEN_BASKETS"),
+        F.max(F.when(F.col("_rank") == 2, F.col("WEIGHT"))).alias("RUNNER_UP_BASKETS"),
+    )
+    return per_child.where(F.col("N_PARENTS") >= 2).select(
+        F.element_at(children, F.col("LEVEL_NO") + 1).alias("LEVEL"),
+        "CHILD",
+        "N_PARENTS",
+        "CHOSEN_PARENT",
+        "CHOSEN_BASKETS",
+        "RUNNER_UP_BASKETS",
+    )
