@@ -15,8 +15,6 @@ from basketry.operators.calendar import raw_day
 from basketry.operators.transactions import COST_KEYS
 from basketry.sources.schemas import TXN_LINES
 
-KEY_CHECK_COLUMNS = ["TABLE_NAME", "ROWS", "NULL_KEYS", "DISTINCT_KEYS", "REPEATED_KEYS", "CONFLICT_KEYS", "UNIQUE"]
-
 
 def key_check(df: DataFrame, table_name: str, keys: dict[str, Column], others: list[str]) -> DataFrame:
     """Repeats and conflicts of one table's join key.

@@ -133,18 +133,6 @@ def build_product_hierarchy(
     )
 
 
-CHAIN_STEPS = (
-    "window",
-    "known_customers",
-    "with_customer",
-    "with_calendar",
-    "with_product",
-    "with_store",
-    "with_banner",
-    "with_margin",
-)
-
-
 def clean_chain_steps(
     tables: RetailTables,
     params: RunParams,

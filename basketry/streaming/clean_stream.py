@@ -227,5 +227,6 @@ def on_time_lines(spark: SparkSession, out_dir: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(out_dir, "on_time")).select(*schema.fieldNames())
 
 
-def late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "late")).drop("batch")
+def late_lines(spark: SparkSession, out_dir: str, schema) -> DataFrame:
+    """Lines set aside because they landed after their week closed."""
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, "late")).select(*schema.fieldNames())

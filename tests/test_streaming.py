@@ -54,7 +54,7 @@ def test_stream_equals_batch(spark, data_dir, scratch):
     carried = jobs.clean_chain_steps(ctx.tables, ctx.params, ctx.ad_calendar, ctx.hierarchy, carry=("LOAD_TS",))
     lines = carried["with_margin"]
     on_time = S.on_time_lines(spark, out, lines.schema)
-    late = spark.read.schema(lines.schema).parquet(os.path.join(out, "late"))
+    late = S.late_lines(spark, out, lines.schema)
     assert on_time.count() + late.count() == lines.count()
     closes = S.week_close(ctx.ad_calendar)
     assert late.join(closes, "YEAR_WK").where(F.col("LOAD_TS") < F.col("_closes_at")).count() == 0
