@@ -87,7 +87,8 @@ def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
 def latest_by_key(spark: SparkSession, table_dir: str, keys: list[str], schema) -> DataFrame:
     """Current rows of an upsert log: each key's row from the latest batch that wrote it."""
     log = spark.read.parquet(table_dir)
-    order = F.struct(F.col("batch"))
+    # Batch ids compare as numbers even where partition types are not inferred.
+    order = F.col("batch").cast("bigint")
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in schema.fieldNames() if c not in keys]), order).alias("_row"))
     return latest.select(*keys, "_row.*").select(*schema.fieldNames())
 

@@ -59,3 +59,14 @@ def test_stream_equals_batch(spark, data_dir, scratch):
     closes = S.week_close(ctx.ad_calendar)
     assert late.join(closes, "YEAR_WK").where(F.col("LOAD_TS") < F.col("_closes_at")).count() == 0
     assert same(S.read_weekly_banner_sales(spark, out), weekly_banner_sales(on_time))
+
+
+def test_upsert_log_takes_each_key_from_its_latest_batch(spark, scratch):
+    log = os.path.join(scratch, "log")
+    for batch in range(12):
+        # Key 1 changes every batch, key 2 only in batch 3.
+        rows = [(1, batch)] + ([(2, 100)] if batch == 3 else [])
+        S._write_batch(spark.createDataFrame(rows, "k bigint, v int"), log, batch)
+    schema = spark.createDataFrame([], "k bigint, v int").schema
+    got = {r.k: r.v for r in S.latest_by_key(spark, log, ["k"], schema).collect()}
+    assert got == {1: 11, 2: 100}
