@@ -352,6 +352,8 @@ def customer_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_root(spark)
     before = RegionContext(spark, tables_dir, RunParams(as_of=dt.date(2031, 7, 24)), root=root)
     after = RegionContext(spark, tables_dir, RunParams(as_of=dt.date(2031, 7, 31)), root=root)
+    # The repaired calendar depends on the region and cut-off only, not the as-of date.
+    after.__dict__["ad_calendar"] = before.ad_calendar
     return customers.customer_status_changes(before.status, after.status)
 
 
