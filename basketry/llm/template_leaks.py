@@ -15,6 +15,7 @@ grows; a benchmark of any size gives the same result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,98 +36,114 @@ EDGES = regex.compile(r"^[^\p{L}\p{N}$€£+-]+|[^\p{L}\p{N}%]+$")
 SENTENCE_END = (".", "!", "?", ":")
 
 TABLE_BITS = 25
-LITERAL, NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = range(4)
+SLOT, CAPITAL, ENDS = 1, 2, 4
 MAX_KNOWN_WORDS = 1 << 20
+WORDS_AT_ONCE = 1 << 17
+
+NAME_CODE = np.uint64(xxhash.xxh64_intdigest(b"name"))
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Vocabulary(dict):
-    """What each written word means in a template, worked out once per word."""
+    """Numbers of written words, with what each means in a template, worked out once per word."""
 
     def __init__(self):
         super().__init__()
-        self.codes, self.kinds, self.capital, self.ends = [], [], [], []
+        self.codes, self.flags = np.zeros(1024, np.uint64), np.zeros(1024, np.uint8)
 
     def __missing__(self, word: str) -> int:
         core = EDGES.sub("", word)
         number = NUMBER.fullmatch(core)
         lower = core.lower()
-        kind = LITERAL
+        flags = 0
         if number and (not number[2] or number[2] == "%" or number[2].lower() in UNITS):
-            kind = NUMBER_SLOT
-            lower = "0" + ("u" if number[1] or number[2] else "")
+            flags, lower = SLOT, "<number with unit>" if number[1] or number[2] else "<number>"
         elif lower in UNITS and len(lower) > 1:
-            kind, lower = UNIT_SLOT, "u"
-        self.codes.append(xxhash.xxh64_intdigest(f"{kind} {lower}".encode()))
-        self.kinds.append(kind)
-        self.capital.append(kind == LITERAL and core[:1].isupper() and core[1:].islower())
-        self.ends.append(word.rstrip("\"')”’»").endswith(SENTENCE_END))
-        self[word] = len(self)
-        return len(self) - 1
-
-
-NAME_CODE = np.uint64(xxhash.xxh64_intdigest(b"name"))
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def template_windows(text: str | None, known: Vocabulary, width: int, min_literals: int):
-    """Hash and position of each window of ``width`` template words, the words and the slot mask.
-
-    Windows with fewer than ``min_literals`` literal words say too little and are left out.
+            flags, lower = SLOT, "<unit>"
+        elif core[:1].isupper() and core[1:].islower():
+            flags = CAPITAL
+        if word.rstrip("\"')”’»").endswith(SENTENCE_END):
+            flags |= ENDS
+        number = len(self)
+        if number == len(self.codes):
+            self.codes, self.flags = np.resize(self.codes, 2 * number), np.resize(self.flags, 2 * number)
+        self.codes[number], self.flags[number] = xxhash.xxh64_intdigest(lower.encode()), flags
+        self[word] = number
+        return number
+
+
+def template_windows(texts: list[list[str]], known: Vocabulary, width: int, min_literals: int):
+    """Windows of ``width`` template words in several texts given as words.
+
+    Returns the hash and place of each window, places counted over all texts,
+    and which places are slots. A capitalised word inside a sentence is a
+    name. Windows with fewer than ``min_literals`` other words say too little
+    and are left out.
     """
-    words = (text or "").split()
-    n = len(words) - width + 1
+    sizes = np.array([len(words) for words in texts])
+    total = int(sizes.sum())
+    n = total - width + 1
     if n < 1:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), words, np.empty(0, bool)
-    if len(known) > MAX_KNOWN_WORDS:
-        known.clear()
-        known.__init__()
-    ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-    return _hashed(ids, words, known, width, min_literals, n)
-
-
-def _hashed(ids, words, known: Vocabulary, width: int, min_literals: int, n: int):
-    distinct, at = np.unique(ids, return_inverse=True)
-    listed = distinct.tolist()
-    codes = np.array([known.codes[i] for i in listed], np.uint64)[at]
-    slots = np.array([known.kinds[i] != LITERAL for i in listed])[at]
-    capital = np.array([known.capital[i] for i in listed])[at]
-    ends = np.array([known.ends[i] for i in listed])[at]
-    names = capital & ~np.concatenate(([True], ends[:-1]))
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, bool)
+    numbers = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64, total)
+    codes, flags = known.codes[numbers], known.flags[numbers]
+    opens = np.concatenate(([True], flags[:-1] & ENDS > 0))
+    ends = np.cumsum(sizes)
+    opens[ends[:-1][ends[:-1] < total]] = True
+    names = (flags & CAPITAL > 0) & ~opens
     codes[names] = NAME_CODE
-    slots |= names
-    hashes, literals = np.zeros(n, np.uint64), np.zeros(n, np.int64)
+    slots = (flags & SLOT > 0) | names
+    hashes, literals = np.zeros(n, np.uint64), np.zeros(n, np.int8)
     for k in range(width):
         hashes = hashes * FACTOR + codes[k : k + n]
         hashes ^= hashes >> np.uint64(29)
         literals += ~slots[k : k + n]
-    positions = np.flatnonzero(literals >= min_literals)
-    return hashes[positions], positions, words, slots
+    inside = np.arange(width, total + 1) <= np.repeat(ends, sizes)[:n]
+    places = np.flatnonzero(inside & (literals >= min_literals))
+    return hashes[places], places, slots
 
 
 def _windows(texts: DataFrame, key: str, width: int, min_literals: int, table=None) -> DataFrame:
     """Template windows of column ``text``: key, ``at``, ``window`` and the words in its slots."""
 
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(owners: list, split: list[list[str]], known: Vocabulary, bits) -> pd.DataFrame:
+        hashes, places, slots = template_windows(split, known, width, min_literals)
+        if bits is not None:
+            bit = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+            passed = (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+            hashes, places = hashes[passed], places[passed]
+        starts = np.concatenate(([0], np.cumsum([len(words) for words in split])))
+        text = np.searchsorted(starts, places, "right") - 1
+        found = []
+        for window, place, i in zip(hashes.view(np.int64).tolist(), places.tolist(), text.tolist()):
+            at = place - int(starts[i])
+            values = [EDGES.sub("", split[i][at + k]) for k in range(width) if slots[place + k]]
+            found.append((owners[i], at, window, values))
+        return pd.DataFrame(found, columns=["owner", "at", "window", "slots"])
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Vocabulary()
         bits = None if table is None else np.frombuffer(table.value, np.uint8)
         for batch in batches:
-            rows = []
+            owners, split, size = [], [], 0
             for owner, text in zip(batch["owner"], batch["text"]):
-                hashes, positions, words, slots = template_windows(text, known, width, min_literals)
-                if bits is not None:
-                    place = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-                    passed = (bits[place >> 3] >> (place & 7) & 1).astype(bool)
-                    hashes, positions = hashes[passed], positions[passed]
-                for window, at in zip(hashes.view(np.int64).tolist(), positions.tolist()):
-                    values = [EDGES.sub("", words[i]) for i in range(at, at + width) if slots[i]]
-                    rows.append((owner, at, window, values))
-            yield pd.DataFrame(rows, columns=["owner", "at", "window", "slots"])
+                words = text.split()
+                owners.append(owner)
+                split.append(words)
+                size += len(words)
+                if size >= WORDS_AT_ONCE:
+                    yield rows(owners, split, known, bits)
+                    owners, split, size = [], [], 0
+                    if len(known) > MAX_KNOWN_WORDS:
+                        known = Vocabulary()
+            if split:
+                yield rows(owners, split, known, bits)
 
     kind = texts.schema[key].dataType.simpleString()
     return (
         texts.where(F.col(key).isNotNull() & F.col("text").isNotNull())
         .select(F.col(key).alias("owner"), "text")
-        .mapInPandas(found, f"owner {kind}, at int, window bigint, slots array<string>")
+        .mapInPandas(windows, f"owner {kind}, at int, window bigint, slots array<string>")
     )
 
 
