@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from basketry.llm.samples import sample_per_class
 
 LETTERS = regex.compile(r"\p{L}+")
-STEMS = (4, 5, 6)
+STEMS = (4, 5, 6, 7, 8)
 PATTERNS = (
     regex.compile(r"[!?]{3,}"),
     regex.compile(r"\b\p{Lu}{4,}(?:\W+\p{Lu}{4,}){2,}"),
@@ -44,7 +44,7 @@ def signals(text: str | None, lexicon: dict[str, int]) -> list[int]:
     return sorted(fired)
 
 
-def find_lexicon(labelled: DataFrame, size: int = 300, min_documents: int = 5, min_precision: float = 0.9) -> list[str]:
+def find_lexicon(labelled: DataFrame, size: int = 300, min_documents: int = 5, min_precision: float = 0.97) -> list[str]:
     """Words and beginnings (``abcd*``) that occur in toxic texts and hardly elsewhere, most frequent first."""
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))))
     words = labelled.select("doc_id", "toxic", word.alias("word"))
@@ -61,28 +61,31 @@ def find_lexicon(labelled: DataFrame, size: int = 300, min_documents: int = 5, m
     return [row["entry"] for row in found.collect()]
 
 
-def label_model(votes: np.ndarray, steps: int = 50) -> np.ndarray:
+def label_model(votes: np.ndarray, toxic_share: float, steps: int = 50) -> np.ndarray:
     """Posterior probability of the toxic class for each row of 0/1 votes.
 
-    Expectation maximisation over two classes. After each step the votes'
-    correlations within the classes are measured, and each voter's evidence is
-    divided by the number of voters it amounts to.
+    Expectation maximisation over two classes. A voter that does not fire
+    abstains: most of a lexicon belongs to other languages than the text's.
+    One more voter speaks for the clean class, on texts where no other fires.
+    ``toxic_share`` is the known share of the toxic class.
+    After each step the votes' correlations within the classes are measured,
+    and each voter's evidence is divided by the number of voters it amounts to.
     """
     if not votes.size:
         return np.zeros(len(votes))
-    toxic = np.where(votes.any(1), 0.9, 0.02)
+    silent = ~votes.any(1, keepdims=True)
+    votes = np.hstack([votes, silent])
+    toxic = np.where(silent[:, 0], 0.02, 0.9)
+    prior = np.log(toxic_share / (1 - toxic_share))
     for _ in range(steps):
         before = toxic
-        prior = np.clip(toxic.mean(), 1e-3, 1 - 1e-3)
-        hit = (toxic @ votes + 0.1) / (toxic.sum() + 1)
-        false_alarm = ((1 - toxic) @ votes + 0.01) / ((1 - toxic).sum() + 1)
+        hit = (toxic @ votes + 0.5) / (toxic.sum() + 1)
+        false_alarm = ((1 - toxic) @ votes + 0.5) / ((1 - toxic).sum() + 1)
         rest = votes - np.outer(toxic, hit) - np.outer(1 - toxic, false_alarm)
         spread = np.sqrt((rest**2).sum(0)) + 1e-9
         correlated = np.clip(rest.T @ rest / np.outer(spread, spread), 0, 1) ** 2
         voice = 1 / np.maximum(correlated.sum(0), 1)
-        fired = np.log(hit / false_alarm) * voice
-        silent = np.log((1 - hit) / (1 - false_alarm)) * voice
-        odds = np.log(prior / (1 - prior)) + votes @ (fired - silent) + silent.sum()
+        odds = prior + votes @ (np.log(hit / false_alarm) * voice)
         toxic = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if np.abs(toxic - before).max() < 1e-4:
             break
@@ -116,10 +119,10 @@ def linear_classifier(votes: np.ndarray, target: np.ndarray, steps: int = 400, r
     return weights, constant
 
 
-def fit(labelled: DataFrame, most_documents: int = 5000) -> ToxicityModel:
+def fit(labelled: DataFrame, most_documents: int = 10_000) -> ToxicityModel:
     """Model from ``doc_id``, ``text`` and ``toxic`` (0/1), up to ``most_documents`` rows of each label.
 
-    Labels pick the lexicon; everything after that learns from the votes. Rows
+    Labels pick the lexicon and give the share of toxic texts; everything after that learns from the votes. Rows
     with a null id, text or label are left out. Without toxic rows the score
     is the same low value for every text.
     """
@@ -133,13 +136,14 @@ def fit(labelled: DataFrame, most_documents: int = 5000) -> ToxicityModel:
     def fired(texts: pd.Series) -> pd.Series:
         return pd.Series([signals(t, lexicon) for t in texts])
 
-    found = rows.select(fired("text").alias("fired")).toPandas()["fired"]
+    found = rows.select("toxic", fired("text").alias("fired")).toPandas()
     votes = np.zeros((len(found), voters))
-    for i, numbers in enumerate(found):
+    for i, numbers in enumerate(found["fired"]):
         votes[i, numbers] = 1
     if not lexicon:
         return ToxicityModel(lexicon, np.zeros(voters), -4.0)
-    return ToxicityModel(lexicon, *linear_classifier(votes, label_model(votes)))
+    share = float(found["toxic"].mean())
+    return ToxicityModel(lexicon, *linear_classifier(votes, label_model(votes, min(share, 0.5))))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
