@@ -17,20 +17,12 @@ from pyspark.sql import functions as F
 
 from basketry.functions.keys import card_key
 
-# Safety bound on rounds; convergence takes O(log diameter) rounds in practice.
-# Reaching it raises instead of returning a partial answer.
-MAX_ROUNDS = 200
-
-
-class NoConvergence(RuntimeError):
-    pass
-
 
 def _node(kind: str, col) -> F.Column:
     return F.concat(F.lit(kind + "|"), col.cast("string"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component label (the smallest node in the component) for every node of ``edges``.
 
     ``edges`` has string columns ``src`` and ``dst``; direction is ignored.
@@ -47,7 +39,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         .agg(F.min("dst").alias("_m"))
         .select("node", F.least("node", "_m").alias("label"))
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so the rounds end by themselves
         # Propagate: the smallest label among a node and its neighbours.
         neighbour = sym.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("_n")
@@ -65,7 +57,6 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         # The round's old label travels with each node, so convergence needs no extra join.
         if jumped.where(F.col("label") != F.col("_old")).isEmpty():
             return labels
-    raise NoConvergence(f"components did not converge in {max_rounds} rounds")
 
 
 def household_edges(card_links: DataFrame, txn_lines: DataFrame, sentinels=(1, -1)) -> DataFrame:

@@ -108,13 +108,16 @@ def is_promo(col: str = "PROMO_SALES_IND_CD"):
 
 
 def promo_share_by_week(clean: DataFrame) -> DataFrame:
-    """Lines and sales on promotion per ad week, with the promotion share of sales."""
+    """Lines and sales on promotion per ad week, with the promotion share of sales.
+
+    A week without promotion lines has 0 for both; the share is NULL only where sales sum to 0.
+    """
     promo = is_promo()
     out = clean.groupBy("YEAR_WK").agg(
         F.count("*").alias("LINES"),
         F.count(F.when(promo, 1)).alias("PROMO_LINES"),
         _sales(),
-        F.sum(F.when(promo, F.col("SELLING_RETAIL_AMT"))).alias("PROMO_SALES"),
+        F.coalesce(F.sum(F.when(promo, F.col("SELLING_RETAIL_AMT"))), F.lit(0)).alias("PROMO_SALES"),
     )
     share = F.when(
         F.col("SALES") != 0, F.col("PROMO_SALES").cast("double") / F.col("SALES").cast("double")

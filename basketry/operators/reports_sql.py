@@ -173,7 +173,7 @@ PROMO_SHARE_BY_WEEK_SQL = over_clean(
 FROM (SELECT YEAR_WK, count(*) AS LINES,
              count(*) FILTER (WHERE upper(trim(PROMO_SALES_IND_CD)) = 'Y') AS PROMO_LINES,
              sum(SELLING_RETAIL_AMT) AS SALES,
-             sum(SELLING_RETAIL_AMT) FILTER (WHERE upper(trim(PROMO_SALES_IND_CD)) = 'Y') AS PROMO_SALES
+             coalesce(sum(SELLING_RETAIL_AMT) FILTER (WHERE upper(trim(PROMO_SALES_IND_CD)) = 'Y'), 0) AS PROMO_SALES
       FROM clean_lines GROUP BY YEAR_WK)"""
 )
 

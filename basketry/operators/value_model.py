@@ -35,10 +35,16 @@ FEATURES = [
 HISTORY_WEEKS = 104
 
 
-def weekly_history(clean: DataFrame, cutoff) -> DataFrame:
-    """Spend and baskets per customer and week, weeks counted back from ``cutoff`` (0 = latest)."""
+def weekly_history(clean: DataFrame, cutoff, history_weeks: int = HISTORY_WEEKS) -> DataFrame:
+    """Spend and baskets per customer and week, weeks counted back from ``cutoff`` (0 = latest).
+
+    ``PURCHASES`` counts lines with a positive amount, ``SCOPE_PURCHASES`` those
+    on or after the day ``history_weeks`` weeks before ``cutoff``.
+    """
     cutoff = as_date(cutoff)
-    week_back = F.floor(F.datediff(F.lit(cutoff), F.col("CALENDAR_DT")) / 7).cast("int")
+    days_back = F.datediff(F.lit(cutoff), F.col("CALENDAR_DT"))
+    week_back = F.floor(days_back / 7).cast("int")
+    positive = F.col("SELLING_RETAIL_AMT") > 0
     return (
         clean.where(F.col("CALENDAR_DT") <= F.lit(cutoff))
         .withColumn("WEEK_BACK", week_back)
@@ -46,14 +52,19 @@ def weekly_history(clean: DataFrame, cutoff) -> DataFrame:
         .agg(
             F.sum("SELLING_RETAIL_AMT").cast("double").alias("SPEND"),
             F.count_distinct("TRANSACTION_RK").alias("BASKETS"),
+            F.count(F.when(positive, 1)).alias("PURCHASES"),
+            F.count(F.when(positive & (days_back <= 7 * history_weeks), 1)).alias("SCOPE_PURCHASES"),
         )
     )
 
 
 def customer_features(clean: DataFrame, cutoff, history_weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """Features per customer with a purchase in the ``history_weeks`` before ``cutoff``."""
-    weeks = weekly_history(clean, cutoff)
-    bought = F.col("SPEND") > 0
+    """Features per customer in scope at ``cutoff``: a positive line in the ``history_weeks`` up to it.
+
+    A purchase counts although a refund of the same week outweighs it.
+    """
+    weeks = weekly_history(clean, cutoff, history_weeks)
+    bought = F.col("PURCHASES") > 0
 
     def within(n):
         return F.col("WEEK_BACK") < n
@@ -66,10 +77,10 @@ def customer_features(clean: DataFrame, cutoff, history_weeks: int = HISTORY_WEE
         F.coalesce(F.sum(F.when(within(12), F.col("SPEND"))), F.lit(0.0)).alias("SPEND_12W"),
         F.coalesce(F.sum(F.when(within(52), F.col("SPEND"))), F.lit(0.0)).alias("SPEND_52W"),
         F.coalesce(F.sum(F.when(within(52), F.col("BASKETS"))), F.lit(0)).alias("BASKETS_52W"),
-        F.count(F.when(bought & within(history_weeks), 1)).alias("_in_scope_weeks"),
+        F.sum("SCOPE_PURCHASES").alias("_in_scope"),
     )
     return (
-        feats.where(F.col("_in_scope_weeks") > 0)
+        feats.where(F.col("_in_scope") > 0)
         .withColumn("AVG_WEEKLY_SPEND_52W", F.col("SPEND_52W") / F.greatest(F.col("ACTIVE_WEEKS_52"), F.lit(1)))
         .select("CUSTOMER_CARD_ID", *[F.col(c).cast("double").alias(c) for c in FEATURES])
     )

@@ -23,7 +23,7 @@ from basketry.operators.transactions import (
     txn_with_product,
 )
 from basketry.params import RunParams
-from basketry.plans.jobs import bounded_broadcast, window_costs
+from basketry.plans.jobs import window_costs
 from basketry.sources.tables import RetailTables
 
 
@@ -53,14 +53,14 @@ def tagged_chain(
     cal = _ranked(
         ad_calendar.select("CALENDAR_DT", *LINE_CALENDAR_COLUMNS), "CALENDAR_DT", LINE_CALENDAR_COLUMNS, "_cal_rank"
     )
-    out = out.join(bounded_broadcast(cal), "CALENDAR_DT", "left")
-    out = txn_with_product(out, bounded_broadcast(hierarchy), matched="_in_hierarchy")
+    out = out.join(cal, "CALENDAR_DT", "left")
+    out = txn_with_product(out, hierarchy, matched="_in_hierarchy")
     stores = _ranked(store_map(tables.outlets), "_outlet_key", ["STORE_PHYSICAL_LOCATION_NO"], "_store_rank")
     out = out.withColumn("_outlet_key", outlet_key_int("RETAIL_OUTLET_LOCATION_SK")).join(
-        bounded_broadcast(stores), "_outlet_key", "left"
+        stores, "_outlet_key", "left"
     )
     latest = store_latest(tables.outlets).where(F.col("STORE_PHYSICAL_LOCATION_NO").isNotNull())
-    out = out.join(bounded_broadcast(latest), "STORE_PHYSICAL_LOCATION_NO", "left")
+    out = out.join(latest, "STORE_PHYSICAL_LOCATION_NO", "left")
     return txn_with_margin(out, window_costs(tables.cost_weeks, ad_calendar, params), matched="_has_cost")
 
 

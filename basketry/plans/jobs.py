@@ -48,22 +48,6 @@ from basketry.sources.schemas import TXN_COLUMNS
 from basketry.sources.storage import read_back, replace_partitions, replace_table, snapshot, write_checked
 from basketry.sources.tables import RetailTables
 
-# Largest dimension (in rows) the jobs will broadcast; beyond it Spark's
-# planner picks a shuffled join instead.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows; otherwise leave the choice to Spark.
-
-    ``max_rows`` defaults to :data:`MAX_BROADCAST_ROWS`. Meant for
-    materialised dimensions, whose count is cheap to read.
-    """
-    limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 @dataclass(frozen=True)
 class OutputPaths:
     """Where one run's outputs go: ``<root>/<region>/<as_of>/<job>``."""
@@ -160,10 +144,10 @@ def clean_chain_steps(
     steps["window"] = out
     out = steps["known_customers"] = txn_known_customers(out, params.sentinels)
     out = steps["with_customer"] = txn_with_customer(out, card_map(tables.card_links))
-    out = steps["with_calendar"] = txn_with_calendar(out, bounded_broadcast(ad_calendar))
-    out = steps["with_product"] = txn_with_product(out, bounded_broadcast(hierarchy))
-    out = steps["with_store"] = txn_with_store(out, bounded_broadcast(store_map(tables.outlets)))
-    out = steps["with_banner"] = txn_with_banner(out, bounded_broadcast(store_latest(tables.outlets)))
+    out = steps["with_calendar"] = txn_with_calendar(out, ad_calendar)
+    out = steps["with_product"] = txn_with_product(out, hierarchy)
+    out = steps["with_store"] = txn_with_store(out, store_map(tables.outlets))
+    out = steps["with_banner"] = txn_with_banner(out, store_latest(tables.outlets))
     steps["with_margin"] = txn_with_margin(out, window_costs(tables.cost_weeks, ad_calendar, params)).select(
         *MARGIN_COLUMNS, *carry
     )
@@ -354,10 +338,10 @@ def regional_clean_lines(
     )
     out = txn_known_customers(out, params.sentinels)
     out = txn_with_customer(out, card_map(tables.card_links))
-    out = txn_with_calendar(out, bounded_broadcast(dims.ad_calendar), by=by)
-    out = txn_with_product(out, bounded_broadcast(dims.hierarchy), by=by)
-    out = txn_with_store(out, bounded_broadcast(store_map(tables.outlets)))
-    out = txn_with_banner(out, bounded_broadcast(store_latest(tables.outlets)))
+    out = txn_with_calendar(out, dims.ad_calendar, by=by)
+    out = txn_with_product(out, dims.hierarchy, by=by)
+    out = txn_with_store(out, store_map(tables.outlets))
+    out = txn_with_banner(out, store_latest(tables.outlets))
     out = txn_with_margin(out, window_costs(tables.cost_weeks, dims.ad_calendar, params))
     return out.select(*MARGIN_COLUMNS, "REGION_DESC")
 
@@ -425,7 +409,8 @@ def validate_transactions(lines: DataFrame, output_path: str) -> DataFrame:
 
     checked = with_reason(lines)
     tagged = checked.withColumn("QUARANTINED", F.col("REASON").isNotNull())
-    written = replace_table(tagged, output_path, partition_by=["QUARANTINED"], allow_empty=True)
+    # Two partitions only, so each task writes at most two files and nothing needs to be shuffled.
+    written = replace_table(tagged, output_path, partition_by=["QUARANTINED"], allow_empty=True, cluster=False)
     return written.select(*checked.columns)
 
 

@@ -81,8 +81,8 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _writer(df: DataFrame, partition_by, mode: str):
-    if partition_by:
+def _writer(df: DataFrame, partition_by, mode: str, cluster: bool = True):
+    if partition_by and cluster:
         # Cluster rows by partition value so each task writes few files, while
         # adaptive execution still splits an oversized day across tasks.
         df = df.hint("rebalance", *partition_by)
@@ -132,6 +132,7 @@ def replace_table(
     allow_empty: bool = True,
     staging: str | None = None,
     check=None,
+    cluster: bool = True,
 ) -> DataFrame:
     """Replace the table at ``path`` with ``df`` through a staging folder.
 
@@ -140,12 +141,14 @@ def replace_table(
     there), checked for emptiness and by ``check`` (a function of the
     staged table that raises to refuse it), then renamed into place.
     Readers see the previous complete table until the swap and never see
-    partial files. Returns the published table, re-read.
+    partial files. ``cluster`` gathers the rows of a partition before
+    writing; leave it out for a handful of partitions. Returns the published
+    table, re-read.
     """
     spark = df.sparkSession
     partition_by = list(partition_by)
     staging = staging or path.rstrip("/") + ".__staging"
-    _writer(df, partition_by, "overwrite").parquet(staging)
+    _writer(df, partition_by, "overwrite", cluster).parquet(staging)
     if not allow_empty or check is not None:
         staged = read_back(spark, staging, df.schema)
         try:

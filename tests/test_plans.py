@@ -57,12 +57,11 @@ def test_every_repaired_fiscal_year_has_whole_weeks(spark, data_dir):
         assert (region, fy) in short
 
 
-def test_same_results_when_nothing_is_broadcast(spark, data_dir, monkeypatch):
+def test_same_results_when_nothing_is_broadcast(spark, data_dir):
     from basketry.plans import jobs
 
     ctx = runs.RegionContext(spark, os.path.join(data_dir, "sf0.001"))
     expected = sorted(ctx.clean.collect())
-    monkeypatch.setattr(jobs, "MAX_BROADCAST_ROWS", -1)
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
