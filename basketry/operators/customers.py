@@ -34,35 +34,6 @@ def customers_in_scope(clean: DataFrame, as_of, weeks: int = IN_SCOPE_WEEKS) ->
     )
 
 
-def customers_new(in_scope: DataFrame, clean: DataFrame, as_of, weeks: int = NEW_WEEKS) -> DataFrame:
-    """Flag in-scope customers whose earliest clean line, whatever the amount, is recent.
-
-    History is only what the clean lines hold, so a customer returning after
-    a longer absence counts as new; an old refund makes a customer not new.
-    """
-    cutoff = weeks_before_date(as_date(as_of), weeks)
-    first = clean.groupBy("CUSTOMER_CARD_ID").agg(F.min("CALENDAR_DT").alias("_first"))
-    return in_scope.join(first, "CUSTOMER_CARD_ID", "left").select(
-        "CUSTOMER_CARD_ID",
-        "IN_SCOPE",
-        F.coalesce((F.col("_first") >= F.lit(cutoff)).cast("int"), F.lit(0)).alias("IS_NEW"),
-    )
-
-
-def customers_active(in_scope: DataFrame, clean: DataFrame, as_of, weeks: int = ACTIVE_WEEKS) -> DataFrame:
-    """Flag in-scope customers with a positive line in the last ``weeks`` weeks."""
-    as_of = as_date(as_of)
-    active = (
-        clean.where(_positive_between(weeks_before_date(as_of, weeks), as_of))
-        .select("CUSTOMER_CARD_ID")
-        .distinct()
-        .withColumn("_active", F.lit(1))
-    )
-    return in_scope.join(active, "CUSTOMER_CARD_ID", "left").select(
-        "CUSTOMER_CARD_ID", F.coalesce("_active", F.lit(0)).alias("IS_ACTIVE")
-    )
-
-
 def customer_status(
     clean: DataFrame,
     as_of,
@@ -73,9 +44,12 @@ def customer_status(
 ) -> DataFrame:
     """One row per in-scope customer with ``IN_SCOPE``, ``IS_NEW`` and ``IS_ACTIVE``.
 
-    Equivalent to the in-scope set, the new flag and the active flag
-    computed apart, but in a single aggregate over one scan. ``by`` adds
-    grouping keys (such as the region) kept in front of the customer.
+    A customer is new if their earliest clean line, whatever its amount, is
+    recent. History is only what the clean lines hold, so a customer who
+    returns after a longer absence counts as new, and an old refund makes a
+    customer not new. A positive line in the last ``active_weeks`` weeks makes
+    a customer active. All comes from a single aggregate over one scan. ``by``
+    adds grouping keys (such as the region) kept in front of the customer.
     """
     as_of = as_date(as_of)
     in_scope = _positive_between(weeks_before_date(as_of, in_scope_weeks), as_of)

@@ -138,14 +138,17 @@ def weekly_active_customers(clean: DataFrame, ad_calendar: DataFrame, weeks: int
     expansion and no range join.
     """
     span = 7 * weeks
-    present = clean.select("YEAR_WK").distinct()
+    bought = F.coalesce(F.col("SELLING_RETAIL_AMT") > 0, F.lit(False))
+    # Stored, so that the lines are read once for both the weeks and the purchase days.
+    visits = clean.groupBy("CUSTOMER_CARD_ID", "CALENDAR_DT", "YEAR_WK").agg(F.max(bought).alias("_bought")).checkpoint()
+    present = visits.select("YEAR_WK").distinct()
     week_end = (
         ad_calendar.groupBy("YEAR_WK")
         .agg(F.max("CALENDAR_DT").alias("WEEK_END_DT"))
         .join(present, "YEAR_WK", "inner")
     )
     days = (
-        clean.where((F.col("SELLING_RETAIL_AMT") > 0) & F.col("CUSTOMER_CARD_ID").isNotNull())
+        visits.where(F.col("_bought") & F.col("CUSTOMER_CARD_ID").isNotNull())
         .select("CUSTOMER_CARD_ID", "CALENDAR_DT")
         .distinct()
     )
@@ -210,29 +213,28 @@ def cost_coverage_by_week(clean: DataFrame) -> DataFrame:
 def banner_at_sale(clean: DataFrame, outlets: DataFrame) -> DataFrame:
     """Banner in effect at each line's sale date beside the latest banner the cleaning used.
 
-    An as-of lookup: the distinct (store, day) pairs of the lines (at most
-    stores x days) meet the store's versions in an equi-join on the store,
-    the latest version started before the end of the day wins (ties to the
-    smallest banner), and the answer is joined back on (store, day).
+    An as-of lookup in one join: each store has one row with its few versions,
+    latest first (ties: smallest banner first), and the line takes the first
+    that started before the end of its day.
     """
-    versions = outlets.where(
-        F.col("STORE_PHYSICAL_LOCATION_NO").isNotNull() & F.col("VALID_FROM_DTTM").isNotNull()
-    ).select("STORE_PHYSICAL_LOCATION_NO", "VALID_FROM_DTTM", "NATIONAL_BANNER_DESC")
-    store_days = clean.select("STORE_PHYSICAL_LOCATION_NO", "CALENDAR_DT").distinct()
-    order = F.struct(-F.unix_micros("VALID_FROM_DTTM"), F.col("NATIONAL_BANNER_DESC"))
-    at_sale = (
-        store_days.join(versions, "STORE_PHYSICAL_LOCATION_NO", "inner")
-        .where(F.col("VALID_FROM_DTTM") < utc_midnight("CALENDAR_DT", 1))
-        .groupBy("STORE_PHYSICAL_LOCATION_NO", "CALENDAR_DT")
-        .agg(F.min_by("NATIONAL_BANNER_DESC", order).alias("BANNER_AT_SALE"))
+    version = F.struct(
+        (-F.unix_micros("VALID_FROM_DTTM")).alias("order"),
+        F.col("NATIONAL_BANNER_DESC").alias("banner"),
+        F.col("VALID_FROM_DTTM").alias("start"),
     )
-    return clean.join(at_sale, ["STORE_PHYSICAL_LOCATION_NO", "CALENDAR_DT"], "left").select(
+    versions = (
+        outlets.where(F.col("STORE_PHYSICAL_LOCATION_NO").isNotNull() & F.col("VALID_FROM_DTTM").isNotNull())
+        .groupBy("STORE_PHYSICAL_LOCATION_NO")
+        .agg(F.sort_array(F.collect_set(version)).alias("_versions"))
+    )
+    started = F.filter("_versions", lambda v: v["start"] < utc_midnight("CALENDAR_DT", 1))
+    return clean.join(versions, "STORE_PHYSICAL_LOCATION_NO", "left").select(
         "TRANSACTION_RK",
         "ITEM_SK",
         "CALENDAR_DT",
         "STORE_PHYSICAL_LOCATION_NO",
         F.col("NATIONAL_BANNER_DESC").alias("BANNER_LATEST"),
-        "BANNER_AT_SALE",
+        F.get(started, F.lit(0))["banner"].alias("BANNER_AT_SALE"),
     )
 
 

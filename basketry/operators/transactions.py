@@ -120,24 +120,6 @@ def txn_with_product(
     return out.withColumn(matched, F.coalesce(matched, F.lit(False))) if matched else out
 
 
-def txn_clean(
-    lines: DataFrame,
-    cards: DataFrame,
-    ad_calendar: DataFrame,
-    hierarchy: DataFrame,
-    region: str | None = None,
-    start=None,
-    end=None,
-    sentinels=SENTINEL_CUSTOMERS,
-) -> DataFrame:
-    """Window, known customers, customer ID, calendar and product hierarchy in one step."""
-    out = txn_window(lines, region=region, start=start, end=end)
-    out = txn_known_customers(out, sentinels)
-    out = txn_with_customer(out, cards)
-    out = txn_with_calendar(out, ad_calendar)
-    return txn_with_product(out, hierarchy)
-
-
 def store_map(outlets: DataFrame) -> DataFrame:
     """Distinct (integer outlet key, physical store) pairs of the outlet table."""
     return (
@@ -233,23 +215,3 @@ def txn_with_margin(lines: DataFrame, costs: DataFrame, matched: str | None = No
     margin = (F.col("_unit_margin") * factor).cast("decimal(23,4)")
     flags = [F.coalesce(F.col(m), F.lit(False)).alias(m) for m in extra]
     return joined.select(*cols, "PRICE_UNITS", "NET_PRICE", margin.alias("E2E_MARGIN"), *flags)
-
-
-def clean_transactions(
-    lines: DataFrame,
-    cards: DataFrame,
-    ad_calendar: DataFrame,
-    hierarchy: DataFrame,
-    stores: DataFrame,
-    latest: DataFrame,
-    costs: DataFrame,
-    region: str | None,
-    start,
-    end,
-    sentinels=SENTINEL_CUSTOMERS,
-) -> DataFrame:
-    """The whole cleaning chain from raw lines to lines with store, banner and margin."""
-    out = txn_clean(lines, cards, ad_calendar, hierarchy, region, start, end, sentinels)
-    out = txn_with_store(out, stores)
-    out = txn_with_banner(out, latest)
-    return txn_with_margin(out, costs)

@@ -2,17 +2,16 @@
 
 Each job reads its inputs, builds one lazy plan, and writes its output
 through :mod:`basketry.sources.storage`. Fixed-size dimensions (calendar,
-hierarchy, store tables) are materialised first and broadcast only after
-their row count is checked; tables that grow with the data (card map,
-weekly costs) are left to Spark's planner, which shuffles them once they
-outgrow its broadcast threshold.
+hierarchy, store tables) are stored first, so that Spark's planner knows
+their size; it broadcasts them, like the tables that grow with the data
+(card map, weekly costs), only while they are under its threshold.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +44,13 @@ from basketry.operators.transactions import (
 )
 from basketry.params import REGIONS, RunParams
 from basketry.sources.schemas import TXN_COLUMNS
-from basketry.sources.storage import read_back, replace_partitions, replace_table, snapshot, write_checked
+from basketry.sources.storage import (
+    published_folders,
+    replace_partitions,
+    replace_table,
+    snapshot,
+    write_checked,
+)
 from basketry.sources.tables import RetailTables
 
 @dataclass(frozen=True)
@@ -101,9 +106,8 @@ def build_product_hierarchy(
     """Resolve one parent path per item of the region, check it, and write it.
 
     The items with family and basket counts are snapshotted, so the
-    resolution starts from stored rows; it is written once to a staging
-    folder, and the staged rows are checked (one row per kept item) before
-    they replace the output. A failed check or an empty result leaves the
+    resolution starts from stored rows; the written rows are checked (one
+    row per kept item) before they replace the output. A failed check or an empty result leaves the
     existing output untouched.
     """
     in_region, baskets = hierarchy_inputs(tables, params, counts)
@@ -113,7 +117,7 @@ def build_product_hierarchy(
         resolved,
         output_path,
         allow_empty=False,
-        check=lambda staged: assert_hierarchy(hierarchy_check(staged, in_region)),
+        check=lambda written: assert_hierarchy(hierarchy_check(written, in_region)),
     )
 
 
@@ -129,9 +133,7 @@ def clean_chain_steps(
     The last step is the clean lines; the earlier ones serve the drop
     funnel and the lookup reports. ``carry`` names raw columns (such as
     ``LOAD_TS``) to keep beside the clean columns. ``tables.txn_lines`` may
-    be a stream: every join is stream-static. Dimensions are broadcast only
-    after their size is checked; the card map and costs are left to the
-    planner.
+    be a stream: every join is stream-static.
     """
     steps: dict[str, DataFrame] = {}
     out = txn_window(
@@ -186,23 +188,19 @@ def process_transactions(
     """Clean one region's sales lines and replace the table at ``output_path``.
 
     The table is partitioned by sale day and replaced as a whole (every old
-    partition goes, an empty result still replaces it) through a staging
-    folder, so a stopped run leaves readers the previous table and a rerun
-    ends with exactly this run's rows. Returns the re-read table.
+    partition goes, an empty result still replaces it) all at once, so a
+    stopped run leaves readers the previous table and a rerun ends with
+    exactly this run's rows. Returns the re-read table.
     """
     clean = clean_lines(tables, params, ad_calendar, hierarchy)
     return replace_table(clean, output_path, partition_by=["CALENDAR_DT"], allow_empty=True)
 
 
-def build_customer_status(
-    spark: SparkSession, clean_path: str, params: RunParams, output_path: str, clean_schema=None
-) -> DataFrame:
-    """Classify the customers of a stored clean-lines table and write the status table.
+def build_customer_status(clean: DataFrame, params: RunParams, output_path: str) -> DataFrame:
+    """Classify the customers of stored clean lines and write the status table.
 
     An empty result is refused before the existing table is touched.
     """
-    reader = spark.read.schema(clean_schema) if clean_schema is not None else spark.read
-    clean = reader.parquet(clean_path)
     status = customer_status(
         clean,
         params.as_of,
@@ -215,7 +213,7 @@ def build_customer_status(
 
 @dataclass(frozen=True)
 class RegionRun:
-    """The four outputs of one region's run."""
+    """The four outputs of one region's run, and the folder that each job wrote."""
 
     ad_calendar: DataFrame
     hierarchy: DataFrame
@@ -245,10 +243,10 @@ def run_region(
     clean = process_transactions(tables, params, paths["process_transactions"], cal, hier)
     status = None
     if with_status:
-        status = build_customer_status(
-            spark, paths["process_transactions"], params, paths["build_customer_status"], clean.schema
-        )
-    return RegionRun(cal, hier, clean, status, paths)
+        status = build_customer_status(clean, params, paths["build_customer_status"])
+    # Each job wrote its table as one folder, which any Parquet reader can open.
+    written = {job: folder for job, path in paths.items() for folder in published_folders(spark, path)}
+    return RegionRun(cal, hier, clean, status, written)
 
 
 def daily_preprocessing_run(
@@ -356,9 +354,9 @@ def process_all_regions(
 ) -> DataFrame:
     """Clean lines of several regions in one table partitioned by region and sale day.
 
-    One plan and one write for all regions; afterwards only the written
-    regions' ``REGION_DESC=<region>`` folders are swapped in, so rewriting
-    one region leaves the others as they were. Returns the whole table
+    One plan and one write for all regions; only the written regions'
+    partitions are replaced, so rewriting one region leaves the others as
+    they were. Returns the whole table
     re-read, region as a column.
     """
     work_root = work_root or output_path.rstrip("/") + ".__work"
@@ -401,9 +399,9 @@ def validate_transactions(lines: DataFrame, output_path: str) -> DataFrame:
     """Check raw lines against the feed rules and split them into good and quarantined lines.
 
     One pass writes one table partitioned by ``QUARANTINED``: the good lines
-    are ``<output_path>/QUARANTINED=false``, the quarantined lines (with
-    their reason) ``<output_path>/QUARANTINED=true``; together they hold
-    every raw line once per occurrence. Returns every line with ``REASON``.
+    are its partition ``QUARANTINED=false``, the quarantined lines (with
+    their reason) ``QUARANTINED=true``; together they hold every raw line
+    once per occurrence. Returns every line with ``REASON``.
     """
     from basketry.operators.quality import validate_transactions as with_reason
 
@@ -426,31 +424,19 @@ def upsert_transactions_by_day(
     """Refresh only the sale days touched by lines that landed in ``(loaded_after, loaded_until]``.
 
     Each touched day inside the run's window is recomputed from all lines
-    landed by ``loaded_until`` and its partition replaced (dynamic partition
-    overwrite); other days are untouched. Running the same interval twice
-    changes nothing. Returns the table re-read.
+    landed by ``loaded_until``, and all these days change at once; one that
+    has no clean lines any more is empty afterwards. Other days are
+    untouched. Running the same interval twice changes nothing. Returns the
+    table re-read.
     """
-    lines = tables.txn_lines
-    region_lines = lines.where(F.col("REGION_DESC") == F.lit(params.region))
+    landed = tables.txn_lines.where(F.col("LOAD_TS") <= F.lit(loaded_until))
     touched = (
-        region_lines.where(
-            (F.col("LOAD_TS") > F.lit(loaded_after)) & (F.col("LOAD_TS") <= F.lit(loaded_until))
-        )
+        landed.where((F.col("REGION_DESC") == F.lit(params.region)) & (F.col("LOAD_TS") > F.lit(loaded_after)))
         .where(F.col("CALENDAR_DT").between(F.lit(params.history_start), F.lit(params.as_of)))
         .select("CALENDAR_DT")
         .distinct()
     )
-    # At most one row per day of the window, so the day list is broadcast.
-    landed = lines.where(F.col("LOAD_TS") <= F.lit(loaded_until)).join(
-        F.broadcast(touched), "CALENDAR_DT", "left_semi"
-    )
-    refreshed_tables = RetailTables(**{**tables.__dict__, "txn_lines": landed})
-    fresh = clean_lines(refreshed_tables, params, ad_calendar, hierarchy)
-    (
-        fresh.hint("rebalance", "CALENDAR_DT")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("CALENDAR_DT")
-        .parquet(table_path)
-    )
-    return read_back(lines.sparkSession, table_path, fresh.schema)
+    days = [row.CALENDAR_DT for row in touched.collect()]  # at most one for each day of the window
+    refreshed = replace(tables, txn_lines=landed.where(F.col("CALENDAR_DT").isin(days)))
+    fresh = clean_lines(refreshed, params, ad_calendar, hierarchy)
+    return replace_partitions(fresh, table_path, ["CALENDAR_DT"], [day.isoformat() for day in days])

@@ -36,8 +36,6 @@ class RegionContext:
     """Inputs, parameters and lazily built dimensions of one region's run."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, params: RunParams | None = None, root: str | None = None):
-        self.spark = spark
-        self.tables_dir = tables_dir
         self.tables = load_tables(spark, tables_dir)
         self.params = params or RunParams()
         self.outputs = jobs.OutputPaths(root or run_root(spark), self.params.region, self.params.as_of)
@@ -320,24 +318,19 @@ def customers_in_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customers_new(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ctx = RegionContext(spark, tables_dir)
-    p = ctx.params
-    scope = customers.customers_in_scope(ctx.clean, p.as_of, p.in_scope_weeks)
-    return customers.customers_new(scope, ctx.clean, p.as_of, p.new_weeks)
+    return RegionContext(spark, tables_dir).status.select("CUSTOMER_CARD_ID", "IN_SCOPE", "IS_NEW")
 
 
 def customers_active(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ctx = RegionContext(spark, tables_dir)
-    p = ctx.params
-    scope = customers.customers_in_scope(ctx.clean, p.as_of, p.in_scope_weeks)
-    return customers.customers_active(scope, ctx.clean, p.as_of, p.active_weeks)
+    return RegionContext(spark, tables_dir).status.select("CUSTOMER_CARD_ID", "IS_ACTIVE")
 
 
 def build_customer_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = RegionContext(spark, tables_dir)
-    clean_path = ctx.outputs.job("clean_lines")
-    clean = jobs.process_transactions(ctx.tables, ctx.params, clean_path, ctx.ad_calendar, ctx.hierarchy)
-    return jobs.build_customer_status(spark, clean_path, ctx.params, ctx.outputs.job("customer_status"), clean.schema)
+    clean = jobs.process_transactions(
+        ctx.tables, ctx.params, ctx.outputs.job("clean_lines"), ctx.ad_calendar, ctx.hierarchy
+    )
+    return jobs.build_customer_status(clean, ctx.params, ctx.outputs.job("customer_status"))
 
 
 def customer_status_all_regions(spark: SparkSession, tables_dir: str) -> DataFrame:

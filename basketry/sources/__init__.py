@@ -5,6 +5,7 @@ from basketry.sources.storage import (
     EmptyOutput,
     PathExists,
     read_back,
+    read_published,
     replace_table,
     snapshot,
     work_dir,
@@ -30,6 +31,7 @@ __all__ = [
     "TXN_COLUMNS",
     "load_tables",
     "read_back",
+    "read_published",
     "read_table",
     "read_txn_lines",
     "replace_table",

@@ -4,11 +4,12 @@ All writes are Parquet through Spark's ``DataFrameWriter``; every write is
 read back with the schema the writer knew, so partition columns keep their
 type and position and an empty partitioned table still has a schema.
 
-Replacing a table goes through a staging folder beside it: the new version
-is written completely (Spark's commit protocol keeps partial task output
-invisible), checked, and only then swapped in with two renames. A stopped
-attempt therefore never leaves partial files where readers look, and the
-next attempt's overwrite of the staging folder discards them.
+A table that jobs replace is a folder of versions. Each version is written
+once to its own folder, checked, and then published: a small file in
+``_published`` lists the folders that make up the table from now on. That
+file appears all at once, so readers always get one complete table, and no
+data is renamed or deleted. Earlier versions stay readable until the
+storage's own retention rule removes them. One job at a time may write a table.
 """
 
 from __future__ import annotations
@@ -62,14 +63,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, jsrc = _fs(spark, src)
-    _, jdst = _fs(spark, dst)
-    fs.mkdirs(jdst.getParent())
-    if not fs.rename(jsrc, jdst):
-        raise OSError(f"could not rename {src} to {dst}")
-
-
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created in the current call."""
     fs, jpath = _fs(spark, path)
@@ -86,7 +79,7 @@ def _writer(df: DataFrame, partition_by, mode: str, cluster: bool = True):
         # Cluster rows by partition value so each task writes few files, while
         # adaptive execution still splits an oversized day across tasks.
         df = df.hint("rebalance", *partition_by)
-    w = df.write.mode(mode).option("partitionOverwriteMode", "static")
+    w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     return w
@@ -114,15 +107,52 @@ def snapshot(
     return out
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by=("CALENDAR_DT",)) -> DataFrame:
-    """Overwrite the table at ``path`` partitioned by ``partition_by`` and read it back.
+def _published_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files that list the table's folders, oldest first."""
+    fs, folder = _fs(spark, f"{path}/_published")
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(n for n in names if n[0].isdigit())
+
+
+def published_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold the table at ``path`` now; none if it was never published."""
+    names = _published_files(spark, path)
+    if not names:
+        return []
+    fs, latest = _fs(spark, f"{path}/_published/{names[-1]}")
+    stream = fs.open(latest)
+    try:
+        return [f"{path}/{folder}" for folder in bytes(stream.readAllBytes()).decode().splitlines()]
+    finally:
+        stream.close()
 
-    Every partition of an earlier write to ``path`` is replaced, whether or
-    not this input has rows for it (static overwrite).
+
+def publish(spark: SparkSession, path: str, folders: list[str]) -> None:
+    """Make ``folders``, all of them inside ``path``, the table at ``path``.
+
+    Publishing folders of an earlier version restores it.
     """
-    partition_by = list(partition_by)
-    _writer(df, partition_by, "overwrite").parquet(path)
-    return read_back(df.sparkSession, path, df.schema)
+    names = _published_files(spark, path)
+    number = int(names[-1].split("-")[0]) + 1 if names else 1
+    name = f"{number:012d}-{unique_suffix()}"
+    fs, written = _fs(spark, f"{path}/_published/_{name}")
+    stream = fs.create(written)
+    stream.write(bytearray("\n".join(f[len(path) + 1 :] for f in folders).encode()))
+    stream.close()
+    if not fs.rename(written, _fs(spark, f"{path}/_published/{name}")[1]):
+        raise OSError(f"could not publish {path}")
+
+
+def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path`` as it is now; later versions do not change what this frame reads."""
+    versions: dict[str, list[str]] = {}
+    for folder in published_folders(spark, path):
+        versions.setdefault("/".join(folder.split("/")[: path.count("/") + 2]), []).append(folder)
+    out = None
+    for version, folders in versions.items():
+        part = spark.read.schema(schema).option("basePath", version).parquet(*folders).select(*schema.fieldNames())
+        out = part if out is None else out.unionByName(part)
+    return spark.createDataFrame([], schema) if out is None else out
 
 
 def replace_table(
@@ -130,77 +160,83 @@ def replace_table(
     path: str,
     partition_by: list[str] | tuple = (),
     allow_empty: bool = True,
-    staging: str | None = None,
     check=None,
     cluster: bool = True,
 ) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` through a staging folder.
-
-    The new version is written in full to ``staging`` (default
-    ``<path>.__staging``, overwriting what a stopped earlier attempt left
-    there), checked for emptiness and by ``check`` (a function of the
-    staged table that raises to refuse it), then renamed into place.
-    Readers see the previous complete table until the swap and never see
-    partial files. ``cluster`` gathers the rows of a partition before
-    writing; leave it out for a handful of partitions. Returns the published
-    table, re-read.
+    """Replace the table at ``path`` with ``df`` and return it, re-read.
+
+    The new version is written in full, checked for emptiness and by
+    ``check`` (a function of the written rows that raises to refuse them),
+    then published. A version that fails is removed again, and the table
+    stays as it was. ``cluster`` gathers the rows of a partition before
+    writing; leave it out for a handful of partitions.
     """
-    spark = df.sparkSession
-    partition_by = list(partition_by)
-    staging = staging or path.rstrip("/") + ".__staging"
-    _writer(df, partition_by, "overwrite", cluster).parquet(staging)
-    if not allow_empty or check is not None:
-        staged = read_back(spark, staging, df.schema)
-        try:
-            if not allow_empty and staged.isEmpty():
-                raise EmptyOutput(f"refusing to replace {path} with an empty table")
-            if check is not None:
-                check(staged)
-        except Exception:
-            _delete_own(spark, staging)
-            raise
-    if path_exists(spark, path):
-        # Park the old version beside the staging folder, outside the table.
-        retired = f"{staging.rstrip('/')}.__retired-{unique_suffix()}"
-        _rename(spark, path, retired)
-        _rename(spark, staging, path)
-        _delete_own(spark, retired)
-    else:
-        _rename(spark, staging, path)
-    return read_back(spark, path, df.schema)
+    path = path.rstrip("/")
 
+    def whole(version: str) -> list[str]:
+        written = read_back(df.sparkSession, version, df.schema)
+        if not allow_empty and written.isEmpty():
+            raise EmptyOutput(f"refusing to replace {path} with an empty table")
+        if check is not None:
+            check(written)
+        return [version]
 
-def replace_partitions(
-    df: DataFrame,
-    path: str,
-    partition_by: list[str],
-    values: list[str],
-    staging: str | None = None,
-) -> DataFrame:
+    return _publish_version(df, path, list(partition_by), cluster, whole)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], values: list[str]) -> DataFrame:
     """Replace only the top-level partitions ``<first column>=<value>`` of the table at ``path``.
 
-    ``df`` is written once, partitioned by ``partition_by``, to a staging
-    folder beside the table; then each listed value's folder is swapped in
-    (a value without rows now leaves no folder). Other top-level partitions
-    are untouched. Returns the whole table re-read.
+    All listed values change at once; a value without rows in ``df`` is empty
+    afterwards. Other partitions keep their files. Returns the whole table, re-read.
     """
+    path, spark, column = path.rstrip("/"), df.sparkSession, partition_by[0]
+    replaced = {f"{column}={value}" for value in values}
+
+    def mixed(version: str) -> list[str]:
+        old = _partition_folders(spark, published_folders(spark, path), column)
+        new = _partition_folders(spark, [version], column)
+        return [f for f in old if os.path.basename(f) not in replaced] + [
+            f for f in new if os.path.basename(f) in replaced
+        ]
+
+    return _publish_version(df, path, list(partition_by), True, mixed)
+
+
+def _partition_folders(spark: SparkSession, folders: list[str], column: str) -> list[str]:
+    """``folders`` with whole versions replaced by their partitions of ``column``."""
+    found = []
+    for folder in folders:
+        if os.path.basename(folder).startswith(f"{column}="):
+            found.append(folder)
+        else:
+            fs, jpath = _fs(spark, folder)
+            names = [f.getPath().getName() for f in fs.listStatus(jpath)]
+            found += [f"{folder}/{n}" for n in sorted(names) if n.startswith(f"{column}=")]
+    return found
+
+
+def _publish_version(df: DataFrame, path: str, partition_by: list[str], cluster: bool, contents) -> DataFrame:
+    """Write ``df`` as a new version and publish the folders that ``contents`` names for it."""
     spark = df.sparkSession
-    col = partition_by[0]
-    staging = staging or path.rstrip("/") + ".__staging"
-    _writer(df, list(partition_by), "overwrite").parquet(staging)
-    for value in values:
-        src = os.path.join(staging, f"{col}={value}")
-        dst = os.path.join(path, f"{col}={value}")
-        retired = None
-        if path_exists(spark, dst):
-            retired = f"{staging.rstrip('/')}.__retired-{unique_suffix()}"
-            _rename(spark, dst, retired)
-        if path_exists(spark, src):
-            _rename(spark, src, dst)
-        if retired:
-            _delete_own(spark, retired)
-    _delete_own(spark, staging)
-    return read_back(spark, path, df.schema)
+    version = f"{path}/version-{unique_suffix()}"
+    try:
+        _writer(df, partition_by, "errorifexists", cluster).parquet(version)
+        publish(spark, path, contents(version))
+    except BaseException:
+        if version not in {f[: len(version)] for f in published_folders(spark, path)}:
+            _delete_own(spark, version)
+        raise
+    return read_published(spark, path, df.schema)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by=("CALENDAR_DT",)) -> DataFrame:
+    """Replace the table at ``path``, partitioned by ``partition_by``, and read it back.
+
+    Every partition of an earlier write to ``path`` is gone from the table,
+    whether or not this input has rows for it.
+    """
+    return replace_table(df, path, partition_by=partition_by)
 
 
 def write_checked(
@@ -214,6 +250,6 @@ def write_checked(
 
     With ``allow_empty`` False an empty input raises :class:`EmptyOutput`
     and any table already at ``path`` stays readable and unchanged; so does
-    a ``check`` that raises on the staged rows.
+    a ``check`` that raises on the written rows.
     """
     return replace_table(df, path, partition_by=partition_by, allow_empty=allow_empty, check=check)

@@ -142,15 +142,18 @@ def test_customer_windows(spark):
     assert status[7][1] == 1 and status[8][1] == 0
 
 
-def test_single_aggregate_equals_separate_flags(spark):
+def test_status_equals_flags_worked_out_one_by_one(spark):
     as_of = D(2021, 7, 29)
     rows = [(i % 7, D(2019, 1, 1) + dt.timedelta(days=37 * i), Decimal(i % 5 - 1)) for i in range(30)]
-    clean = _clean(spark, rows)
-    scope = customers.customers_in_scope(clean, as_of)
-    new = {r.CUSTOMER_CARD_ID: r.IS_NEW for r in customers.customers_new(scope, clean, as_of).collect()}
-    active = {r.CUSTOMER_CARD_ID: r.IS_ACTIVE for r in customers.customers_active(scope, clean, as_of).collect()}
-    one = {r.CUSTOMER_CARD_ID: (r.IS_NEW, r.IS_ACTIVE) for r in customers.customer_status(clean, as_of).collect()}
-    assert one == {k: (new[k], active[k]) for k in new}
+    expected = {}
+    for customer in range(7):
+        bought = [day for c, day, amount in rows if c == customer and amount > 0 and day <= as_of]
+        if any(day >= as_of - dt.timedelta(weeks=104) for day in bought):
+            first = min(day for c, day, _ in rows if c == customer)
+            active = any(day >= as_of - dt.timedelta(weeks=12) for day in bought)
+            expected[customer] = (int(first >= as_of - dt.timedelta(weeks=8)), int(active))
+    status = customers.customer_status(_clean(spark, rows), as_of).collect()
+    assert {r.CUSTOMER_CARD_ID: (r.IS_NEW, r.IS_ACTIVE) for r in status} == expected
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import customers
@@ -19,12 +20,14 @@ def test_clean_lines_plan_stays_in_the_jvm_and_pushes_filters(spark, data_dir):
     assert "PushedFilters: [IsNotNull(REGION_DESC), IsNotNull(CALENDAR_DT), EqualTo(REGION_DESC,atlantic)" in text
 
 
-def test_status_scans_the_clean_lines_once(spark, data_dir):
-    ctx = runs.RegionContext(spark, os.path.join(data_dir, "sf0.001"))
-    clean = ctx.clean
-    status = customers.customer_status(clean, ctx.params.as_of)
-    fact_scans = [line for line in plan_text(status).splitlines() if "FileScan" in line and "txn_lines" in line]
-    assert len(fact_scans) == 1
+@pytest.mark.parametrize("name", ["customers_new", "customers_active", "txn_with_banner_as_of"])
+def test_sales_lines_are_scanned_once(spark, data_dir, name):
+    text = plan_text(getattr(runs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert len([line for line in text.splitlines() if "FileScan" in line and "txn_lines" in line]) == 1
+
+
+def test_weekly_active_customers_reads_only_stored_visits(spark, data_dir):
+    assert "txn_lines" not in plan_text(runs.weekly_active_customers(spark, os.path.join(data_dir, "sf0.001")))
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_dir):

@@ -26,3 +26,11 @@ def test_all_regions_equal_each_region_and_rewrite_keeps_others(spark, data_dir,
     after = normalize_rows(spark_rows(rewritten.where(F.col("REGION_DESC") != "west"), table.columns))
     assert before == after
     assert rewritten.where(F.col("REGION_DESC") == "west").count() == west_before
+
+def test_status_of_all_regions_equals_each_region(spark, data_dir, scratch):
+    path = os.path.join(data_dir, "sf0.001")
+    table = jobs.customer_status_all_regions(load_tables(spark, path), RunParams().as_of, os.path.join(scratch, "status"))
+    for region in REGIONS:
+        single = runs.RegionContext(spark, path, RunParams(region=region)).status
+        mine = table.where(F.col("REGION") == region)
+        assert normalize_rows(spark_rows(mine, single.columns)) == normalize_rows(spark_rows(single, single.columns))

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.sources import storage, tables
 
@@ -34,9 +35,9 @@ def test_write_checked_refuses_empty_and_keeps_existing(spark, scratch):
     storage.write_checked(first, path)
     with pytest.raises(storage.EmptyOutput):
         storage.write_checked(first.limit(0), path)
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, 1)]
+    assert [tuple(r) for r in storage.read_published(spark, path, first.schema).collect()] == [(1, 1)]
     storage.write_checked(first.limit(0), path, allow_empty=True)
-    assert spark.read.parquet(path).count() == 0
+    assert storage.read_published(spark, path, first.schema).count() == 0
 
 
 def test_partitioned_overwrite_removes_old_days(spark, scratch):
@@ -49,18 +50,51 @@ def test_partitioned_overwrite_removes_old_days(spark, scratch):
     assert out.schema == b.schema
 
 
-def test_replace_table_after_stopped_attempt(spark, scratch):
+@pytest.mark.parametrize("moment", ["while writing", "before publishing", "while publishing"])
+def test_stopped_replacement_leaves_the_old_table(spark, scratch, monkeypatch, moment):
     path = os.path.join(scratch, "clean")
     a = spark.createDataFrame([(1, dt.date(2020, 1, 1))], "k long, CALENDAR_DT date")
-    storage.replace_table(a, path, partition_by=["CALENDAR_DT"])
-    # A stopped attempt left partial files in the staging folder; made up for the test.
-    os.makedirs(path + ".__staging/CALENDAR_DT=2019-01-01", exist_ok=True)
-    with open(path + ".__staging/CALENDAR_DT=2019-01-01/part-partial.parquet", "wb") as f:
-        f.write(b"not parquet")
     b = spark.createDataFrame([(2, dt.date(2020, 1, 2))], "k long, CALENDAR_DT date")
-    out = storage.replace_table(b, path, partition_by=["CALENDAR_DT"])
-    assert [tuple(r) for r in out.collect()] == [(2, dt.date(2020, 1, 2))]
-    assert not os.path.exists(path + ".__staging")
+    old = storage.replace_table(a, path, partition_by=["CALENDAR_DT"])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        if moment == "while publishing":
+            patch.setattr(storage, "publish", stop)
+        broken = b.withColumn("k", F.raise_error(F.lit("stopped")).cast("long")) if moment == "while writing" else b
+        with pytest.raises(Exception, match="stopped"):
+            check = stop if moment == "before publishing" else None
+            storage.replace_table(broken, path, partition_by=["CALENDAR_DT"], check=check)
+    assert storage.read_published(spark, path, a.schema).collect() == a.collect()
+    new = storage.replace_table(b, path, partition_by=["CALENDAR_DT"])
+    assert new.collect() == b.collect()
+    assert old.collect() == a.collect()  # a reader that began earlier keeps its version
+    assert len([n for n in os.listdir(path) if n.startswith("version-")]) == 2
+
+
+def test_earlier_version_can_be_restored(spark, scratch):
+    path = os.path.join(scratch, "table")
+    a, b = spark.range(3), spark.range(5)
+    storage.replace_table(a, path)
+    first = storage.published_folders(spark, path)
+    storage.replace_table(b, path)
+    storage.publish(spark, path, first)
+    assert storage.read_published(spark, path, a.schema).count() == 3
+
+
+def test_replaced_partitions_change_together_and_can_become_empty(spark, scratch):
+    path = os.path.join(scratch, "days")
+    days = [dt.date(2020, 1, d) for d in (1, 2, 3)]
+    table = spark.createDataFrame([(i, day) for i, day in enumerate(days)], "k long, CALENDAR_DT date")
+    storage.replace_table(table, path, partition_by=["CALENDAR_DT"])
+    fresh = spark.createDataFrame([(7, days[0])], table.schema)
+    for _ in range(2):
+        out = storage.replace_partitions(fresh, path, ["CALENDAR_DT"], ["2020-01-01", "2020-01-02"])
+        assert sorted(tuple(r) for r in out.collect()) == [(2, days[2]), (7, days[0])]
+    emptied = storage.replace_partitions(fresh.limit(0), path, ["CALENDAR_DT"], [d.isoformat() for d in days])
+    assert emptied.collect() == [] and emptied.schema == table.schema
 
 
 def test_table_readable(spark, scratch, data_dir):
