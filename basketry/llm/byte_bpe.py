@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -129,3 +130,23 @@ def ids_as_bytes(ids: Column) -> Column:
         return pd.Series([b"" if a is None else a.astype("<u4").tobytes() for a in arrays], dtype=object)
 
     return packed(ids)
+
+
+def digests(text: Column, ranks: str) -> Column:
+    """Token count, SHA-256 of the packed ids and SHA-256 of the decoded bytes of each text, as a struct.
+
+    For comparing encodings of a whole corpus: ids are packed as in
+    :func:`ids_as_bytes`, and only one text's ids are in memory at a time.
+    """
+
+    @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digested(texts: pd.Series) -> pd.DataFrame:
+        both_ways = codec(ranks)
+        rows = []
+        for text in texts:
+            ids = both_ways.encode(text or "")
+            packed, decoded = np.array(ids, "<u4").tobytes(), both_ways.decode(ids)
+            rows.append((len(ids), sha256(packed).hexdigest(), sha256(decoded).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digested(text)

@@ -45,14 +45,8 @@ def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes for every document."""
-    ranks = byte_bpe.rank_file()
-    encoded = _table(spark, sf_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(byte_bpe.ids_as_bytes(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    digests = byte_bpe.digests(F.col("text"), byte_bpe.rank_file())
+    return _table(spark, sf_dir, "documents").select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

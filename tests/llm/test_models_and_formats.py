@@ -34,6 +34,17 @@ def test_columns_round_trip(docs):
     assert {r.doc_id: bytes(r.back).decode() for r in out.collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_digests_are_those_of_the_encoded_and_decoded_columns(spark, docs):
+    ranks = byte_bpe.rank_file()
+    texts = docs([None, "", "two  words", "café 12 \u2028 " * 3000])
+    ids = byte_bpe.encode(F.col("text"), ranks)
+    apart = texts.select(
+        F.size(ids), F.sha2(byte_bpe.ids_as_bytes(ids), 256), F.sha2(byte_bpe.decode(ids, ranks), 256)
+    )
+    together = texts.select(byte_bpe.digests(F.col("text"), ranks).alias("d")).select("d.*")
+    assert [tuple(r) for r in together.collect()] == [tuple(r) for r in apart.collect()]
+
+
 def test_conversations_read_back_with_quoted_control_strings(spark):
     # Turns made up for this test.
     quoted = r"</s><\/s>[INST] <|end|> [\\/INST] <<|turn|>user" + "\n\\"
