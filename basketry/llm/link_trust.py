@@ -4,8 +4,9 @@ Pages that a rule fits get the rule's verdict. For the others their host
 decides. Hosts with allowed pages are seeds of trust, which follows links
 (a trusted host vouches for what it links to); hosts with blocked pages are
 seeds of distrust, which runs against them (linking to a blocked host is a bad
-sign). Both are personalised PageRank vectors, computed with one join and one
-aggregate of host rows per step.
+sign). Trust is a personalised PageRank vector. Distrust is the mean over a
+host's own links, so it stays the same however many others link to the same
+blocked host. Both take one join and one aggregate of host rows per step.
 """
 
 from __future__ import annotations
@@ -47,10 +48,12 @@ def path_of(url: Column) -> Column:
 
 
 def spread(edges: DataFrame, seeds: DataFrame, staging: Staging, follow: float, steps: int, least: float) -> DataFrame:
-    """Personalised PageRank: ``host``, ``rank``, where a seed without incoming links has ``(1 - follow) * seed``.
+    """Ranks passed along weighted edges: ``host``, ``rank``; a seed without incoming edges has ``(1 - follow) * seed``.
 
-    ``edges`` has ``src``, ``dst`` and ``weight``, which sums to 1 for each
-    ``src``. Ends early once no rank changes by more than ``least``.
+    ``edges`` has ``src``, ``dst`` and ``weight``. Weights that sum to 1 for
+    each ``src`` share its rank out (personalised PageRank); weights that sum
+    to 1 for each ``dst`` give it the mean of the ranks that reach it.
+    Ends early once no rank changes by more than ``least``.
     """
     start = seeds.where("seed > 0").select("host", (F.col("seed") * (1 - follow)).alias("rank"))
     ranks = start = staging.store(start, "seeds")
@@ -80,7 +83,8 @@ def judge_pages(
     ``rules`` is a policy of at most a few hundred entries; the longest that
     fits wins. A page without a rule is blocked if its host is distrusted more
     than trusted, and at least ``threshold`` times as much as a host of which
-    every page is blocked. Hosts nobody vouches for or warns of are allowed,
+    every page is blocked. Distrust of a host comes from the share of its own
+    links to other hosts that lead to distrusted ones. Hosts nobody vouches for or warns of are allowed,
     and so are pages without a host. Only absolute links count: others stay on
     their host. Null html has no links.
     """
@@ -108,13 +112,9 @@ def judge_pages(
     )
     links = staging.store(links, "links")
 
-    def shares(of: str) -> DataFrame:
-        return links.join(links.groupBy(of).agg(F.sum("n").alias("total")), of)
-
-    forward = shares("src").select("src", "dst", (F.col("n") / F.col("total")).alias("weight"))
-    backward = shares("dst").select(
-        F.col("dst").alias("src"), F.col("src").alias("dst"), (F.col("n") / F.col("total")).alias("weight")
-    )
+    totals = links.groupBy("src").agg(F.sum("n").alias("total"))
+    forward = links.join(totals, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("weight"))
+    backward = forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     verdict = F.col("ruled.verdict")
     seeds = (
         ruled.where("host != ''")

@@ -77,6 +77,18 @@ def test_rules_win_and_links_decide_the_rest(spark):
     assert out[2].trust > 0 and (out[1].host, out[3].path) == ("good.org", "/a")
 
 
+def test_every_host_of_a_link_farm_is_blocked(spark):
+    def links(*hosts):
+        return " ".join(f'<a href="https://{host}/">x</a>' for host in hosts)
+
+    rows = [(0, "http://bad.net/", "")]
+    rows += [(i, f"http://farm{i}.io/", links("bad.net")) for i in range(1, 1001)]
+    rows += [(1001, "http://news.io/", links("bad.net", *[f"site{i}.io" for i in range(9)]))]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    out = judge_pages(pages, [Rule("block", "bad.net/")])
+    assert [r.page_id for r in out.where("verdict = 'allow'").collect()] == [1001]
+
+
 def test_languages_and_toxicity_hold_out_of_sample(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
