@@ -21,10 +21,11 @@ import numpy as np
 import pandas as pd
 import regex
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.staging import Staging
+from basketry.llm.words import once
 
 # Written-out units; a number with one of them attached is a number and a unit.
 UNITS = frozenset(
@@ -161,6 +162,23 @@ def _bit_table(windows: DataFrame):
     return windows.sparkSession.sparkContext.broadcast(table.tobytes())
 
 
+def _usual_values(values: Column, all_values: Column) -> Column:
+    """Of different ``values`` for one asked value the one that is most often among ``all_values``."""
+
+    def counted(v: Column) -> Column:
+        return F.struct(F.size(F.filter(all_values, lambda other: other == v)).alias("n"), v.alias("value"))
+
+    def is_usual(v: Column, every: Column) -> Column:
+        rivals = F.filter(every, lambda other: other["value"]["asked"] == v["value"]["asked"])
+        return F.array_max(rivals) == v
+
+    def usual(every: Column) -> Column:
+        return F.transform(F.filter(every, lambda v: is_usual(v, every)), lambda v: v["value"])
+
+    consistent = F.size(values) == F.size(F.array_distinct(values["asked"]))
+    return F.when(consistent, values).otherwise(once(F.transform(values, counted), usual))
+
+
 def leaked_items(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -171,8 +189,10 @@ def leaked_items(
     """Which documents hold which benchmark items: ``doc_id``, ``item_id``, ``share``, ``exchanged``.
 
     ``share`` is the share of the item's template windows found in the
-    document with consistent values, at least ``min_share``; ``exchanged``
-    tells whether some value differs from the item's. Items with fewer than
+    document with consistent values, at least ``min_share``. A window is
+    consistent if each of its values stands for the item's value as in most
+    windows of the copy; ``exchanged`` tells whether some value in the
+    consistent windows differs from the item's. Items with fewer than
     ``width`` words have no window and are never found, nor are null texts
     and rows without an id. Repeated rows count once.
     """
@@ -188,11 +208,14 @@ def leaked_items(
         "window",
     )
     # Windows of one copy of an item lie at one distance from their places in the item.
-    exchanged = F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))
     copies = (
         matches.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("item_at").alias("found"), F.array_distinct(exchanged).alias("values"))
-        .where(F.size("values") == F.size(F.array_distinct("values.asked")))
+        .agg(F.collect_set(F.struct("item_at", F.arrays_zip("asked", "slots").alias("values"))).alias("windows"))
+        .withColumn("all_values", F.flatten("windows.values"))
+        .withColumn("values", F.array_distinct("all_values"))
+        .withColumn("values", _usual_values(F.col("values"), F.col("all_values")))
+        .withColumn("windows", F.filter("windows", lambda w: F.size(F.array_except(w["values"], "values")) == 0))
+        .select("doc_id", "item_id", F.col("windows.item_at").alias("found"), F.flatten("windows.values").alias("values"))
     )
     return (
         copies.groupBy("doc_id", "item_id")
