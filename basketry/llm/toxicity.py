@@ -44,30 +44,42 @@ def signals(text: str | None, lexicon: dict[str, int]) -> list[int]:
     return sorted(fired)
 
 
-def find_lexicon(labelled: DataFrame, size: int = 300, min_documents: int = 5, min_precision: float = 0.97) -> list[str]:
-    """Words and beginnings (``abcd*``) that occur in toxic texts and hardly elsewhere, most frequent first."""
+def find_lexicon(
+    labelled: DataFrame,
+    size: int = 300,
+    min_documents: int = 5,
+    min_precision: float = 0.97,
+    clean_weight: float = 1.0,
+) -> list[str]:
+    """Words and beginnings (``abcd*``) that occur in toxic texts and hardly elsewhere, most frequent first.
+
+    Where ``labelled`` is a sample, a clean row stands for ``clean_weight``
+    times as many documents as a toxic one.
+    """
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))))
     words = labelled.select("doc_id", "toxic", word.alias("word"))
     stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS]
     entries = words.select("doc_id", "toxic", F.explode(F.array("word", *stems)).alias("entry")).where("entry is not null")
+    weighted = F.col("toxic") + (F.col("n") - F.col("toxic")) * clean_weight
     found = (
         entries.distinct()
         .groupBy("entry")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-        .where((F.col("toxic") >= min_documents) & (F.col("toxic") >= F.col("n") * min_precision))
+        .where((F.col("toxic") >= min_documents) & (F.col("toxic") >= weighted * min_precision))
         .orderBy(F.desc("toxic"), "entry")
         .limit(size)
     )
     return [row["entry"] for row in found.collect()]
 
 
-def label_model(votes: np.ndarray, toxic_share: float, steps: int = 50) -> np.ndarray:
+def label_model(votes: np.ndarray, toxic_share: float, row_weight: np.ndarray, steps: int = 50) -> np.ndarray:
     """Posterior probability of the toxic class for each row of 0/1 votes.
 
     Expectation maximisation over two classes. A voter that does not fire
     abstains: most of a lexicon belongs to other languages than the text's.
     One more voter speaks for the clean class, on texts where no other fires.
-    ``toxic_share`` is the known share of the toxic class.
+    ``toxic_share`` is the known share of the toxic class, and ``row_weight``
+    how many documents each row stands for, with a mean of 1.
     After each step the votes' correlations within the classes are measured,
     and each voter's evidence is divided by the number of voters it amounts to.
     """
@@ -79,9 +91,11 @@ def label_model(votes: np.ndarray, toxic_share: float, steps: int = 50) -> np.nd
     prior = np.log(toxic_share / (1 - toxic_share))
     for _ in range(steps):
         before = toxic
-        hit = (toxic @ votes + 0.5) / (toxic.sum() + 1)
-        false_alarm = ((1 - toxic) @ votes + 0.5) / ((1 - toxic).sum() + 1)
+        guilty, innocent = row_weight * toxic, row_weight * (1 - toxic)
+        hit = (guilty @ votes + 0.5) / (guilty.sum() + 1)
+        false_alarm = (innocent @ votes + 0.5) / (innocent.sum() + 1)
         rest = votes - np.outer(toxic, hit) - np.outer(1 - toxic, false_alarm)
+        rest *= np.sqrt(row_weight)[:, None]
         spread = np.sqrt((rest**2).sum(0)) + 1e-9
         correlated = np.clip(rest.T @ rest / np.outer(spread, spread), 0, 1) ** 2
         voice = 1 / np.maximum(correlated.sum(0), 1)
@@ -122,14 +136,19 @@ def linear_classifier(votes: np.ndarray, target: np.ndarray, steps: int = 400, r
 def fit(labelled: DataFrame, most_documents: int = 10_000) -> ToxicityModel:
     """Model from ``doc_id``, ``text`` and ``toxic`` (0/1), up to ``most_documents`` rows of each label.
 
-    Labels pick the lexicon and give the share of toxic texts; everything after that learns from the votes. Rows
+    Labels pick the lexicon and give the share of toxic texts; everything after that learns from the votes. The
+    share is counted over all rows, and a sampled row weighs as many rows as it stands for. Rows
     with a null id, text or label are left out. Without toxic rows the score
     is the same low value for every text.
     """
     usable = labelled.where("doc_id is not null and text is not null and toxic is not null")
     chosen = sample_per_class(usable.select("doc_id", "toxic"), "toxic", most_documents).select("doc_id")
     rows = usable.join(chosen, "doc_id", "left_semi").select("doc_id", "text", "toxic")
-    lexicon = {entry: i for i, entry in enumerate(find_lexicon(rows))}
+    totals = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    sampled = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    stands_for = {label: totals[label] / n for label, n in sampled.items()}
+    clean_weight = stands_for.get(0, 1.0) / stands_for.get(1, 1.0)
+    lexicon = {entry: i for i, entry in enumerate(find_lexicon(rows, clean_weight=clean_weight))}
     voters = len(lexicon) + len(PATTERNS)
 
     @F.pandas_udf("array<int>")
@@ -142,8 +161,10 @@ def fit(labelled: DataFrame, most_documents: int = 10_000) -> ToxicityModel:
         votes[i, numbers] = 1
     if not lexicon:
         return ToxicityModel(lexicon, np.zeros(voters), -4.0)
-    share = float(found["toxic"].mean())
-    return ToxicityModel(lexicon, *linear_classifier(votes, label_model(votes, min(share, 0.5))))
+    share = totals.get(1, 0) / sum(totals.values())
+    row_weight = found["toxic"].map(stands_for).to_numpy(float)
+    target = label_model(votes, min(share, 0.5), row_weight / row_weight.mean())
+    return ToxicityModel(lexicon, *linear_classifier(votes, target))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

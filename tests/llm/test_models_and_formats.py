@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_bpe, chat, queries
+from basketry.llm import byte_bpe, chat, queries, toxicity
 from basketry.llm.link_trust import Rule, judge_pages
 
 
@@ -89,6 +89,15 @@ def test_every_host_of_a_link_farm_is_blocked(spark):
     assert [r.page_id for r in out.where("verdict = 'allow'").collect()] == [1001]
 
 
+def test_toxic_share_does_not_depend_on_the_sample(spark):
+    # Made-up texts: "grubby" stands in 40 toxic and 20 clean ones, "vile" in toxic ones only.
+    rows = [(i, "grubby vile", 1) for i in range(40)]
+    rows += [(100 + i, "grubby day" if i < 20 else "sunny day", 0) for i in range(800)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    assert list(toxicity.fit(labelled).lexicon) == ["vile"]
+    assert list(toxicity.fit(labelled, most_documents=40).lexicon) == ["vile"]
+
+
 def test_languages_and_toxicity_hold_out_of_sample(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
