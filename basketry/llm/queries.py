@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import (
@@ -11,11 +13,14 @@ from basketry.llm import (
     language_id,
     line_rules,
     link_trust,
+    manifest,
     passages,
+    piece_encoding,
     repeated_lines,
     simhash,
     template_leaks,
     toxicity,
+    whitening,
 )
 from basketry.llm.samples import fold
 
@@ -97,3 +102,30 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), model, spark).alias("found")
     )
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def whitened_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 32 whitened components of every usable embedding, one row for each."""
+    return whitening.whitened(_table(spark, sf_dir, "embeddings"), "vec_id", "embedding", components=32)
+
+
+def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Piece count and digests of the ids and of the decoded text for every document."""
+    digests = piece_encoding.digests(F.col("text"), piece_encoding.model_file())
+    return _table(spark, sf_dir, "documents").select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
+
+
+def document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in the dataset's manifest, with a check that catches altered texts.
+
+    Every fifth document is presented with its capital letters A to Z lowered.
+    """
+    documents = _table(spark, sf_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    presented = F.when(fold(F.col("doc_id"), 5) == 0, lowered).otherwise(F.col("text"))
+    leaves = documents.select("doc_id", "source", leaf(F.col("text")).alias("digest"), leaf(presented).alias("presented"))
+    return manifest.prove(manifest.build(leaves))
