@@ -45,7 +45,6 @@ from basketry.operators.transactions import (
 from basketry.params import REGIONS, RunParams
 from basketry.sources.schemas import TXN_COLUMNS
 from basketry.sources.storage import (
-    published_folders,
     replace_partitions,
     replace_table,
     snapshot,
@@ -213,7 +212,7 @@ def build_customer_status(clean: DataFrame, params: RunParams, output_path: str)
 
 @dataclass(frozen=True)
 class RegionRun:
-    """The four outputs of one region's run, and the folder that each job wrote."""
+    """The four outputs of one region's run, and where each job wrote it."""
 
     ad_calendar: DataFrame
     hierarchy: DataFrame
@@ -236,7 +235,6 @@ def run_region(
         "process_transactions": outputs.job("clean_lines"),
         "build_customer_status": outputs.job("customer_status"),
     }
-    spark = tables.txn_lines.sparkSession
     cal = build_ad_calendar(tables, params, outputs.snapshots)
     cal = write_checked(cal, paths["build_ad_calendar"], allow_empty=False)
     hier = build_product_hierarchy(tables, params, paths["build_product_hierarchy"], outputs.snapshots)
@@ -244,9 +242,7 @@ def run_region(
     status = None
     if with_status:
         status = build_customer_status(clean, params, paths["build_customer_status"])
-    # Each job wrote its table as one folder, which any Parquet reader can open.
-    written = {job: folder for job, path in paths.items() for folder in published_folders(spark, path)}
-    return RegionRun(cal, hier, clean, status, written)
+    return RegionRun(cal, hier, clean, status, paths)
 
 
 def daily_preprocessing_run(
@@ -424,8 +420,8 @@ def upsert_transactions_by_day(
     """Refresh only the sale days touched by lines that landed in ``(loaded_after, loaded_until]``.
 
     Each touched day inside the run's window is recomputed from all lines
-    landed by ``loaded_until``, and all these days change at once; one that
-    has no clean lines any more is empty afterwards. Other days are
+    landed by ``loaded_until`` before any of them changes; one that has no
+    clean lines any more is empty afterwards. Other days are
     untouched. Running the same interval twice changes nothing. Returns the
     table re-read.
     """

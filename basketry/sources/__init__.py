@@ -5,8 +5,9 @@ from basketry.sources.storage import (
     EmptyOutput,
     PathExists,
     read_back,
-    read_published,
     replace_table,
+    replaced_versions,
+    restore,
     snapshot,
     work_dir,
     write_checked,
@@ -31,10 +32,11 @@ __all__ = [
     "TXN_COLUMNS",
     "load_tables",
     "read_back",
-    "read_published",
     "read_table",
     "read_txn_lines",
     "replace_table",
+    "replaced_versions",
+    "restore",
     "snapshot",
     "table_path",
     "table_readable",

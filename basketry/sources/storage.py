@@ -4,17 +4,22 @@ All writes are Parquet through Spark's ``DataFrameWriter``; every write is
 read back with the schema the writer knew, so partition columns keep their
 type and position and an empty partitioned table still has a schema.
 
-A table that jobs replace is a folder of versions. Each version is written
-once to its own folder, checked, and then published: a small file in
-``_published`` lists the folders that make up the table from now on. That
-file appears all at once, so readers always get one complete table, and no
-data is renamed or deleted. Earlier versions stay readable until the
-storage's own retention rule removes them. One job at a time may write a table.
+A table lies at its path as plain Parquet, so any reader can open it. A new
+version is written beside it, checked, and then takes its place by renaming
+folders: first the old table out, then the new one in. A stopped job leaves
+readers the complete old table; only for the moment between the two renames
+the path holds none. What was replaced stays in a folder that
+:func:`replaced_versions` lists. One job at a time may write a table.
+
+Object stores copy files to rename them, and a reader that began before a
+replacement loses its files. For tables that many read there,
+:mod:`basketry.sources.catalog` publishes versions under a name instead.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,52 +112,62 @@ def snapshot(
     return out
 
 
-def _published_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files that list the table's folders, oldest first."""
-    fs, folder = _fs(spark, f"{path}/_published")
-    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
-    return sorted(n for n in names if n[0].isdigit())
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, jpath = _fs(spark, target)
+    fs.mkdirs(jpath.getParent())
+    if not fs.rename(_fs(spark, source)[1], jpath):
+        raise OSError(f"could not move {source} to {target}")
 
 
-def published_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders that hold the table at ``path`` now; none if it was never published."""
-    names = _published_files(spark, path)
-    if not names:
-        return []
-    fs, latest = _fs(spark, f"{path}/_published/{names[-1]}")
-    stream = fs.open(latest)
-    try:
-        return [f"{path}/{folder}" for folder in bytes(stream.readAllBytes()).decode().splitlines()]
-    finally:
-        stream.close()
+def _versions_folder(path: str) -> str:
+    parent, name = os.path.split(path)
+    return os.path.join(parent, f"_{name}")
+
+
+def _aside(path: str, kind: str) -> str:
+    """A fresh folder beside ``path`` that readers of its parent folder skip."""
+    return os.path.join(_versions_folder(path), f"{kind}-{time.time_ns()}-{unique_suffix()}")
+
 
+def replaced_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders with what earlier writes to ``path`` replaced, oldest first.
+
+    No current table uses them. They can be read as they are, restored, or
+    deleted by their owner; this library never deletes them.
+    """
+    versions = _versions_folder(path.rstrip("/"))
+    fs, folder = _fs(spark, versions)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [os.path.join(versions, n) for n in sorted(names) if n.startswith("replaced-")]
 
-def publish(spark: SparkSession, path: str, folders: list[str]) -> None:
-    """Make ``folders``, all of them inside ``path``, the table at ``path``.
 
-    Publishing folders of an earlier version restores it.
+def _swap_in(spark: SparkSession, moves: list[tuple[str, str | None]], path: str) -> None:
+    """Put new folders in the place of old ones: pairs of (target, new folder or None to leave none).
+
+    What lay at a target moves to one folder of :func:`replaced_versions`.
+    If a move fails, the earlier ones are taken back.
     """
-    names = _published_files(spark, path)
-    number = int(names[-1].split("-")[0]) + 1 if names else 1
-    name = f"{number:012d}-{unique_suffix()}"
-    fs, written = _fs(spark, f"{path}/_published/_{name}")
-    stream = fs.create(written)
-    stream.write(bytearray("\n".join(f[len(path) + 1 :] for f in folders).encode()))
-    stream.close()
-    if not fs.rename(written, _fs(spark, f"{path}/_published/{name}")[1]):
-        raise OSError(f"could not publish {path}")
-
-
-def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path`` as it is now; later versions do not change what this frame reads."""
-    versions: dict[str, list[str]] = {}
-    for folder in published_folders(spark, path):
-        versions.setdefault("/".join(folder.split("/")[: path.count("/") + 2]), []).append(folder)
-    out = None
-    for version, folders in versions.items():
-        part = spark.read.schema(schema).option("basePath", version).parquet(*folders).select(*schema.fieldNames())
-        out = part if out is None else out.unionByName(part)
-    return spark.createDataFrame([], schema) if out is None else out
+    kept, done = _aside(path, "replaced"), []
+
+    def move(source: str, target: str) -> None:
+        _move(spark, source, target)
+        done.append((source, target))
+
+    try:
+        for target, new in moves:
+            if path_exists(spark, target):
+                move(target, kept + target[len(path) :])
+            if new is not None:
+                move(new, target)
+    except BaseException:
+        for source, target in reversed(done):
+            _move(spark, target, source)
+        raise
+
+
+def restore(spark: SparkSession, path: str, version: str) -> None:
+    """Make ``version``, one of :func:`replaced_versions` that holds a whole table, the table at ``path`` again."""
+    _swap_in(spark, [(path.rstrip("/"), version)], path.rstrip("/"))
 
 
 def replace_table(
@@ -165,69 +180,59 @@ def replace_table(
 ) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it, re-read.
 
-    The new version is written in full, checked for emptiness and by
-    ``check`` (a function of the written rows that raises to refuse them),
-    then published. A version that fails is removed again, and the table
-    stays as it was. ``cluster`` gathers the rows of a partition before
-    writing; leave it out for a handful of partitions.
+    The new table is written in full to a folder of its own, checked for
+    emptiness and by ``check`` (a function of the written rows that raises to
+    refuse them), and then moved to ``path``. If anything fails, the new
+    folder is removed and the table stays as it was. Emptiness is checked on
+    the written rows, because asking ``df`` first would run its plan twice.
+    ``cluster`` gathers the rows of a partition before writing; leave it out
+    for a handful of partitions.
     """
     path = path.rstrip("/")
 
-    def whole(version: str) -> list[str]:
-        written = read_back(df.sparkSession, version, df.schema)
-        if not allow_empty and written.isEmpty():
+    def whole(written: str) -> list:
+        rows = read_back(df.sparkSession, written, df.schema)
+        if not allow_empty and rows.isEmpty():
             raise EmptyOutput(f"refusing to replace {path} with an empty table")
         if check is not None:
-            check(written)
-        return [version]
+            check(rows)
+        return [(path, written)]
 
-    return _publish_version(df, path, list(partition_by), cluster, whole)
+    return _write_and_swap(df, path, list(partition_by), cluster, whole)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], values: list[str]) -> DataFrame:
     """Replace only the top-level partitions ``<first column>=<value>`` of the table at ``path``.
 
-    All listed values change at once; a value without rows in ``df`` is empty
-    afterwards. Other partitions keep their files. Returns the whole table, re-read.
+    A listed value without rows in ``df`` is empty afterwards, rows of ``df``
+    with other values are not used, and other partitions keep their files.
+    The partitions change one after the other. If the process is killed in
+    between, running the same replacement again completes it. Returns the
+    whole table, re-read.
     """
-    path, spark, column = path.rstrip("/"), df.sparkSession, partition_by[0]
-    replaced = {f"{column}={value}" for value in values}
-
-    def mixed(version: str) -> list[str]:
-        old = _partition_folders(spark, published_folders(spark, path), column)
-        new = _partition_folders(spark, [version], column)
-        return [f for f in old if os.path.basename(f) not in replaced] + [
-            f for f in new if os.path.basename(f) in replaced
-        ]
-
-    return _publish_version(df, path, list(partition_by), True, mixed)
-
-
-def _partition_folders(spark: SparkSession, folders: list[str], column: str) -> list[str]:
-    """``folders`` with whole versions replaced by their partitions of ``column``."""
-    found = []
-    for folder in folders:
-        if os.path.basename(folder).startswith(f"{column}="):
-            found.append(folder)
-        else:
-            fs, jpath = _fs(spark, folder)
-            names = [f.getPath().getName() for f in fs.listStatus(jpath)]
-            found += [f"{folder}/{n}" for n in sorted(names) if n.startswith(f"{column}=")]
-    return found
-
-
-def _publish_version(df: DataFrame, path: str, partition_by: list[str], cluster: bool, contents) -> DataFrame:
-    """Write ``df`` as a new version and publish the folders that ``contents`` names for it."""
+    path, spark = path.rstrip("/"), df.sparkSession
+
+    def listed(written: str) -> list:
+        fs, folder = _fs(spark, path)
+        fs.mkdirs(folder)
+        names = [f"{partition_by[0]}={value}" for value in values]
+        new = {f.getPath().getName() for f in fs.listStatus(_fs(spark, written)[1])}
+        return [(f"{path}/{n}", f"{written}/{n}" if n in new else None) for n in names]
+
+    return _write_and_swap(df, path, list(partition_by), True, listed)
+
+
+def _write_and_swap(df: DataFrame, path: str, partition_by: list[str], cluster: bool, moves) -> DataFrame:
+    """Write ``df`` beside ``path`` and make the ``moves`` that are named for the written folder."""
     spark = df.sparkSession
-    version = f"{path}/version-{unique_suffix()}"
+    written = _aside(path, "new")
     try:
-        _writer(df, partition_by, "errorifexists", cluster).parquet(version)
-        publish(spark, path, contents(version))
-    except BaseException:
-        if version not in {f[: len(version)] for f in published_folders(spark, path)}:
-            _delete_own(spark, version)
-        raise
-    return read_published(spark, path, df.schema)
+        _writer(df, partition_by, "errorifexists", cluster).parquet(written)
+        _swap_in(spark, moves(written), path)
+    finally:
+        _delete_own(spark, written)  # all that was not moved
+    spark.catalog.refreshByPath(path)
+    return read_back(spark, path, df.schema)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by=("CALENDAR_DT",)) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,9 +36,9 @@ def test_write_checked_refuses_empty_and_keeps_existing(spark, scratch):
     storage.write_checked(first, path)
     with pytest.raises(storage.EmptyOutput):
         storage.write_checked(first.limit(0), path)
-    assert [tuple(r) for r in storage.read_published(spark, path, first.schema).collect()] == [(1, 1)]
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, 1)]
     storage.write_checked(first.limit(0), path, allow_empty=True)
-    assert storage.read_published(spark, path, first.schema).count() == 0
+    assert spark.read.parquet(path).count() == 0
 
 
 def test_partitioned_overwrite_removes_old_days(spark, scratch):
@@ -50,53 +51,76 @@ def test_partitioned_overwrite_removes_old_days(spark, scratch):
     assert out.schema == b.schema
 
 
-@pytest.mark.parametrize("moment", ["while writing", "before publishing", "while publishing"])
+def plain_rows(spark, path):
+    """What a reader that knows nothing but the path gets."""
+    return sorted(tuple(r) for r in spark.read.parquet(path).collect())
+
+
+@pytest.mark.parametrize("moment", ["while writing", "before moving", "between the moves"])
 def test_stopped_replacement_leaves_the_old_table(spark, scratch, monkeypatch, moment):
     path = os.path.join(scratch, "clean")
     a = spark.createDataFrame([(1, dt.date(2020, 1, 1))], "k long, CALENDAR_DT date")
     b = spark.createDataFrame([(2, dt.date(2020, 1, 2))], "k long, CALENDAR_DT date")
-    old = storage.replace_table(a, path, partition_by=["CALENDAR_DT"])
+    storage.replace_table(a, path, partition_by=["CALENDAR_DT"])
 
     def stop(*_):
         raise RuntimeError("stopped")
 
+    move = storage._move
     with monkeypatch.context() as patch:
-        if moment == "while publishing":
-            patch.setattr(storage, "publish", stop)
+        if moment == "between the moves":
+            patch.setattr(storage, "_move", lambda s, old, new: stop() if "/new-" in old else move(s, old, new))
         broken = b.withColumn("k", F.raise_error(F.lit("stopped")).cast("long")) if moment == "while writing" else b
         with pytest.raises(Exception, match="stopped"):
-            check = stop if moment == "before publishing" else None
+            check = stop if moment == "before moving" else None
             storage.replace_table(broken, path, partition_by=["CALENDAR_DT"], check=check)
-    assert storage.read_published(spark, path, a.schema).collect() == a.collect()
-    new = storage.replace_table(b, path, partition_by=["CALENDAR_DT"])
-    assert new.collect() == b.collect()
-    assert old.collect() == a.collect()  # a reader that began earlier keeps its version
-    assert len([n for n in os.listdir(path) if n.startswith("version-")]) == 2
+    assert plain_rows(spark, path) == [(1, dt.date(2020, 1, 1))]
+    assert storage.replaced_versions(spark, path) == []
+    storage.replace_table(b, path, partition_by=["CALENDAR_DT"])
+    assert plain_rows(spark, path) == [(2, dt.date(2020, 1, 2))]
+    assert not [n for n in os.listdir(os.path.join(scratch, "_clean")) if n.startswith("new-")]
 
 
-def test_earlier_version_can_be_restored(spark, scratch):
+@pytest.mark.parametrize("partition_by", [[], ["day"]])
+def test_earlier_version_can_be_read_and_restored(spark, scratch, partition_by):
     path = os.path.join(scratch, "table")
-    a, b = spark.range(3), spark.range(5)
-    storage.replace_table(a, path)
-    first = storage.published_folders(spark, path)
-    storage.replace_table(b, path)
-    storage.publish(spark, path, first)
-    assert storage.read_published(spark, path, a.schema).count() == 3
-
-
-def test_replaced_partitions_change_together_and_can_become_empty(spark, scratch):
+    a, b = (spark.range(n).withColumn("day", F.lit("2020-01-01").cast("date")) for n in (3, 5))
+    storage.replace_table(a, path, partition_by)
+    storage.replace_table(b, path, partition_by)
+    (first,) = storage.replaced_versions(spark, path)
+    assert plain_rows(spark, first) == sorted(map(tuple, a.collect()))
+    storage.restore(spark, path, first)
+    assert plain_rows(spark, path) == sorted(map(tuple, a.collect()))
+    (second,) = storage.replaced_versions(spark, path)
+    assert plain_rows(spark, second) == sorted(map(tuple, b.collect()))
+
+
+def test_any_reader_sees_the_current_rows_after_each_write(spark, scratch):
     path = os.path.join(scratch, "days")
     days = [dt.date(2020, 1, d) for d in (1, 2, 3)]
-    table = spark.createDataFrame([(i, day) for i, day in enumerate(days)], "k long, CALENDAR_DT date")
-    storage.replace_table(table, path, partition_by=["CALENDAR_DT"])
-    fresh = spark.createDataFrame([(7, days[0])], table.schema)
+    schema = "k long, CALENDAR_DT date"
+    storage.write_partitioned(spark.createDataFrame([(9, days[0]), (9, dt.date(2019, 5, 5))], schema), path)
+    table = spark.createDataFrame([(i, day) for i, day in enumerate(days)], schema)
+    storage.write_partitioned(table, path)
+    assert plain_rows(spark, path) == list(enumerate(days))
+    fresh = spark.createDataFrame([(7, days[0])], schema)
     for _ in range(2):
         out = storage.replace_partitions(fresh, path, ["CALENDAR_DT"], ["2020-01-01", "2020-01-02"])
-        assert sorted(tuple(r) for r in out.collect()) == [(2, days[2]), (7, days[0])]
+        assert sorted(map(tuple, out.collect())) == plain_rows(spark, path) == [(2, days[2]), (7, days[0])]
+    with duckdb.connect() as con:
+        found = con.sql(f"SELECT k, CALENDAR_DT FROM read_parquet('{path}/*/*.parquet') ORDER BY k").fetchall()
+    assert found == [(2, days[2]), (7, days[0])]
     emptied = storage.replace_partitions(fresh.limit(0), path, ["CALENDAR_DT"], [d.isoformat() for d in days])
     assert emptied.collect() == [] and emptied.schema == table.schema
 
 
+def test_partitions_of_a_new_table(spark, scratch):
+    path = os.path.join(scratch, "new")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, region string")
+    storage.replace_partitions(rows, path, ["region"], ["a", "b"])
+    assert plain_rows(spark, path) == [(1, "a"), (2, "b")]
+
+
 def test_table_readable(spark, scratch, data_dir):
     csv_path = os.path.join(scratch, "with_header.csv")
     spark.createDataFrame([(1, "x")], "a int, b string").coalesce(1).write.option("header", True).csv(csv_path)
