@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketches: error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10000
+# Stored sketches have 2^16 registers: 0.4% standard error after merging, 64 KB each at most.
+REACH_REGISTERS_LOG2 = 16
 
 
 def approx_weekly_distinct_customers(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -46,3 +48,25 @@ def approx_spend_quantiles(baskets: DataFrame, accuracy: int = QUANTILE_ACCURACY
         F.percentile_approx("SALES", 0.5, accuracy).alias("P50"),
         F.percentile_approx("SALES", 0.9, accuracy).alias("P90"),
     )
+
+
+def department_day_sketches(clean: DataFrame) -> DataFrame:
+    """One mergeable summary of the customers of each department on each day.
+
+    Summaries hold hashed registers instead of customer IDs. A day's rows
+    depend on that day's lines alone, so new days can be appended.
+    """
+    return (
+        clean.where(F.col("LVL1_ID").isNotNull())
+        .groupBy("CALENDAR_DT", "LVL1_ID")
+        .agg(F.hll_sketch_agg("CUSTOMER_CARD_ID", REACH_REGISTERS_LOG2).alias("CUSTOMERS"))
+    )
+
+
+def department_reach(sketches: DataFrame, start, end) -> DataFrame:
+    """Approximate distinct customers per department from ``start`` to ``end``, from the day summaries alone."""
+    return (
+        sketches.where(F.col("CALENDAR_DT").between(F.lit(start), F.lit(end)))
+        .groupBy("LVL1_ID")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("CUSTOMERS")).alias("APPROX_CUSTOMERS"))
+    )

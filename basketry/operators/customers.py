@@ -7,10 +7,10 @@ shuffle (a very heavy customer costs one partial row per task).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.params import ACTIVE_WEEKS, IN_SCOPE_WEEKS, NEW_WEEKS, as_date, weeks_before_date
+from basketry.params import ACTIVE_WEEKS, HISTORY_WEEKS, IN_SCOPE_WEEKS, NEW_WEEKS, as_date, weeks_before_date
 
 STATUS_COLUMNS = ["CUSTOMER_CARD_ID", "IN_SCOPE", "IS_NEW", "IS_ACTIVE"]
 
@@ -135,3 +135,65 @@ def customer_weekly_history(clean: DataFrame) -> DataFrame:
         F.sum("SELLING_RETAIL_AMT").alias("SALES"),
         F.sum("E2E_MARGIN").alias("MARGIN"),
     )
+
+
+def customer_status_history(
+    days: DataFrame,
+    as_of,
+    dates: int = IN_SCOPE_WEEKS,
+    history_weeks: int = HISTORY_WEEKS,
+    in_scope_weeks: int = IN_SCOPE_WEEKS,
+    new_weeks: int = NEW_WEEKS,
+    active_weeks: int = ACTIVE_WEEKS,
+) -> DataFrame:
+    """Customer status on the last ``dates`` weekly status dates, as runs of dates with the same flags.
+
+    ``days`` has one row per ``CUSTOMER_CARD_ID`` and ``CALENDAR_DT`` with a
+    clean line, and ``BOUGHT`` if one of its amounts is positive. Each day
+    decides the status over a stretch of later dates: a purchase keeps the
+    customer in scope and active for some weeks, and any line makes them old
+    rather than new until it leaves the history. So a day only adds change
+    points at the ends of its stretches, and a running sum over a customer's
+    change points gives the status on all dates in one pass.
+    """
+    first = weeks_before_date(as_date(as_of), dates - 1)
+    since = F.datediff("CALENDAR_DT", F.lit(first))
+
+    def stretch(flag: str, counts, from_day: int, weeks: int) -> list:
+        # Numbers of the first status date on or after the day the stretch begins, and of the one after its end.
+        start, end = F.ceil((since + from_day) / 7), F.floor(since / 7) + weeks + 1
+        deltas = [F.when(counts, delta).otherwise(0) for delta in (1, -1)]
+        return [
+            F.struct(
+                F.greatest(at, F.lit(0)).cast("int").alias("at"),
+                *[(delta if name == flag else F.lit(0)).alias(name) for name in ("scope", "active", "old")],
+            )
+            for at, delta in zip((start, end), deltas)
+        ]
+
+    bought, any_line = F.col("BOUGHT"), F.lit(True)
+    points = F.array(
+        *stretch("scope", bought, 0, min(in_scope_weeks, history_weeks)),
+        *stretch("active", bought, 0, min(active_weeks, history_weeks)),
+        *stretch("old", any_line, 7 * new_weeks + 1, history_weeks),
+    )
+    changes = (
+        days.select("CUSTOMER_CARD_ID", F.explode(points).alias("p"))
+        .where(F.col("p.at") < dates)
+        .groupBy("CUSTOMER_CARD_ID", "p.at")
+        .agg(*[F.sum(f"p.{name}").alias(name) for name in ("scope", "active", "old")])
+    )
+    in_order = Window.partitionBy("CUSTOMER_CARD_ID").orderBy("at")
+    scope, active, old = (F.sum(name).over(in_order) > 0 for name in ("scope", "active", "old"))
+    status = F.when(scope, F.struct((~old).cast("int").alias("IS_NEW"), active.cast("int").alias("IS_ACTIVE")))
+    runs = (
+        changes.select("CUSTOMER_CARD_ID", "at", status.alias("status"))
+        .withColumn("before", F.lag("status").over(in_order))
+        .where(~F.col("status").eqNullSafe(F.col("before")))
+        .withColumn("end", F.lead("at", 1, dates).over(in_order))
+        .where(F.col("status").isNotNull())
+    )
+    on = lambda number: F.date_add(F.lit(first), (7 * number).cast("int"))
+    return runs.select(
+        "CUSTOMER_CARD_ID", on(F.col("at")).alias("VALID_FROM"), on(F.col("end") - 1).alias("VALID_TO"), "status.*"
+    )

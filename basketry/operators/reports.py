@@ -279,3 +279,40 @@ def late_lines_report(lines: DataFrame, late_after_days: int = 3) -> DataFrame:
         F.count(F.when(late, 1)).alias("LATE_LINES"),
         F.max(delay).cast("int").alias("MAX_DELAY_DAYS"),
     )
+
+
+def lifetime_value_curves(clean: DataFrame) -> DataFrame:
+    """Sales and margin of each cohort of new customers in its first and every later fiscal period.
+
+    A customer's cohort is their first period. ``LIFETIME_MARGIN`` is the
+    cohort's margin so far per customer of the cohort. Periods in which none
+    of them bought have a row of zeros; lines without a period are left out.
+    """
+    per_period = (
+        clean.where(F.col("PERIOD").isNotNull()).groupBy("CUSTOMER_CARD_ID", "PERIOD").agg(_sales(), _margin())
+    )
+    first = F.min("PERIOD").over(Window.partitionBy("CUSTOMER_CARD_ID"))
+    found = (
+        per_period.withColumn("COHORT_PERIOD", first)
+        .groupBy("COHORT_PERIOD", "PERIOD")
+        .agg(F.count("*").alias("ACTIVE"), F.sum("SALES").alias("SALES"), F.sum("MARGIN").alias("MARGIN"))
+    )
+    # From here on there is one row per pair of periods at most.
+    cohorts = found.groupBy("COHORT_PERIOD").agg(
+        F.map_from_entries(F.collect_list(F.struct("PERIOD", F.struct("ACTIVE", "SALES", "MARGIN")))).alias("in_period")
+    )
+    every_period = F.array_distinct(F.flatten(F.collect_list(F.map_keys("in_period")).over(Window.partitionBy())))
+    later = F.filter(F.col("periods"), lambda period: period >= F.col("COHORT_PERIOD"))
+    curves = cohorts.withColumn("periods", every_period).select(
+        "COHORT_PERIOD", "in_period", F.explode(later).alias("PERIOD")
+    )
+    here = F.try_element_at("in_period", F.col("PERIOD"))
+    so_far = Window.partitionBy("COHORT_PERIOD").orderBy("PERIOD")
+    return curves.select(
+        "COHORT_PERIOD",
+        "PERIOD",
+        F.element_at("in_period", F.col("COHORT_PERIOD"))["ACTIVE"].alias("CUSTOMERS"),
+        F.coalesce(here["ACTIVE"], F.lit(0)).alias("ACTIVE_CUSTOMERS"),
+        F.coalesce(here["SALES"], F.lit(0)).cast("decimal(28,2)").alias("SALES"),
+        F.coalesce(here["MARGIN"], F.lit(0)).cast("decimal(33,4)").alias("MARGIN"),
+    ).withColumn("LIFETIME_MARGIN", F.sum("MARGIN").over(so_far).cast("double") / F.col("CUSTOMERS"))

@@ -238,3 +238,100 @@ CUSTOMER_WEEKLY_HISTORY_SQL = over_clean(
        count(DISTINCT CALENDAR_DT) AS SHOPPING_DAYS, sum(SELLING_RETAIL_AMT) AS SALES, sum(E2E_MARGIN) AS MARGIN
 FROM clean_lines GROUP BY CUSTOMER_CARD_ID, YEAR_WK"""
 )
+
+CUSTOMER_STATUS_HISTORY_SQL = with_ctes(
+    # The oldest status date looks back over 116 weeks of its own.
+    [cte.replace("DATE '2029-05-10'", "DATE '2027-05-20'") for cte in CLEAN_LINES]
+    + [
+        """days AS (
+  SELECT CUSTOMER_CARD_ID AS c, CALENDAR_DT AS day, bool_or(SELLING_RETAIL_AMT > 0) AS bought
+  FROM clean_lines GROUP BY 1, 2
+)""",
+        "dates AS (SELECT k, DATE '2029-08-09' + CAST(7 * k AS INTEGER) AS d FROM range(104) t(k))",
+        """status AS (
+  SELECT c, k, d, CAST(min(day) >= d - 56 AS INTEGER) AS IS_NEW,
+         CAST(bool_or(bought AND day >= d - 84) AS INTEGER) AS IS_ACTIVE
+  FROM days JOIN dates ON day BETWEEN d - 812 AND d
+  GROUP BY c, k, d HAVING bool_or(bought AND day >= d - 728)
+)""",
+        """numbered AS (
+  SELECT *, k - row_number() OVER (PARTITION BY c, IS_NEW, IS_ACTIVE ORDER BY k) AS run FROM status
+)""",
+    ],
+    """SELECT c AS CUSTOMER_CARD_ID, min(d) AS VALID_FROM, max(d) AS VALID_TO, IS_NEW, IS_ACTIVE
+FROM numbered GROUP BY c, IS_NEW, IS_ACTIVE, run""",
+)
+
+LIFETIME_VALUE_CURVES_SQL = over_clean(
+    """SELECT a.PERIOD AS COHORT_PERIOD, p.PERIOD,
+       (SELECT count(*) FROM cohorts c WHERE c.first = a.PERIOD) AS CUSTOMERS,
+       count(DISTINCT CASE WHEN l.PERIOD = p.PERIOD THEN l.CUSTOMER_CARD_ID END) AS ACTIVE_CUSTOMERS,
+       coalesce(sum(CASE WHEN l.PERIOD = p.PERIOD THEN SELLING_RETAIL_AMT END), 0) AS SALES,
+       coalesce(sum(CASE WHEN l.PERIOD = p.PERIOD THEN E2E_MARGIN END), 0) AS MARGIN,
+       CAST(coalesce(sum(E2E_MARGIN), 0) AS DOUBLE)
+         / (SELECT count(*) FROM cohorts c WHERE c.first = a.PERIOD) AS LIFETIME_MARGIN
+FROM periods a JOIN periods p ON p.PERIOD >= a.PERIOD
+JOIN cohorts k ON k.first = a.PERIOD
+JOIN clean_lines l ON l.CUSTOMER_CARD_ID = k.CUSTOMER_CARD_ID AND l.PERIOD <= p.PERIOD
+GROUP BY a.PERIOD, p.PERIOD""",
+    [
+        "periods AS (SELECT DISTINCT PERIOD FROM clean_lines WHERE PERIOD IS NOT NULL)",
+        """cohorts AS (
+  SELECT CUSTOMER_CARD_ID, min(PERIOD) AS first FROM clean_lines WHERE PERIOD IS NOT NULL GROUP BY 1
+)""",
+    ],
+)
+
+CATEGORY_ASSOCIATIONS_SQL = over_clean(
+    """SELECT a.LVL2_ID AS CATEGORY, b.LVL2_ID AS WITH_CATEGORY, count(*) AS BASKETS,
+       count(*) / (SELECT count(*) FROM held h WHERE h.LVL2_ID = a.LVL2_ID) AS CONFIDENCE,
+       count(*) / (SELECT count(*) FROM held h WHERE h.LVL2_ID = a.LVL2_ID)
+         / ((SELECT count(*) FROM held h WHERE h.LVL2_ID = b.LVL2_ID)
+            / (SELECT count(DISTINCT TRANSACTION_RK) FROM held)) AS LIFT
+FROM held a JOIN held b ON a.TRANSACTION_RK = b.TRANSACTION_RK AND a.LVL2_ID <> b.LVL2_ID
+GROUP BY a.LVL2_ID, b.LVL2_ID""",
+    ["held AS (SELECT DISTINCT TRANSACTION_RK, LVL2_ID FROM clean_lines WHERE LVL2_ID IS NOT NULL)"],
+)
+
+PRICE_ELASTICITY_SQL = over_clean(
+    """SELECT MASTER_ARTICLE, PRICE_UNITS, count(*) AS OBSERVATIONS,
+       CASE WHEN count(DISTINCT p) > 1 THEN round(
+         (count(*) * sum(ln(v) * ln(p)) - sum(ln(v)) * sum(ln(p)))
+         / (count(*) * sum(ln(p) * ln(p)) - sum(ln(p)) * sum(ln(p))), 6) END AS ELASTICITY
+FROM (SELECT *, floor((200 * cents + amount) / (2 * amount)) / 100 AS p, amount / 100 AS v FROM weekly)
+WHERE p > 0 GROUP BY MASTER_ARTICLE, PRICE_UNITS""",
+    [
+        """weekly AS (
+  SELECT MASTER_ARTICLE, PRICE_UNITS, CAST(100 * sum(SELLING_RETAIL_AMT) AS BIGINT) AS cents,
+         CAST(100 * sum(CASE WHEN PRICE_UNITS = 'KG' THEN ITEM_WEIGHT ELSE ITEM_QTY END) AS BIGINT) AS amount
+  FROM clean_lines
+  WHERE MASTER_ARTICLE IS NOT NULL AND SELLING_RETAIL_AMT > 0
+    AND CASE WHEN PRICE_UNITS = 'KG' THEN ITEM_WEIGHT ELSE ITEM_QTY END > 0
+  GROUP BY MASTER_ARTICLE, PRICE_UNITS, YEAR_WK, NATIONAL_BANNER_DESC
+)"""
+    ],
+)
+
+PROMO_CANNIBALIZATION_SQL = over_clean(
+    """SELECT w.b AS NATIONAL_BANNER_DESC, w.m AS MASTER_ARTICLE, r.m AS RIVAL_ARTICLE,
+       n.promos AS PROMO_WEEKS, n.regulars AS REGULAR_WEEKS,
+       coalesce(sum(CASE WHEN w.promo THEN r.s END), 0) / n.promos AS PROMO_SALES,
+       coalesce(sum(CASE WHEN NOT w.promo THEN r.s END), 0) / n.regulars AS REGULAR_SALES,
+       coalesce(sum(CASE WHEN w.promo THEN r.s END), 0) / n.promos
+         / nullif(sum(CASE WHEN NOT w.promo THEN r.s END) / n.regulars, 0) AS RATIO
+FROM shelf w
+JOIN (SELECT b, m, count(*) FILTER (promo) AS promos, count(*) FILTER (NOT promo) AS regulars
+      FROM shelf GROUP BY b, m) n ON w.b IS NOT DISTINCT FROM n.b AND w.m = n.m AND n.promos > 0 AND n.regulars > 0
+JOIN shelf r ON r.b IS NOT DISTINCT FROM w.b AND r.wk = w.wk AND r.seg = w.seg AND r.m <> w.m
+GROUP BY w.b, w.m, r.m, n.promos, n.regulars""",
+    [
+        """shelf AS (
+  SELECT NATIONAL_BANNER_DESC AS b, LVL4_ID AS seg, MASTER_ARTICLE AS m, YEAR_WK AS wk,
+         CAST(sum(SELLING_RETAIL_AMT) AS DOUBLE) AS s,
+         2 * count(*) FILTER (upper(trim(PROMO_SALES_IND_CD)) = 'Y') >= count(*) AS promo
+  FROM clean_lines
+  WHERE SELLING_RETAIL_AMT > 0 AND MASTER_ARTICLE IS NOT NULL AND LVL4_ID IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+)"""
+    ],
+)

@@ -136,9 +136,12 @@ def txn_with_store(lines: DataFrame, stores: DataFrame) -> DataFrame:
     """Map each line's outlet key to its physical store, comparing keys as integers.
 
     ``stores`` is :func:`store_map`'s output. Unmatched or unreadable keys
-    keep the line once with a NULL store.
+    keep the line once with a NULL store. Lines that carry the store column
+    already come back unchanged.
     """
     cols = lines.columns
+    if "STORE_PHYSICAL_LOCATION_NO" in cols:
+        return lines
     return (
         lines.withColumn("_outlet_key", outlet_key_int("RETAIL_OUTLET_LOCATION_SK"))
         .join(stores, "_outlet_key", "left")

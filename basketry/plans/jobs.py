@@ -16,8 +16,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators.approximate import department_day_sketches, department_reach
 from basketry.operators.calendar import repair_calendar
-from basketry.operators.customers import STATUS_COLUMNS, customer_status
+from basketry.operators.customers import STATUS_COLUMNS, customer_status, customer_status_history
 from basketry.operators.hierarchy import (
     assert_hierarchy,
     hierarchy_check,
@@ -29,6 +30,8 @@ from basketry.operators.hierarchy import (
 )
 from basketry.operators.transactions import (
     MARGIN_COLUMNS,
+    PRODUCT_COLUMNS,
+    STORE_COLUMNS,
     card_map,
     cost_dedup,
     store_latest,
@@ -42,15 +45,17 @@ from basketry.operators.transactions import (
     txn_with_product,
     txn_with_store,
 )
-from basketry.params import REGIONS, RunParams
-from basketry.sources.schemas import TXN_COLUMNS
+from basketry.params import REGIONS, RunParams, weeks_before_date
+from basketry.sources import catalog
+from basketry.sources.schemas import COST_WEEKS, TXN_COLUMNS, TXN_LINES
 from basketry.sources.storage import (
     replace_partitions,
     replace_table,
     snapshot,
     write_checked,
 )
-from basketry.sources.tables import RetailTables
+from basketry.sources.tables import RetailTables, path_readable, read_table, table_path
+
 
 @dataclass(frozen=True)
 class OutputPaths:
@@ -436,3 +441,130 @@ def upsert_transactions_by_day(
     refreshed = replace(tables, txn_lines=landed.where(F.col("CALENDAR_DT").isin(days)))
     fresh = clean_lines(refreshed, params, ad_calendar, hierarchy)
     return replace_partitions(fresh, table_path, ["CALENDAR_DT"], [day.isoformat() for day in days])
+
+
+def customer_days(tables: RetailTables, params: RunParams, ad_calendar: DataFrame, start) -> DataFrame:
+    """Days from ``start`` on with a clean line of each customer, and whether one has a positive amount (``BOUGHT``).
+
+    Takes only those steps of the cleaning chain that decide which lines
+    remain. Lines are reduced to one row per card and day before they meet
+    the card map.
+    """
+    lines = txn_known_customers(txn_window(tables.txn_lines, params.region, start, params.as_of), params.sentinels)
+    lines = lines.join(ad_calendar.select("CALENDAR_DT"), "CALENDAR_DT", "left_semi")
+    stores = store_map(tables.outlets).where(F.col("STORE_PHYSICAL_LOCATION_NO").isNotNull())
+    lines = txn_with_store(lines, stores.dropDuplicates(["_outlet_key"])).where("STORE_PHYSICAL_LOCATION_NO IS NOT NULL")
+    by_card = lines.groupBy("CUSTOMER_CARD_SK", "CALENDAR_DT").agg(F.max(F.col("SELLING_RETAIL_AMT") > 0).alias("BOUGHT"))
+    return (
+        txn_with_customer(by_card, card_map(tables.card_links))
+        .groupBy("CUSTOMER_CARD_ID", "CALENDAR_DT")
+        .agg(F.max("BOUGHT").alias("BOUGHT"))
+    )
+
+
+def build_customer_status_history(
+    tables: RetailTables, params: RunParams, output_path: str, ad_calendar: DataFrame, dates: int = 104
+) -> DataFrame:
+    """Backfill the status of the region's customers on the last ``dates`` weekly status dates and write it.
+
+    On every date it equals the status job's result for that date, which
+    looks back over a history of its own, so older lines are read, too.
+    """
+    oldest = params.weeks_back(dates - 1 + params.history_weeks)
+    history = customer_status_history(
+        customer_days(tables, params, ad_calendar, oldest),
+        params.as_of,
+        dates,
+        params.history_weeks,
+        params.in_scope_weeks,
+        params.new_weeks,
+        params.active_weeks,
+    )
+    return write_checked(history, output_path)
+
+
+def restate_clean_transactions(
+    outlets: DataFrame, cost_weeks: DataFrame, hierarchy: DataFrame, path: str
+) -> DataFrame:
+    """Bring the stored clean lines at ``path`` up to today's hierarchy, banners and costs.
+
+    Products, banner, price and margin are looked up anew for every stored
+    line; customers, calendar and store numbers stay. The raw sales lines
+    aren't read. The table is replaced as a whole and returned re-read.
+    """
+    stored = hierarchy.sparkSession.read.parquet(path)
+    kept = [c for c in STORE_COLUMNS if c not in PRODUCT_COLUMNS]
+    lines = txn_with_product(stored.select(*kept), hierarchy)
+    lines = txn_with_store(lines, store_map(outlets))
+    lines = txn_with_banner(lines, store_latest(outlets))
+    lines = txn_with_margin(lines, cost_dedup(cost_weeks)).select(*MARGIN_COLUMNS)
+    return replace_table(lines, path, partition_by=["CALENDAR_DT"])
+
+
+def publish_clean_transactions(
+    tables: RetailTables, params: RunParams, name: str, root: str, ad_calendar: DataFrame, hierarchy: DataFrame
+) -> DataFrame:
+    """Clean one region's sales lines and publish them as catalog table ``name``, bucketed by customer.
+
+    Reports by customer, such as the status, need no shuffle on it. Returns the table, read by name.
+    """
+    return catalog.publish(clean_lines(tables, params, ad_calendar, hierarchy), name, root, "CUSTOMER_CARD_ID")
+
+
+class MissingDatasets(FileNotFoundError):
+    """Regions were left out because these datasets of theirs can't be opened."""
+
+    def __init__(self, paths: list[str]):
+        super().__init__("missing datasets: " + ", ".join(paths))
+        self.paths = paths
+
+
+def region_dataset(root: str, kind: str, region: str) -> str:
+    """Where a region's own dataset lies: ``<root>/<kind>_<region>.parquet``."""
+    return table_path(root, f"{kind}_{region}")
+
+
+def process_region_datasets(
+    tables: RetailTables, datasets_root: str, as_of, output_path: str, work_root: str, regions=REGIONS, **param_overrides
+) -> DataFrame:
+    """Run the clean-lines job for each region from that region's own sales and cost datasets.
+
+    The datasets are found by region name (kinds ``txn_lines`` and
+    ``cost_weeks``); the other tables are shared. Each region's partitions
+    are replaced on their own, so a region with a missing dataset keeps what
+    it had and the others are written; then :class:`MissingDatasets` names
+    what is missing. Returns the whole table, ``REGION_DESC`` as a column.
+    """
+    spark = tables.outlets.sparkSession
+    missing, written = [], None
+    for region in [r.lower() for r in regions]:
+        sales, costs = (region_dataset(datasets_root, kind, region) for kind in ("txn_lines", "cost_weeks"))
+        absent = [path for path in (sales, costs) if not path_readable(spark, path)]
+        if absent:
+            missing += absent
+            continue
+        own = replace(
+            tables, txn_lines=read_table(spark, sales, TXN_LINES), cost_weeks=read_table(spark, costs, COST_WEEKS)
+        )
+        params = RunParams(region=region, as_of=as_of, **param_overrides)
+        outputs = OutputPaths(work_root, region, params.as_of)
+        cal = build_ad_calendar(own, params, outputs.snapshots)
+        hier = build_product_hierarchy(own, params, outputs.job("product_hierarchy"), outputs.snapshots)
+        clean = clean_lines(own, params, cal, hier).withColumn("REGION_DESC", F.lit(region))
+        written = replace_partitions(clean, output_path, ["REGION_DESC", "CALENDAR_DT"], [region])
+    if missing:
+        raise MissingDatasets(missing)
+    return written
+
+
+def build_department_reach(clean: DataFrame, sketches_path: str, as_of, weeks: tuple[int, ...] = (8, 12, 104)) -> DataFrame:
+    """Store one customer summary per day and department, and estimate each department's reach over several windows.
+
+    The estimates read the stored summaries only, so any other run of days
+    can be answered later without the lines.
+    """
+    sketches = replace_table(department_day_sketches(clean), sketches_path)
+    windows = [
+        department_reach(sketches, weeks_before_date(as_of, n), as_of).withColumn("WEEKS", F.lit(n)) for n in weeks
+    ]
+    return _stack(windows).select("LVL1_ID", "WEEKS", "APPROX_CUSTOMERS")

@@ -17,11 +17,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import approximate, calendar, customers, hierarchy, quality, reports, transactions
+from basketry.operators import approximate, calendar, customers, hierarchy, market, quality, reports, transactions
+from basketry.operators.changes import table_changes
 from basketry.operators.households import customer_identity_components as _households
 from basketry.params import REGIONS, RunParams
 from basketry.plans import diagnostics, jobs
-from basketry.sources import storage
+from basketry.sources import catalog, storage
 from basketry.sources.schemas import RAW_SCHEMAS
 from basketry.sources.tables import load_tables, read_txn_lines, table_path
 from basketry.sources.tables import table_readable as _table_readable
@@ -341,12 +342,32 @@ def customer_status_all_regions(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def customer_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_runs(spark: SparkSession, tables_dir: str, *dates: dt.date) -> list[RegionContext]:
+    """Contexts of several as-of dates, which share one repaired calendar: it doesn't depend on the date."""
     root = run_root(spark)
-    before = RegionContext(spark, tables_dir, RunParams(as_of=dt.date(2031, 7, 24)), root=root)
-    after = RegionContext(spark, tables_dir, RunParams(as_of=dt.date(2031, 7, 31)), root=root)
-    # The repaired calendar depends on the region and cut-off only, not the as-of date.
-    after.__dict__["ad_calendar"] = before.ad_calendar
+    found = [RegionContext(spark, tables_dir, RunParams(as_of=day), root=root) for day in dates]
+    for ctx in found[1:]:
+        ctx.__dict__["ad_calendar"] = found[0].ad_calendar
+    return found
+
+
+def customer_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = RegionContext(spark, tables_dir)
+    path = ctx.outputs.job("customer_status_history")
+    return jobs.build_customer_status_history(ctx.tables, ctx.params, path, ctx.ad_calendar)
+
+
+def clean_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    name = f"clean_lines_{storage.unique_suffix()}"
+    for ctx in weekly_runs(spark, tables_dir, dt.date(2031, 7, 24), dt.date(2031, 7, 31)):
+        root = ctx.outputs.job("clean_lines_versions")
+        jobs.publish_clean_transactions(ctx.tables, ctx.params, name, root, ctx.ad_calendar, ctx.hierarchy)
+    before, after = catalog.versions(spark, name)
+    return table_changes(spark.table(before), spark.table(after))
+
+
+def customer_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    before, after = weekly_runs(spark, tables_dir, dt.date(2031, 7, 24), dt.date(2031, 7, 31))
     return customers.customer_status_changes(before.status, after.status)
 
 
@@ -382,6 +403,10 @@ new_customer_cohorts = _report(reports.new_customer_cohorts)
 cost_coverage_by_week = _report(reports.cost_coverage_by_week)
 approx_weekly_distinct_customers = _report(approximate.approx_weekly_distinct_customers)
 customer_weekly_history = _report(customers.customer_weekly_history)
+lifetime_value_curves = _report(reports.lifetime_value_curves)
+category_associations = _report(market.category_associations)
+price_elasticity = _report(market.price_elasticity)
+promo_cannibalization = _report(market.promo_cannibalization)
 
 
 def weekly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,6 +414,11 @@ def weekly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weekly_active_customers(ctx.clean, ctx.ad_calendar, ctx.params.active_weeks)
 
 
+def approx_department_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = RegionContext(spark, tables_dir)
+    return jobs.build_department_reach(ctx.clean, ctx.outputs.job("department_day_customers"), ctx.params.as_of)
+
+
 def approx_spend_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.approx_spend_quantiles(reports.basket_totals(RegionContext(spark, tables_dir).clean))
 

@@ -65,6 +65,11 @@ DUCKDB_SQL: dict[str, str] = {
     "cost_coverage_by_week": R.COST_COVERAGE_BY_WEEK_SQL,
     "txn_with_banner_as_of": R.TXN_WITH_BANNER_AS_OF_SQL,
     "store_banner_history": R.STORE_BANNER_HISTORY_SQL,
+    "customer_status_history": R.CUSTOMER_STATUS_HISTORY_SQL,
+    "lifetime_value_curves": R.LIFETIME_VALUE_CURVES_SQL,
+    "category_associations": R.CATEGORY_ASSOCIATIONS_SQL,
+    "price_elasticity": R.PRICE_ELASTICITY_SQL,
+    "promo_cannibalization": R.PROMO_CANNIBALIZATION_SQL,
     "late_lines_report": R.LATE_LINES_REPORT_SQL,
     "dimension_key_check": Q.DIMENSION_KEY_CHECK_SQL,
     "card_map_conflicts": Q.CARD_MAP_CONFLICTS_SQL,
