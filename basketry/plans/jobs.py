@@ -131,13 +131,16 @@ def clean_chain_steps(
     ad_calendar: DataFrame,
     hierarchy: DataFrame,
     carry: tuple[str, ...] = (),
+    cards: DataFrame | None = None,
+    costs: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Lazy plans of every step of the cleaning chain for one region and date, in order.
 
     The last step is the clean lines; the earlier ones serve the drop
     funnel and the lookup reports. ``carry`` names raw columns (such as
     ``LOAD_TS``) to keep beside the clean columns. ``tables.txn_lines`` may
-    be a stream: every join is stream-static.
+    be a stream: every join is stream-static. ``cards`` and ``costs`` may
+    carry stored outputs of :func:`card_map` and :func:`window_costs`.
     """
     steps: dict[str, DataFrame] = {}
     out = txn_window(
@@ -149,14 +152,13 @@ def clean_chain_steps(
     )
     steps["window"] = out
     out = steps["known_customers"] = txn_known_customers(out, params.sentinels)
-    out = steps["with_customer"] = txn_with_customer(out, card_map(tables.card_links))
+    out = steps["with_customer"] = txn_with_customer(out, card_map(tables.card_links) if cards is None else cards)
     out = steps["with_calendar"] = txn_with_calendar(out, ad_calendar)
     out = steps["with_product"] = txn_with_product(out, hierarchy)
     out = steps["with_store"] = txn_with_store(out, store_map(tables.outlets))
     out = steps["with_banner"] = txn_with_banner(out, store_latest(tables.outlets))
-    steps["with_margin"] = txn_with_margin(out, window_costs(tables.cost_weeks, ad_calendar, params)).select(
-        *MARGIN_COLUMNS, *carry
-    )
+    costs = window_costs(tables.cost_weeks, ad_calendar, params) if costs is None else costs
+    steps["with_margin"] = txn_with_margin(out, costs).select(*MARGIN_COLUMNS, *carry)
     return steps
 
 

@@ -23,14 +23,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.functions.fiscal import utc_midnight
 from basketry.operators.customers import STATUS_COLUMNS
 from basketry.operators.reports import weekly_banner_sales
+from basketry.operators.transactions import card_map
 from basketry.params import RunParams
-from basketry.plans.jobs import clean_chain_steps
+from basketry.plans.jobs import clean_chain_steps, window_costs
 from basketry.sources.schemas import TXN_LINES
+from basketry.sources.storage import snapshot
 from basketry.sources.tables import RetailTables
 
 # A week closes this many days after its last day; later lines are late.
@@ -52,10 +55,25 @@ def clean_line_stream(
     ad_calendar: DataFrame,
     hierarchy: DataFrame,
     carry: tuple[str, ...] = (),
+    lookups: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """The cleaning chain over a stream of raw lines; lines outside the window are dropped on arrival."""
+    """The cleaning chain over a stream of raw lines; lines outside the window are dropped on arrival.
+
+    ``lookups`` is :func:`stored_lookups`' output. Without it, every
+    micro-batch works out the card map and the costs again.
+    """
     streamed = RetailTables(**{**tables.__dict__, "txn_lines": lines})
-    return clean_chain_steps(streamed, params, ad_calendar, hierarchy, carry=carry)["with_margin"]
+    return clean_chain_steps(streamed, params, ad_calendar, hierarchy, carry=carry, **(lookups or {}))["with_margin"]
+
+
+def stored_lookups(
+    tables: RetailTables, params: RunParams, ad_calendar: DataFrame, snapshot_dir: str
+) -> dict[str, DataFrame]:
+    """The card map and the deduplicated costs, stored once before a stream starts."""
+    return {
+        "cards": snapshot(card_map(tables.card_links), "card_map", snapshot_dir),
+        "costs": snapshot(window_costs(tables.cost_weeks, ad_calendar, params), "window_costs", snapshot_dir),
+    }
 
 
 def start_clean_lines(
@@ -161,7 +179,7 @@ def process_weekly_batch(
     )
     tagged = tagged.persist()
     try:
-        tagged.where(~F.col("_on_time")).select(*cols).write.mode("overwrite").parquet(
+        tagged.where(~F.col("_on_time")).select(*cols, F.col("_closes_at").alias("WEEK_CLOSE_TS")).write.mode("overwrite").parquet(
             os.path.join(late_dir, f"batch={batch_id}")
         )
         on_time = tagged.where(F.col("_on_time")).select(*cols).withColumn("batch", F.lit(batch_id))
@@ -229,5 +247,7 @@ def on_time_lines(spark: SparkSession, out_dir: str, schema) -> DataFrame:
 
 
 def late_lines(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """Lines set aside because they landed after their week closed."""
-    return spark.read.schema(schema).parquet(os.path.join(out_dir, "late")).select(*schema.fieldNames())
+    """Lines set aside because they landed after their week closed, with that moment as ``WEEK_CLOSE_TS``."""
+    columns = [*schema.fieldNames(), "WEEK_CLOSE_TS"]
+    with_close = T.StructType([*schema.fields, T.StructField("WEEK_CLOSE_TS", T.TimestampType())])
+    return spark.read.schema(with_close).parquet(os.path.join(out_dir, "late")).select(*columns)

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from basketry.operators import approximate, hierarchy, reports
+from basketry.sources import storage
 from basketry.sources.tables import load_tables
 from basketry.plans import runs
 
@@ -44,3 +45,21 @@ def test_weekly_distinct_customers_close_to_exact(spark, data_dir):
     errs = [abs(r.APPROX_CUSTOMERS - r.CUSTOMERS) / r.CUSTOMERS for r in rows]
     assert all(r.LINES == r.L for r in rows)
     assert max(errs) <= 0.15 and sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
+
+
+def test_department_reach_from_stored_summaries(spark, scratch):
+    # 60000 customers on each of 30 days, shifted by 5000 a day; every line is delivered twice.
+    day = F.date_add(F.lit(dt.date(2031, 7, 1)), (F.col("id") % 30).cast("int"))
+    customer = F.floor(F.col("id") / 30) + 5000 * (F.col("id") % 30)
+    lines = spark.range(30 * 60_000).select(day.alias("CALENDAR_DT"), customer.alias("CUSTOMER_CARD_ID"), F.lit("D1").alias("LVL1_ID"))
+    few = spark.createDataFrame([(dt.date(2031, 7, 30), c, "D2") for c in (1, 2, 2, 3)], lines.schema)
+    nowhere = few.withColumn("LVL1_ID", F.lit(None).cast("string"))
+    sketches = approximate.department_day_sketches(lines.unionByName(lines).unionByName(few).unionByName(nowhere))
+    sketches = storage.snapshot(sketches, "reach", scratch)
+    assert sketches.count() == 31 and sketches.columns == ["CALENDAR_DT", "LVL1_ID", "CUSTOMERS"]
+    for first, last in ((1, 1), (3, 12), (1, 30)):
+        got = approximate.department_reach(sketches, dt.date(2031, 7, first), dt.date(2031, 7, last)).collect()
+        reach = {r.LVL1_ID: r.APPROX_CUSTOMERS for r in got}
+        exact = 60_000 + 5000 * (last - first)
+        assert abs(reach["D1"] - exact) <= 0.02 * exact
+        assert reach.get("D2") == (3 if last == 30 else None)

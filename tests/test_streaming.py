@@ -1,13 +1,18 @@
 """Streaming cleaning and customer state against the batch chain, over files landed by the test."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from basketry.operators.customers import customer_status
 from basketry.operators.reports import weekly_banner_sales
 from basketry.plans import jobs, runs
 from basketry.streaming import clean_stream as S
+from basketry.streaming import customer_activity as A
 from compare import normalize_rows, spark_rows
 
 
@@ -70,3 +75,91 @@ def test_upsert_log_takes_each_key_from_its_latest_batch(spark, scratch):
     schema = spark.createDataFrame([], "k bigint, v int").schema
     got = {r.k: r.v for r in S.latest_by_key(spark, log, ["k"], schema).collect()}
     assert got == {1: 11, 2: 100}
+
+
+def test_late_lines_are_kept_once_when_a_batch_is_stopped(spark, scratch, monkeypatch):
+    """Made-up clean lines of one week; the second batch fails after its lines were set aside."""
+    schema = (
+        "YEAR_WK string, NATIONAL_BANNER_DESC string, TRANSACTION_RK bigint, CUSTOMER_CARD_ID bigint, "
+        "SELLING_RETAIL_AMT decimal(18,2), E2E_MARGIN decimal(23,4), LOAD_TS timestamp"
+    )
+    week_end = dt.date(2031, 7, 9)
+    calendar = spark.createDataFrame([("203111", week_end)], "YEAR_WK string, CALENDAR_DT date")
+    closes = dt.datetime(2031, 7, 17)
+    arrivals = [
+        [(1, closes - dt.timedelta(seconds=1)), (2, closes)],
+        [(3, closes + dt.timedelta(days=40)), (3, closes + dt.timedelta(days=40)), (4, closes - dt.timedelta(days=3))],
+    ]
+    landing, out, ckpt = (os.path.join(scratch, name) for name in ("landing", "out", "ckpt"))
+
+    def start():
+        lines = spark.readStream.schema(schema).parquet(landing)
+        return S.start_weekly_banner_sales(lines, calendar, out, ckpt)
+
+    for number, lines in enumerate(arrivals):
+        rows = [("203111", "A", basket, 7, 1, 1, landed) for basket, landed in lines]
+        spark.createDataFrame([(*r[:4], *map(Decimal, r[4:6]), r[6]) for r in rows], schema).coalesce(1).write.mode("append").parquet(landing)
+        if number == 1:
+            with monkeypatch.context() as patch:
+                patch.setattr(S, "weekly_banner_sales", lambda _: 1 / 0)
+                with pytest.raises(Exception, match="division by zero"):
+                    start().awaitTermination()
+            # The batch was running: it had set its late lines aside, but is not committed.
+            assert os.path.isdir(os.path.join(out, "late", "batch=1"))
+            assert not os.path.exists(os.path.join(ckpt, "commits", "1"))
+        start().awaitTermination()
+    late = S.late_lines(spark, out, spark.createDataFrame([], schema).schema)
+    assert sorted(r.TRANSACTION_RK for r in late.collect()) == [2, 3, 3]
+    assert {r.WEEK_CLOSE_TS for r in late.collect()} == {closes}
+    assert [(r.LINES, r.BASKETS) for r in S.read_weekly_banner_sales(spark, out).collect()] == [(2, 2)]
+
+
+def test_customers_lapse_without_lines_of_their_own(spark, scratch):
+    """Made-up purchases: quiet customers lapse while others go on buying, and late lines join stretches."""
+    schema = "CUSTOMER_CARD_ID bigint, CALENDAR_DT date, SELLING_RETAIL_AMT decimal(18,2), LOAD_TS timestamp"
+    start = dt.date(2031, 1, 1)
+    batches = [
+        [(1, 0, 5, 1), (2, 0, 5, 1), (2, 170, 5, 171), (3, 0, -5, 1), (5, 10, 5, 11)],
+        [(4, 180, 5, 180), (4, 180, 5, 180)],
+        [(2, 85, 5, 200), (1, 199, 5, 200), (5, 3, 5, 150)],  # the last line is read long after later arrivals
+        [(4, 290, 5, 290)],
+    ]
+    landing, out, ckpt = (os.path.join(scratch, name) for name in ("landing", "activity", "ckpt"))
+    lines, active = [], []
+    for batch in batches:
+        rows = [
+            (customer, start + dt.timedelta(days=day), Decimal(amount), dt.datetime(2031, 1, 1) + dt.timedelta(days=landed))
+            for customer, day, amount, landed in batch
+        ]
+        lines += rows
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        updates = A.customer_activity_updates(spark.readStream.schema(schema).parquet(landing))
+        S.start_upserts(updates, out, ckpt).awaitTermination()  # each run goes on from the stored state
+        active.append({r.CUSTOMER_CARD_ID for r in A.current_activity(spark, out).collect() if r.IS_ACTIVE})
+    assert active == [{2}, {2, 4}, {1, 2, 4}, {4}]
+    end = start + dt.timedelta(days=290)
+    lapses = A.customer_lapses(A.current_activity(spark, out), end)
+    day = lambda n: start + dt.timedelta(days=n)
+    assert sorted(map(tuple, lapses.collect())) == [
+        (1, day(0), day(0), day(85)),
+        (1, day(199), day(199), day(284)),
+        (2, day(0), day(170), day(255)),
+        (4, day(180), day(180), day(265)),
+        (4, day(290), day(290), None),
+        (5, day(3), day(10), day(95)),
+    ]
+    table = spark.createDataFrame([r[:3] for r in lines], "CUSTOMER_CARD_ID bigint, CALENDAR_DT date, SELLING_RETAIL_AMT decimal(18,2)")
+    for date in (day(201), day(260), day(289)):  # nothing arrives between these dates
+        known = customer_status(table.where(F.col("CALENDAR_DT") <= date), date)
+        expected = {r.CUSTOMER_CARD_ID for r in known.where("IS_ACTIVE = 1").collect()}
+        valid = lapses.where((F.col("ACTIVE_FROM") <= date) & (F.col("LAPSED_DT").isNull() | (F.col("LAPSED_DT") > date)))
+        assert {r.CUSTOMER_CARD_ID for r in valid.collect()} == expected
+
+
+def test_stored_lookups_leave_no_aggregate_to_the_batches(spark, data_dir):
+    ctx = runs.RegionContext(spark, os.path.join(data_dir, "sf0.001"))
+    lookups = S.stored_lookups(ctx.tables, ctx.params, ctx.ad_calendar, ctx.outputs.snapshots)
+    steps = jobs.clean_chain_steps(ctx.tables, ctx.params, ctx.ad_calendar, ctx.hierarchy, **lookups)
+    assert same(steps["with_margin"], ctx.clean)
+    plan = steps["with_customer"]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
