@@ -11,7 +11,7 @@ def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
     ``COPIES`` is the difference. Rows count +1 in one version and -1 in the
     other, so a single aggregate compares them, NULLs equal and repeats
-    included. Versions bucketed alike are compared bucket by bucket.
+    included.
     """
     signed = after.withColumn("_copies", F.lit(1)).unionByName(before.withColumn("_copies", F.lit(-1)))
     more = signed.groupBy(*after.columns).agg(F.sum("_copies").alias("_copies")).where(F.col("_copies") != 0)

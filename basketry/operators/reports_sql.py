@@ -295,9 +295,7 @@ GROUP BY a.LVL2_ID, b.LVL2_ID""",
 
 PRICE_ELASTICITY_SQL = over_clean(
     """SELECT MASTER_ARTICLE, PRICE_UNITS, count(*) AS OBSERVATIONS,
-       CASE WHEN count(DISTINCT p) > 1 THEN round(
-         (count(*) * sum(ln(v) * ln(p)) - sum(ln(v)) * sum(ln(p)))
-         / (count(*) * sum(ln(p) * ln(p)) - sum(ln(p)) * sum(ln(p))), 6) END AS ELASTICITY
+       CASE WHEN count(DISTINCT p) > 1 THEN round(regr_slope(ln(v), ln(p)), 6) END AS ELASTICITY
 FROM (SELECT *, floor((200 * cents + amount) / (2 * amount)) / 100 AS p, amount / 100 AS v FROM weekly)
 WHERE p > 0 GROUP BY MASTER_ARTICLE, PRICE_UNITS""",
     [

@@ -479,4 +479,6 @@ def customer_value_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from basketry.operators.value_model import customer_value_model as model
 
     ctx = RegionContext(spark, tables_dir)
-    return model(ctx.clean, ctx.params.as_of)
+    # Training and scoring both read the purchases several times.
+    purchases = ctx.clean.select("CUSTOMER_CARD_ID", "CALENDAR_DT", "TRANSACTION_RK", "SELLING_RETAIL_AMT")
+    return model(storage.snapshot(purchases, "purchases", ctx.outputs.snapshots), ctx.params.as_of)

@@ -33,7 +33,7 @@ from basketry.operators.transactions import card_map
 from basketry.params import RunParams
 from basketry.plans.jobs import clean_chain_steps, window_costs
 from basketry.sources.schemas import TXN_LINES
-from basketry.sources.storage import snapshot
+from basketry.sources.storage import replace_table, snapshot
 from basketry.sources.tables import RetailTables
 
 # A week closes this many days after its last day; later lines are late.
@@ -111,6 +111,16 @@ def latest_by_key(spark: SparkSession, table_dir: str, keys: list[str], schema)
     return latest.select(*keys, "_row.*").select(*schema.fieldNames())
 
 
+def compact(spark: SparkSession, table_dir: str, keys: list[str], schema) -> None:
+    """Rewrite an upsert log as one folder with each key's current row, while no stream writes it.
+
+    The new folder sorts before all batches, so later ones, and a last one
+    that is run again, still take precedence.
+    """
+    current = latest_by_key(spark, table_dir, keys, schema).withColumn("batch", F.lit(-1))
+    replace_table(current, table_dir, partition_by=["batch"], cluster=False)
+
+
 def start_upserts(updates: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Stream a keyed aggregate in update mode into an upsert log at ``table_dir``."""
     return (

@@ -24,7 +24,7 @@ def test_restating_follows_the_dimensions(spark, data_dir):
     again = jobs.restate_clean_transactions(tables.outlets, tables.cost_weeks, ctx.hierarchy, path)
     assert normalize_rows(spark_rows(again, stored.columns)) == before
     # Other categories, doubled margins and one item less than before.
-    gone = stored.groupBy("ITEM_SK").count().orderBy("count", "ITEM_SK").first().ITEM_SK
+    gone = again.groupBy("ITEM_SK").count().orderBy("count", "ITEM_SK").first().ITEM_SK
     changed = ctx.hierarchy.where(F.col("ITEM_SK") != gone).withColumn("LVL2_ID", F.concat(F.lit("new "), "LVL2_ID"))
     costs = tables.cost_weeks.withColumn("E2E_MARGIN", (2 * F.col("E2E_MARGIN")).cast("decimal(10,2)"))
     expected = jobs.clean_lines(

@@ -75,6 +75,10 @@ def test_upsert_log_takes_each_key_from_its_latest_batch(spark, scratch):
     schema = spark.createDataFrame([], "k bigint, v int").schema
     got = {r.k: r.v for r in S.latest_by_key(spark, log, ["k"], schema).collect()}
     assert got == {1: 11, 2: 100}
+    S.compact(spark, log, ["k"], schema)
+    assert [name for name in os.listdir(log) if name.startswith("batch=")] == ["batch=-1"]
+    S._write_batch(spark.createDataFrame([(1, 12)], "k bigint, v int"), log, 12)
+    assert {r.k: r.v for r in S.latest_by_key(spark, log, ["k"], schema).collect()} == {1: 12, 2: 100}
 
 
 def test_late_lines_are_kept_once_when_a_batch_is_stopped(spark, scratch, monkeypatch):
