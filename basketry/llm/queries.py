@@ -86,7 +86,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 5) == 0
     labels = _table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit(documents.join(labels, "doc_id"))
+    model = toxicity.fit(documents, labels)
     scored = documents.select(
         "doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score")
     )

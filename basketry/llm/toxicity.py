@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.samples import sample_per_class
+from basketry.llm.staging import Staging
 
 LETTERS = regex.compile(r"\p{L}+")
 STEMS = (4, 5, 6, 7, 8)
@@ -133,18 +133,31 @@ def linear_classifier(votes: np.ndarray, target: np.ndarray, steps: int = 400, r
     return weights, constant
 
 
-def fit(labelled: DataFrame, most_documents: int = 10_000) -> ToxicityModel:
-    """Model from ``doc_id``, ``text`` and ``toxic`` (0/1), up to ``most_documents`` rows of each label.
+def labelled_sample(documents: DataFrame, labels: DataFrame, totals: dict[int, int], most_documents: int) -> DataFrame:
+    """Texts of about ``most_documents`` documents of each label, those with the smallest id hashes.
+
+    Ids are chosen before any text is read. Their number is bounded, so they
+    are sent to the documents, and no text is moved.
+    """
+    part = F.lit(0.0)
+    for label, total in totals.items():
+        part = F.when(F.col("toxic") == label, min(1.0, most_documents / total)).otherwise(part)
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5  # evenly spread from 0 to 1
+    return documents.select("doc_id", "text").where("text is not null").join(F.broadcast(labels.where(draw < part)), "doc_id")
+
+
+def fit(documents: DataFrame, labels: DataFrame, most_documents: int = 10_000) -> ToxicityModel:
+    """Model from ``doc_id`` and ``text`` of documents, and ``doc_id`` and ``toxic`` (0/1) of some of them.
 
     Labels pick the lexicon and give the share of toxic texts; everything after that learns from the votes. The
-    share is counted over all rows, and a sampled row weighs as many rows as it stands for. Rows
-    with a null id, text or label are left out. Without toxic rows the score
-    is the same low value for every text.
+    share is counted over all labels. Texts are taken from about ``most_documents`` documents of each label,
+    and each weighs as many as it stands for. Rows with a null id, text or label are left out, repeated
+    rows count each time. Without toxic rows the score is the same low value for every text.
     """
-    usable = labelled.where("doc_id is not null and text is not null and toxic is not null")
-    chosen = sample_per_class(usable.select("doc_id", "toxic"), "toxic", most_documents).select("doc_id")
-    rows = usable.join(chosen, "doc_id", "left_semi").select("doc_id", "text", "toxic")
+    usable = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
     totals = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    staging = Staging(documents.sparkSession, "toxicity")
+    rows = staging.store(labelled_sample(documents, usable, totals, most_documents), "sample")
     sampled = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     stands_for = {label: totals[label] / n for label, n in sampled.items()}
     clean_weight = stands_for.get(0, 1.0) / stands_for.get(1, 1.0)

@@ -94,8 +94,8 @@ def test_toxic_share_does_not_depend_on_the_sample(spark):
     rows = [(i, "grubby vile", 1) for i in range(40)]
     rows += [(100 + i, "grubby day" if i < 20 else "sunny day", 0) for i in range(800)]
     labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
-    assert list(toxicity.fit(labelled).lexicon) == ["vile"]
-    assert list(toxicity.fit(labelled, most_documents=40).lexicon) == ["vile"]
+    assert list(toxicity.fit(labelled, labelled).lexicon) == ["vile"]
+    assert list(toxicity.fit(labelled, labelled, most_documents=40).lexicon) == ["vile"]
 
 
 def test_languages_and_toxicity_hold_out_of_sample(spark, data_dir):
