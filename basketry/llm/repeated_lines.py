@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.staging import Staging
-from basketry.llm.words import WORD, lines_of
+from basketry.llm.words import WORD, lines_of, once, words_of
 
 RUN_COLUMNS = ["doc_id", "first_line", "last_line", "copy_of"]
 
@@ -36,15 +36,55 @@ def _ranked(groups: DataFrame, keys: list[str]) -> DataFrame:
     return groups.orderBy(*keys).withColumn("new_rank", F.monotonically_increasing_id())
 
 
+def _shortest_stretches(suffixes: DataFrame, min_words: int) -> DataFrame:
+    """The shortest stretches of ``min_words`` words from each line on and up to each line: ``at`` and ``lines``.
+
+    Every line of a repeated run with enough words lies in one of them that
+    is inside the run.
+    """
+    near = Window.partitionBy("doc_id").orderBy("at")
+
+    def reaches(first, last) -> Column:
+        # Every line has a word, so no stretch needs more than `min_words` lines.
+        sizes = range(1, min_words + 1)
+        return F.coalesce(*[F.when(F.sum("words").over(near.rangeBetween(first(n), last(n))) >= min_words, n) for n in sizes])
+
+    both = suffixes.select(
+        "doc_id",
+        "at",
+        reaches(lambda n: 0, lambda n: n - 1).alias("onward"),
+        reaches(lambda n: 1 - n, lambda n: 0).alias("back"),
+    )
+    ends = F.array(
+        F.struct("at", F.col("onward").alias("lines")),
+        F.struct((F.col("at") - F.col("back") + 1).alias("at"), F.col("back").alias("lines")),
+    )
+    return both.select("doc_id", F.inline(ends)).where("lines is not null").distinct()
+
+
+def _later(stretches: DataFrame, same: list[str], lines: Column) -> DataFrame:
+    """Those of the ``stretches`` that are not the first with their values of ``same``, as runs of ``lines`` lines."""
+    originals = stretches.groupBy(*same).agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    return (
+        stretches.join(originals, same)
+        .where(F.struct("doc_id", "at") > F.col("first"))
+        .select(
+            "doc_id",
+            F.col("at").alias("first_line"),
+            (F.col("at") + lines - 1).alias("last_line"),
+            F.col("first.doc_id").alias("copy_of"),
+        )
+    )
+
+
 def repeated_runs(documents: DataFrame, min_words: int = 5) -> DataFrame:
     """Later copies of repeated line runs: ``doc_id``, ``first_line``, ``last_line``, ``copy_of``.
 
     Lines are counted from 0 among the document's lines that hold a word. A
-    run counts if some stretch of 1, 2, 4, 8, ... of its lines occurs earlier
-    (by ``doc_id``, then line) and has at least ``min_words`` words;
-    overlapping stretches are merged, so the rows of a document are its
-    maximal runs. ``copy_of`` is the document where the run's longest
-    stretch occurs first. Documents without ``doc_id`` or text have no runs.
+    stretch of lines of any length counts if it occurs earlier (by ``doc_id``,
+    then line) and has at least ``min_words`` words; overlapping stretches
+    are merged, so the rows of a document are its maximal runs. ``copy_of``
+    is the document where the run's longest stretch occurs first. Documents without ``doc_id`` or text have no runs.
     Repeated rows of one document count as one document.
     """
     staging = Staging(documents.sparkSession, "line-runs")
@@ -57,7 +97,7 @@ def repeated_runs(documents: DataFrame, min_words: int = 5) -> DataFrame:
             # Two hashes with different seeds make a 128-bit id.
             F.xxhash64("line").alias("id"),
             F.xxhash64(F.lit(1), "line").alias("id_2"),
-            F.size(F.split("line", " ")).alias("words"),
+            F.size(words_of(F.col("line"))).alias("words"),
         )
     )
     lines = staging.store(lines, "lines")
@@ -66,21 +106,17 @@ def repeated_runs(documents: DataFrame, min_words: int = 5) -> DataFrame:
         "doc_id", "at", "words", F.col("new_rank").alias("rank")
     )
     suffixes = staging.store(suffixes, "suffixes")
+    shortest = staging.store(_shortest_stretches(suffixes, min_words), "shortest")
     copies, length = [], 1
     while not suffixes.isEmpty():
-        originals = suffixes.groupBy("rank").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-        later = (
-            suffixes.where(F.col("words") >= min_words)
-            .join(originals, "rank")
-            .where(F.struct("doc_id", "at") > F.col("first"))
-            .select(
-                "doc_id",
-                F.col("at").alias("first_line"),
-                (F.col("at") + (length - 1)).alias("last_line"),
-                F.col("first.doc_id").alias("copy_of"),
-            )
-        )
-        copies.append(staging.store(later, "copies"))
+        copies.append(staging.store(_later(suffixes.where(F.col("words") >= min_words), ["rank"], F.lit(length)), "copies"))
+        if 1 < length < min_words:
+            # A stretch between this length and the next is known by its first and its last lines of this length.
+            between = shortest.where((F.col("lines") > length) & (F.col("lines") < 2 * length))
+            between = between.withColumn("end_at", F.col("at") + F.col("lines") - length)
+            ends = suffixes.select("doc_id", F.col("at").alias("end_at"), F.col("rank").alias("end_rank"))
+            between = between.join(suffixes.drop("words"), ["doc_id", "at"]).join(ends, ["doc_id", "end_at"])
+            copies.append(staging.store(_later(between, ["lines", "rank", "end_rank"], F.col("lines")), "copies"))
         # The suffix that starts `length` lines further on in the same document, if it is repeated too.
         there = Window.partitionBy("doc_id").orderBy("at").rangeBetween(length, length)
         pairs = suffixes.select(
@@ -127,8 +163,8 @@ def _merged(stretches: DataFrame) -> DataFrame:
 def without_repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     """``documents`` with the later copies of repeated line runs cut out of ``text``.
 
-    Adds ``removed_lines`` (int, replacing a column of that name). Blank lines
-    stay. A text without repeated runs, and a null text, stays as it is.
+    Adds ``removed_lines`` (int, replacing a column of that name; blank lines
+    don't count). Blank lines stay, except inside a run. A text without repeated runs, and a null text, stays as it is.
     """
     runs = (
         repeated_runs(documents, min_words)
@@ -137,18 +173,30 @@ def without_repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFram
     )
     joined = documents.join(runs, documents["doc_id"] == runs["_run_doc"], "left").drop("_run_doc")
 
-    def place(line: Column, i: Column) -> Column:
-        """Each line with its number among the lines that hold a word; blank lines have none."""
+    def numbered(line: Column, i: Column) -> Column:
         return F.struct(line.alias("line"), i.alias("at"))
 
-    def kept(spoken: Column) -> Column:
-        return F.filter(
-            F.transform(spoken, place),
-            lambda x: ~F.exists("_runs", lambda r: x["at"].between(r["first_line"], r["last_line"])),
-        )
+    def without_runs(lines: Column) -> Column:
+        """The lines outside the runs; a run covers the blank lines inside it."""
+        spoken = F.filter(F.transform(lines, numbered), lambda x: x["line"].rlike(WORD))
+
+        def cut(at: Column) -> Column:
+            covered = F.transform(
+                "_runs",
+                lambda r: F.struct(
+                    F.get(at, r["first_line"])["at"].alias("first"), F.get(at, r["last_line"])["at"].alias("last")
+                ),
+            )
+
+            def outside(runs: Column) -> Column:
+                return F.filter(lines, lambda _, i: ~F.exists(runs, lambda r: i.between(r["first"], r["last"])))
+
+            return once(covered, outside)
+
+        return once(spoken, cut)
 
     removed = F.aggregate("_runs", F.lit(0), lambda n, r: n + r["last_line"] - r["first_line"] + 1)
-    remaining = F.array_join(F.transform(kept(_spoken_lines(F.col("text"))), lambda x: x["line"]), "\n")
+    remaining = F.array_join(once(lines_of(F.col("text")), without_runs), "\n")
     return joined.withColumns(
         {
             "text": F.when(F.col("_runs").isNull(), F.col("text")).otherwise(remaining),
@@ -162,7 +210,7 @@ def deduplicated_documents(documents: DataFrame, min_words: int = 5) -> DataFram
 
     A document that consisted of copied lines only is gone; one that was empty before stays.
     """
-    cut = without_repeated_lines(documents, min_words).where("removed_lines = 0 or text != ''")
+    cut = without_repeated_lines(documents, min_words).where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         cut = cut.withColumn(

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from basketry.llm.line_rules import clean_documents, judge_lines
 from basketry.llm.repeated_lines import deduplicated_documents, repeated_runs, without_repeated_lines
 
@@ -38,29 +40,29 @@ def test_poor_lines_go_and_clean_documents_stay(docs):
 
 
 def brute_runs(texts, min_words):
-    """Lines covered by a stretch of 1, 2, 4, ... lines that occurs earlier and has enough words."""
+    """Lines covered by a stretch of any length that occurs earlier and has enough words."""
     lines = [[x for x in (t or "").split("\n") if x.strip()] for t in texts]
-    gone, length = set(), 1
-    while length <= max(map(len, lines), default=0):
+    gone = set()
+    for length in range(1, max(map(len, lines), default=0) + 1):
         seen = set()
         for d, own in enumerate(lines):
             for i in range(len(own) - length + 1):
                 stretch = tuple(own[i : i + length])
-                if stretch in seen and sum(len(x.split(" ")) for x in stretch) >= min_words:
+                if stretch in seen and len(re.findall(r"[^ \t-\r]+", "\n".join(stretch))) >= min_words:
                     gone |= {(d, i + k) for k in range(length)}
                 seen.add(stretch)
-        length *= 2
     return gone
 
 
-def test_repeated_runs_equal_brute_force(docs):
+@pytest.mark.parametrize("min_words", [5, 1, 8])
+def test_repeated_runs_equal_brute_force(docs, min_words):
     random.seed(5)
-    pool = ["Yes.", "No no.", "One two three four five.", "A line of six words here.", "Short one.", ""]
+    pool = ["Yes.", "No no.", "two\twords", "a    b", "six\twords\twith\ttabs\tbetween\tthem", "One two three four five.", "A line of six words here.", "Short one.", ""]
     texts = ["\n".join(random.choice(pool) for _ in range(random.randint(0, 12))) for _ in range(25)]
     texts += [PROSE + "\n" + texts[3], PROSE, PROSE, None]
-    runs = repeated_runs(docs(texts)).collect()
+    runs = repeated_runs(docs(texts), min_words).collect()
     got = {(r.doc_id, i) for r in runs for i in range(r.first_line, r.last_line + 1)}
-    assert got == brute_runs(texts, 5)
+    assert got == brute_runs(texts, min_words)
     assert all(r.copy_of <= r.doc_id for r in runs)
 
 
@@ -70,3 +72,11 @@ def test_first_copy_stays_and_copied_documents_go(docs):
     assert cut == {0: (PROSE, 0), 1: ("New words stand here now.", 1), 2: ("", 1), 3: ("", 0), 4: (None, 0)}
     assert {r.doc_id for r in deduplicated_documents(docs(texts)).collect()} == {0, 1, 3, 4}
     assert without_repeated_lines(docs([])).count() == 0
+
+
+def test_blank_lines_outside_a_run_stay(docs):
+    menu = "Home page\nAbout\n\nus Contact"
+    texts = [menu, "First.\n\nSecond.\n\n" + menu + "\n\n\tThird.\n", menu + "\n\n"]
+    cut = {r.doc_id: r.text for r in without_repeated_lines(docs(texts)).collect()}
+    assert cut == {0: menu, 1: "First.\n\nSecond.\n\n\n\tThird.\n", 2: "\n"}
+    assert {r.doc_id for r in deduplicated_documents(docs(texts)).collect()} == {0, 1}
