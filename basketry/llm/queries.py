@@ -67,8 +67,9 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_with_shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents that share a passage of 50 words or more with another, with their class and number of links."""
-    return passages.passage_classes(passages.shared_passages(_table(spark, sf_dir, "documents")))
+    """Class of every document by passages of 50 words or more that it shares with others, and number of links."""
+    documents = _table(spark, sf_dir, "documents")
+    return passages.passage_classes(passages.shared_passages(documents), documents)
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
