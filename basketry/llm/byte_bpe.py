@@ -30,6 +30,9 @@ SPLIT_PATTERN = (
 # digit into another kind, or past anything else into white space, and none looks back.
 SURE_END = regex.compile(r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=\S)(?=\s)")
 
+# The pattern's engine tries every end of a run of white space and gives up on very long ones.
+LONG_SPACE = regex.compile(r"\s{10000,}")
+
 LEAF_CHARS = 8192
 FIRST_WINDOW = 64
 
@@ -42,9 +45,23 @@ class Codec:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.leaf_chars = leaf_chars
         self.token_bytes = {rank: token for token, rank in ranks.items()}
-        self._leaf = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        self._matches, self._one_match = (
+            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            for name, pattern in (("split", SPLIT_PATTERN), ("whole", r"(?s:.+)"))
+        )
+
+    def _leaf(self, text: str) -> list[int]:
+        """Encodes a text at once; long runs of white space are split off by rule.
+
+        The split pattern takes such a run whole at the end of a text, and
+        without its last character before anything else.
+        """
+        ids, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids += self._matches(text[start : run.start()]) + self._one_match(text[run.start() : end])
+            start = end
+        return ids + self._matches(text[start:])
 
     def encode(self, text: str) -> list[int]:
         if len(text) <= self.leaf_chars:
