@@ -97,7 +97,8 @@ def summarise(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frame = re.compile(f"{re.escape(template.open)}([^\n]*)\n(.*){re.escape(template.close)}", re.DOTALL)
+        # A turn ends at the first closing string, as for any reader that sees the text alone.
+        frame = re.compile(f"{re.escape(template.open)}([^\n]*)\n(.*?){re.escape(template.close)}", re.DOTALL)
         current, done = None, []
 
         def close() -> None:
@@ -112,7 +113,7 @@ def summarise(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
                         close()
                     current = [key, 0, hashlib.sha256(), 0, hashlib.sha256(), 0, True]
                 written = "".join(s["text"] for s in segments)
-                role, text = map(template.unescape, frame.fullmatch(written).groups())
+                role, text = map(template.unescape, frame.match(written).groups())
                 learned = "".join(template.unescape(s["text"]) for s in segments if s["loss"])
                 current[1] += 1
                 current[2].update(f"{role}\n{text}\n".encode())
