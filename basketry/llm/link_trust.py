@@ -53,7 +53,8 @@ def spread(edges: DataFrame, seeds: DataFrame, staging: Staging, follow: float,
     ``edges`` has ``src``, ``dst`` and ``weight``. Weights that sum to 1 for
     each ``src`` share its rank out (personalised PageRank); weights that sum
     to 1 for each ``dst`` give it the mean of the ranks that reach it.
-    Ends early once no rank changes by more than ``least``.
+    Ends once no rank changes by more than ``least``; changes shrink by ``follow``
+    in every step, so ``steps`` only guards against a ``follow`` close to 1.
     """
     start = seeds.where("seed > 0").select("host", (F.col("seed") * (1 - follow)).alias("rank"))
     ranks = start = staging.store(start, "seeds")
@@ -74,7 +75,7 @@ def judge_pages(
     pages: DataFrame,
     rules: Sequence[Rule],
     follow: float = 0.85,
-    steps: int = 30,
+    steps: int = 200,
     least: float = 1e-4,
     threshold: float = 0.5,
 ) -> DataFrame:
@@ -86,7 +87,8 @@ def judge_pages(
     every page is blocked. Distrust of a host comes from the share of its own
     links to other hosts that lead to distrusted ones. Hosts nobody vouches for or warns of are allowed,
     and so are pages without a host. Only absolute links count: others stay on
-    their host. Null html has no links.
+    their host. Null html has no links. Of rules of equal length that fit, the
+    first given wins. Repeated pages each have their row.
     """
     staging = Staging(pages.sparkSession, "link-trust")
     located = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,25 @@ def test_rules_win_and_links_decide_the_rest(spark):
     assert out[2].trust > 0 and (out[1].host, out[3].path) == ("good.org", "/a")
 
 
+def test_trust_and_distrust_solve_their_equations(spark):
+    r, n, follow = random.Random(3), 12, 0.5
+    links = np.array([[r.choice([0, 0, 1, 2]) * (i != j) for j in range(n)] for i in range(n)], float)
+    links[4] = 0  # a host without links
+    html = ["".join(f'<a href="//H{j}.io/">x</a>' * int(links[i, j]) for j in range(n)) for i in range(n)]
+    pages = spark.createDataFrame([(i, f"http://h{i}.io/", html[i]) for i in range(n)], "page_id int, url string, html string")
+    rules = [Rule("allow", "h0.io/"), Rule("block", "h0.io/"), Rule("allow", "h1.io/"), Rule("block", "h2.io/")]
+    out = judge_pages(pages, rules, follow=follow, least=1e-3).orderBy("page_id").collect()
+    share = links / np.maximum(links.sum(1, keepdims=True), 1)
+    allowed, blocked = np.eye(n)[0] + np.eye(n)[1], np.eye(n)[2]
+    trust = np.linalg.solve(np.eye(n) - follow * share.T, (1 - follow) * allowed)
+    distrust = np.linalg.solve(np.eye(n) - follow * share, (1 - follow) * blocked)
+    assert np.allclose([row.trust for row in out], trust, atol=3e-3)
+    assert np.allclose([row.distrust for row in out], distrust, atol=3e-3)
+    assert distrust[3:].max() > 0.05 and trust[3:].max() > 0.05
+    assert out[0].verdict == "allow"
+    assert judge_pages(pages.limit(0), rules).count() == 0
+
+
 def test_every_host_of_a_link_farm_is_blocked(spark):
     def links(*hosts):
         return " ".join(f'<a href="https://{host}/">x</a>' for host in hosts)
