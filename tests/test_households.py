@@ -1,6 +1,9 @@
 """Connected households against a brute-force union-find on small made-up links."""
 
-from basketry.operators.households import customer_identity_components
+import random
+
+from basketry.llm.staging import Staging
+from basketry.operators.households import connected_components, customer_identity_components
 from basketry.sources import schemas
 
 
@@ -45,3 +48,24 @@ def test_components_match_union_find(spark):
     got = {r.CUSTOMER_CARD_ID: (r.HOUSEHOLD_ID, r.IDS_IN_HOUSEHOLD) for r in customer_identity_components(cards, lines).collect()}
     assert got == brute_force(card_rows, line_rows)
     assert got[215 - 4] == (200, 12)
+
+
+def test_long_chains_take_few_rounds_and_small_plans(spark, monkeypatch):
+    # Made-up nodes in random order, each linked to the next.
+    nodes = list(range(2000))
+    random.Random(5).shuffle(nodes)
+    edges = spark.createDataFrame([(str(a), str(b)) for a, b in zip(nodes, nodes[1:])], "src string, dst string")
+    sizes = []
+    store = Staging.store
+
+    def measured(staging, df, name):
+        stored = store(staging, df, name)
+        sizes.append(int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+        return stored
+
+    monkeypatch.setattr(Staging, "store", measured)
+    labels = connected_components(edges)
+    assert labels.count() == 2000
+    assert {r.label for r in labels.select("label").distinct().collect()} == {"0"}
+    assert 0 < len(sizes) <= 16
+    assert max(sizes) < 10_000_000
