@@ -113,10 +113,15 @@ def card_map_conflicts(card_links: DataFrame, txn_lines: DataFrame) -> DataFrame
 
 
 def txn_duplicate_lines(txn_lines: DataFrame) -> DataFrame:
-    """Raw lines delivered more than once (all columns equal, NULLs equal), with copy counts."""
+    """Raw lines delivered more than once (all columns equal, NULLs equal), with copy counts.
+
+    Few lines have copies, so counting them where they are read would only
+    fill that task's memory. They are counted after the lines were dealt out.
+    """
     cols = TXN_LINES.fieldNames()
     return (
-        txn_lines.groupBy(*cols)
+        txn_lines.repartition(*cols)
+        .groupBy(*cols)
         .agg(F.count("*").alias("COPIES"))
         .where(F.col("COPIES") > 1)
         .select(*cols, "COPIES")

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from basketry.functions.fiscal import python_fiscal_year_start
-from basketry.operators import calendar, customers, hierarchy, transactions
+from basketry.operators import calendar, customers, hierarchy, quality, transactions
 from basketry.sources import schemas
 
 D = dt.date
@@ -270,3 +270,9 @@ def test_numeric_parent_ties_order_by_value(spark):
     ]
     out = hierarchy.hierarchy_resolve(_baskets(spark, rows)).collect()
     assert len(out) == 1 and out[0].ITEM_NO == 9 and out[0].MASTER_ARTICLE == 100
+
+
+def test_copies_are_counted_only_after_lines_were_dealt_out(spark):
+    lines = spark.createDataFrame([tuple(None for _ in schemas.TXN_LINES)], schemas.TXN_LINES)
+    plan = quality.txn_duplicate_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[-1]
