@@ -134,3 +134,18 @@ def test_read_table_rejects_mistyped_column(spark, scratch):
     spark.createDataFrame([("x",)], "CUSTOMER_SK string").write.parquet(path)
     with pytest.raises(tables.SchemaMismatch):
         tables.read_txn_lines(spark, path)
+
+
+def test_a_handful_of_partitions_is_written_without_sorting(spark, scratch, monkeypatch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during, writer = spark.conf.get(name), [], storage._writer
+
+    def noted(*args):
+        during.append(int(spark.conf.get(name)))
+        return writer(*args)
+
+    monkeypatch.setattr(storage, "_writer", noted)
+    rows = spark.range(100).selectExpr("id", "id % 2 = 0 AS even")
+    written = storage.replace_table(rows, scratch, partition_by=["even"], cluster=False)
+    assert during[0] >= 2 and spark.conf.get(name) == before
+    assert sorted(written.collect()) == sorted(rows.collect())
