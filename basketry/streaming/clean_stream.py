@@ -79,9 +79,13 @@ def stored_lookups(
 def start_clean_lines(
     clean: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Append clean lines to the table at ``sink_dir``, partitioned by sale day, exactly once."""
+    """Append clean lines to the table at ``sink_dir``, partitioned by sale day, exactly once.
+
+    Each batch gathers the lines of a day first, so it adds one file a day and not one for each task.
+    """
     writer = (
-        clean.writeStream.format("parquet")
+        clean.repartition("CALENDAR_DT")
+        .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("CALENDAR_DT")
         .option("checkpointLocation", checkpoint_dir)

@@ -167,3 +167,14 @@ def test_stored_lookups_leave_no_aggregate_to_the_batches(spark, data_dir):
     assert same(steps["with_margin"], ctx.clean)
     plan = steps["with_customer"]._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan
+
+
+def test_a_batch_adds_one_file_for_each_day(spark, scratch):
+    # Made-up lines: four landed files that all hold the same two days.
+    rows = spark.range(80, numPartitions=4).selectExpr("id", "date_add(DATE'2031-01-01', int(id % 2)) AS CALENDAR_DT")
+    landed, sink = os.path.join(scratch, "landed"), os.path.join(scratch, "sink")
+    rows.write.parquet(landed)
+    stream = spark.readStream.schema(rows.schema).parquet(landed)
+    S.start_clean_lines(stream, sink, os.path.join(scratch, "log")).awaitTermination()
+    days = [d for d in os.listdir(sink) if d.startswith("CALENDAR_DT=")]
+    assert [len([f for f in os.listdir(os.path.join(sink, d)) if f.endswith(".parquet")]) for d in days] == [1, 1]
