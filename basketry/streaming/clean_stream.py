@@ -198,7 +198,8 @@ def process_weekly_batch(
         )
         on_time = tagged.where(F.col("_on_time")).select(*cols).withColumn("batch", F.lit(batch_id))
         (
-            on_time.write.mode("overwrite")
+            on_time.repartition("YEAR_WK")  # one file a week, not one for each task
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("YEAR_WK", "batch")
             .parquet(on_time_dir)

@@ -178,3 +178,16 @@ def test_a_batch_adds_one_file_for_each_day(spark, scratch):
     S.start_clean_lines(stream, sink, os.path.join(scratch, "log")).awaitTermination()
     days = [d for d in os.listdir(sink) if d.startswith("CALENDAR_DT=")]
     assert [len([f for f in os.listdir(os.path.join(sink, d)) if f.endswith(".parquet")]) for d in days] == [1, 1]
+
+
+def test_a_weekly_batch_adds_one_file_for_each_week(spark, scratch):
+    columns = "YEAR_WK string, LOAD_TS timestamp, NATIONAL_BANNER_DESC string, TRANSACTION_RK bigint, CUSTOMER_CARD_ID bigint, " \
+        "SELLING_RETAIL_AMT decimal(18,2), E2E_MARGIN decimal(23,4)"
+    # Made-up lines of two weeks, spread over several tasks.
+    load = dt.datetime(2031, 1, 1)
+    lines = spark.createDataFrame([(f"20310{i % 2}", load, "A", i, i, None, None) for i in range(80)], columns).repartition(4)
+    closes = lines.selectExpr("YEAR_WK", "LOAD_TS + INTERVAL 1 DAY AS _closes_at").distinct()
+    on_time, late, weekly = (os.path.join(scratch, name) for name in ("on_time", "late", "weekly"))
+    S.process_weekly_batch(lines, 0, closes, on_time, late, weekly)
+    weeks = [os.path.join(on_time, d, "batch=0") for d in os.listdir(on_time) if d.startswith("YEAR_WK=")]
+    assert [len([f for f in os.listdir(w) if f.endswith(".parquet")]) for w in weeks] == [1, 1]
