@@ -91,32 +91,37 @@ def txn_with_customer(lines: DataFrame, cards: DataFrame) -> DataFrame:
     return lines.join(ids, "CUSTOMER_CARD_SK", "inner").select(*cols, "CUSTOMER_CARD_ID")
 
 
-def txn_with_calendar(lines: DataFrame, ad_calendar: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def txn_with_calendar(
+    lines: DataFrame, ad_calendar: DataFrame, by: tuple[str, ...] = (), columns: list[str] = LINE_CALENDAR_COLUMNS
+) -> DataFrame:
     """Pair each line with every repaired calendar row of its day; drop days the calendar lacks.
 
     ``by`` adds join keys, such as ``REGION_DESC`` when one calendar frame
-    holds the calendars of several regions.
+    holds the calendars of several regions. ``columns`` are those to add.
     """
     cols = lines.columns
     keys = [*by, "CALENDAR_DT"]
-    cal = ad_calendar.select(*keys, *LINE_CALENDAR_COLUMNS)
-    return lines.join(cal, keys, "inner").select(*cols, *LINE_CALENDAR_COLUMNS)
+    return lines.join(ad_calendar.select(*keys, *columns), keys, "inner").select(*cols, *columns)
 
 
 def txn_with_product(
-    lines: DataFrame, hierarchy: DataFrame, by: tuple[str, ...] = (), matched: str | None = None
+    lines: DataFrame,
+    hierarchy: DataFrame,
+    by: tuple[str, ...] = (),
+    matched: str | None = None,
+    columns: list[str] = PRODUCT_COLUMNS,
 ) -> DataFrame:
     """Add the item's resolved hierarchy (one row per ``ITEM_SK``); unknown items keep NULLs.
 
     ``by`` adds join keys, such as ``REGION_DESC`` for several regions'
     hierarchies; ``matched`` names an optional boolean column telling
-    whether the item was found.
+    whether the item was found. ``columns`` are those to add.
     """
     cols = lines.columns
     keys = [*by, "ITEM_SK"]
     extra = [matched] if matched else []
-    prod = hierarchy.select(*keys, *PRODUCT_COLUMNS, *[F.lit(True).alias(m) for m in extra])
-    out = lines.join(prod, keys, "left").select(*cols, *PRODUCT_COLUMNS, *extra)
+    prod = hierarchy.select(*keys, *columns, *[F.lit(True).alias(m) for m in extra])
+    out = lines.join(prod, keys, "left").select(*cols, *columns, *extra)
     return out.withColumn(matched, F.coalesce(matched, F.lit(False))) if matched else out
 
 
@@ -199,21 +204,24 @@ def price_units(uom: str = "ITEM_UOM_CD"):
     return F.when(F.col(uom) == F.lit("KG"), F.lit("KG")).otherwise(F.lit("UNIT"))
 
 
-def txn_with_margin(lines: DataFrame, costs: DataFrame, matched: str | None = None) -> DataFrame:
+def txn_with_margin(
+    lines: DataFrame, costs: DataFrame, matched: str | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Add price unit, net unit price and line margin from the deduplicated weekly costs.
 
     Margin is unit margin x weight for items sold by weight, else x quantity;
     NULL when the cost row or a factor is missing. ``NET_PRICE`` is not
     scaled. ``costs`` is :func:`cost_dedup`'s output, one row per key, so the
     row count is unchanged. ``matched`` names an optional boolean column
-    telling whether a cost row was found.
+    telling whether a cost row was found; ``by`` adds join keys.
     """
     cols = lines.columns
     extra = [matched] if matched else []
+    keys = [*by, *COST_KEYS]
     cost = costs.select(
-        *COST_KEYS, "NET_PRICE", F.col("E2E_MARGIN").alias("_unit_margin"), *[F.lit(True).alias(m) for m in extra]
+        *keys, "NET_PRICE", F.col("E2E_MARGIN").alias("_unit_margin"), *[F.lit(True).alias(m) for m in extra]
     )
-    joined = lines.withColumn("PRICE_UNITS", price_units()).join(cost, COST_KEYS, "left")
+    joined = lines.withColumn("PRICE_UNITS", price_units()).join(cost, keys, "left")
     factor = F.when(F.col("PRICE_UNITS") == "KG", F.col("ITEM_WEIGHT")).otherwise(F.col("ITEM_QTY"))
     margin = (F.col("_unit_margin") * factor).cast("decimal(23,4)")
     flags = [F.coalesce(F.col(m), F.lit(False)).alias(m) for m in extra]

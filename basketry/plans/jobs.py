@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.approximate import department_day_sketches, department_reach
-from basketry.operators.calendar import repair_calendar
+from basketry.operators.calendar import LINE_CALENDAR_COLUMNS, repair_calendar
 from basketry.operators.customers import STATUS_COLUMNS, customer_status, customer_status_history
 from basketry.operators.hierarchy import (
     assert_hierarchy,
@@ -34,6 +34,7 @@ from basketry.operators.transactions import (
     STORE_COLUMNS,
     card_map,
     cost_dedup,
+    price_units,
     store_latest,
     store_map,
     txn_known_customers,
@@ -51,6 +52,7 @@ from basketry.sources.schemas import COST_WEEKS, TXN_COLUMNS, TXN_LINES
 from basketry.sources.storage import (
     replace_partitions,
     replace_table,
+    session_setting,
     snapshot,
     write_checked,
 )
@@ -347,6 +349,54 @@ def regional_clean_lines(
     return out.select(*MARGIN_COLUMNS, "REGION_DESC")
 
 
+def write_regional_clean_lines(
+    tables: RetailTables, as_of, regions, dims: RegionalDimensions, output_path: str, work_root: str, **param_overrides
+) -> DataFrame:
+    """Write :func:`regional_clean_lines` into the regions' partitions of the table at ``output_path``.
+
+    The rows are the same, but lines travel between tasks as narrow as they
+    can be: the first lookups bring only what the costs are found by, and
+    the other attributes of the day, the product and the store are added
+    when a line has reached the task that writes it. Lines meet the costs
+    dealt out by ad week, so a sale day is in few tasks and needn't be
+    gathered again. The calendar, the hierarchy and the stores don't grow
+    with the sales and are sent to every task.
+    """
+    spark = tables.txn_lines.sparkSession
+    regions = [r.lower() for r in regions]
+    params = RunParams(region=regions[0], as_of=as_of, **param_overrides)
+    by = ("REGION_DESC",)
+    # A day can have several calendar rows; their numbers tell later which of them a line was paired with.
+    days = dims.ad_calendar.withColumn("_day", F.monotonically_increasing_id())
+    days = F.broadcast(snapshot(days, "numbered_days", os.path.join(work_root, "_snapshots")))
+    hierarchy = F.broadcast(dims.hierarchy)
+    banners = F.broadcast(store_latest(tables.outlets))
+    columns = [*TXN_COLUMNS, "REGION_DESC"]
+
+    out = txn_window(tables.txn_lines, regions, params.history_start, params.as_of, columns)
+    out = txn_with_customer(txn_known_customers(out, params.sentinels), card_map(tables.card_links))
+    out = txn_with_calendar(out, days, by, columns=["_day", "YEAR_WK"])
+    out = txn_with_product(out, hierarchy, by, columns=["ITEM_NO", "ITEM_UOM_CD"])
+    out = txn_with_banner(txn_with_store(out, F.broadcast(store_map(tables.outlets))), banners)
+
+    # Each part of a week writes files of its own for the week's days, so there are no more than there are tasks for.
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // params.history_weeks)
+
+    def dealt_out(df: DataFrame, item) -> DataFrame:
+        return df.withColumn("_part", F.pmod(F.hash(item.cast("bigint")), F.lit(parts))).repartition("YEAR_WK", "_part")
+
+    costs = dealt_out(window_costs(tables.cost_weeks, dims.ad_calendar, params), F.col("ITEM_NO"))
+    out = dealt_out(out, F.coalesce("ITEM_NO", "ITEM_SK"))  # unknown items have no costs and may be anywhere
+    out = txn_with_margin(out, costs, by=("_part",))
+    out = out.drop("_part", "YEAR_WK", "ITEM_NO", "ITEM_UOM_CD", "NATIONAL_BANNER_DESC", "PRICE_UNITS")
+
+    out = out.join(days.select("_day", *LINE_CALENDAR_COLUMNS), "_day")
+    out = txn_with_banner(txn_with_product(out, hierarchy, by), banners).withColumn("PRICE_UNITS", price_units())
+    out = out.select(*MARGIN_COLUMNS, "REGION_DESC")
+    with session_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        return replace_partitions(out, output_path, ["REGION_DESC", "CALENDAR_DT"], regions, cluster=False)
+
+
 def process_all_regions(
     tables: RetailTables,
     as_of,
@@ -365,8 +415,7 @@ def process_all_regions(
     work_root = work_root or output_path.rstrip("/") + ".__work"
     regions = [r.lower() for r in regions]
     dims = build_regional_dimensions(tables, as_of, regions, work_root, **param_overrides)
-    clean = regional_clean_lines(tables, as_of, regions, dims, **param_overrides)
-    return replace_partitions(clean, output_path, ["REGION_DESC", "CALENDAR_DT"], regions)
+    return write_regional_clean_lines(tables, as_of, regions, dims, output_path, work_root, **param_overrides)
 
 
 def customer_status_all_regions(

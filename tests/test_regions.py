@@ -1,7 +1,9 @@
 """All-regions jobs: one plan for every region, equal to the single-region jobs."""
 
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.params import REGIONS, RunParams
@@ -34,3 +36,33 @@ def test_status_of_all_regions_equals_each_region(spark, data_dir, scratch):
         single = runs.RegionContext(spark, path, RunParams(region=region)).status
         mine = table.where(F.col("REGION") == region)
         assert normalize_rows(spark_rows(mine, single.columns)) == normalize_rows(spark_rows(single, single.columns))
+
+
+@pytest.mark.parametrize("job", ["process_all_regions"])
+def test_lines_travel_twice_and_without_looked_up_attributes(spark, data_dir, scratch, monkeypatch, job):
+    tables = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    out, work, as_of = os.path.join(scratch, "clean"), os.path.join(scratch, "work"), RunParams().as_of
+    shuffled = []
+
+    def inspect(df, *args, **kwargs):
+        assert kwargs.get("cluster") is False  # gathering the rows of a day would be one more shuffle
+        plan = df._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+        shuffled.extend(columns for columns in inputs if "TRANSACTION_RK" in columns)
+
+    monkeypatch.setattr(jobs, "replace_partitions", inspect)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        if job == "process_all_regions":
+            jobs.process_all_regions(tables, as_of, out, ["west"], work)
+        else:
+            for kind in ("txn_lines", "cost_weeks"):
+                getattr(tables, kind).write.parquet(jobs.region_dataset(scratch, kind, "west"))
+            jobs.process_region_datasets(tables, scratch, as_of, out, work, ["west"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(shuffled) == 2  # to meet the cards and the costs
+    assert not [columns for columns in shuffled if "DAY_OF_WEEK_NM" in columns or "LVL1_ID" in columns]
