@@ -601,8 +601,8 @@ def process_region_datasets(
         outputs = OutputPaths(work_root, region, params.as_of)
         cal = build_ad_calendar(own, params, outputs.snapshots)
         hier = build_product_hierarchy(own, params, outputs.job("product_hierarchy"), outputs.snapshots)
-        clean = clean_lines(own, params, cal, hier).withColumn("REGION_DESC", F.lit(region))
-        written = replace_partitions(clean, output_path, ["REGION_DESC", "CALENDAR_DT"], [region])
+        dims = RegionalDimensions(*(df.withColumn("REGION_DESC", F.lit(region)) for df in (cal, hier)))
+        written = write_regional_clean_lines(own, as_of, [region], dims, output_path, work_root, **param_overrides)
     if missing:
         raise MissingDatasets(missing)
     return written

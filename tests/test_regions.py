@@ -38,7 +38,7 @@ def test_status_of_all_regions_equals_each_region(spark, data_dir, scratch):
         assert normalize_rows(spark_rows(mine, single.columns)) == normalize_rows(spark_rows(single, single.columns))
 
 
-@pytest.mark.parametrize("job", ["process_all_regions"])
+@pytest.mark.parametrize("job", ["process_all_regions", "process_region_datasets"])
 def test_lines_travel_twice_and_without_looked_up_attributes(spark, data_dir, scratch, monkeypatch, job):
     tables = load_tables(spark, os.path.join(data_dir, "sf0.001"))
     out, work, as_of = os.path.join(scratch, "clean"), os.path.join(scratch, "work"), RunParams().as_of
