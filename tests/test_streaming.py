@@ -160,6 +160,26 @@ def test_customers_lapse_without_lines_of_their_own(spark, scratch):
         assert {r.CUSTOMER_CARD_ID for r in valid.collect()} == expected
 
 
+def test_many_customers_share_few_calls(spark, scratch):
+    # Made-up lines: 2000 customers with two purchases each.
+    lines = spark.range(4000, numPartitions=1).selectExpr(
+        "id % 2000 AS CUSTOMER_CARD_ID",
+        "date_add(DATE'2031-01-01', int(id / 2000)) AS CALENDAR_DT",
+        "CAST(5 AS decimal(18,2)) AS SELLING_RETAIL_AMT",
+        "TIMESTAMP'2031-01-03 00:00:00' AS LOAD_TS",
+    )
+    landing, out, ckpt = (os.path.join(scratch, name) for name in ("landing", "activity", "ckpt"))
+    lines.write.parquet(landing)
+    query = S.start_upserts(A.customer_activity_updates(spark.readStream.schema(lines.schema).parquet(landing)), out, ckpt)
+    query.awaitTermination()
+    # The store calls Python once for each of its rows.
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= A.CUSTOMER_GROUPS
+    activity = A.current_activity(spark, out).collect()
+    assert {r.CUSTOMER_CARD_ID for r in activity} == set(range(2000))
+    stretch = ([dt.date(2031, 1, 1)], [dt.date(2031, 1, 2)], 1)
+    assert all((r.ACTIVE_FROM, r.LAST_PURCHASE_DT, r.IS_ACTIVE) == stretch for r in activity)
+
+
 def test_stored_lookups_leave_no_aggregate_to_the_batches(spark, data_dir):
     ctx = runs.RegionContext(spark, os.path.join(data_dir, "sf0.001"))
     lookups = S.stored_lookups(ctx.tables, ctx.params, ctx.ad_calendar, ctx.outputs.snapshots)
